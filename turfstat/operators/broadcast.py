@@ -1,0 +1,19 @@
+"""Broadcast a join side only when its measured size is within a bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups above this many rows are joined with a shuffle instead of being broadcast.
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The count runs once on the (small, pre-reduced) side; larger inputs fall back to the
+    sort-merge join Catalyst would otherwise choose, with AQE free to re-plan at runtime.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

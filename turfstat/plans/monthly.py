@@ -141,19 +141,19 @@ def _monthly_load(spark, base, report, as_of):
     return load_rows(t.monthly_export(report), t.landed_files, report, previous_month_start(as_of))
 
 
-def completed_wo_by_route_monthly_load(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def completed_wo_by_route_load_query(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _monthly_load(spark, base, ROUTE, as_of)
 
 
-def employee_service_totals_monthly_load(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def employee_service_totals_load_query(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _monthly_load(spark, base, EMPLOYEE, as_of)
 
 
-def customer_growth_loss_monthly_load(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def customer_growth_loss_load_query(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _monthly_load(spark, base, GROWTH, as_of)
 
 
-def paid_invoices_by_route_monthly_load(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def paid_invoices_by_route_load_query(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _monthly_load(spark, base, INVOICES, as_of)
 
 

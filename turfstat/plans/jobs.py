@@ -26,13 +26,23 @@ REPORT_TABLE = "weekly_technician_report"
 
 @dataclass
 class Warehouse:
-    """Where the stored tables live: a database of the session catalog."""
+    """Where the stored tables live: a database of the session catalog.
+
+    ``location`` places the database's managed tables in a given shared folder; without
+    it the catalog's warehouse folder is used.
+    """
 
     database: str = "turfstat"
+    location: str | None = None
 
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
 
+    def create(self, spark: SparkSession) -> "Warehouse":
+        where = f" LOCATION '{self.location}'" if self.location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}{where}")
+        return self
+
 
 def _with_branch(df: DataFrame) -> DataFrame:
     return df.withColumn("branch", branch_of("source_file"))
@@ -55,29 +65,52 @@ def load_weekly_exports(spark: SparkSession, base: str, wh: Warehouse, week: dt.
     routed = route_report_files(t.landed_files)
     if week is not None:
         routed = routed.where(F.col("week_start") == F.lit(week))
+    return load_routed_files(spark, t, wh, routed.where(F.col("kind").isin(list(kinds))))
+
+
+def load_routed_files(spark: SparkSession, t: Tables, wh: Warehouse, routed: DataFrame, scope: str = "from") -> dict:
+    """Reload the dumps for the given routed workbooks (path, branch, kind, week_start).
+
+    ``scope='from'`` drops each branch's later weeks, as the weekly job does;
+    ``'period'`` replaces only the delivered branch-weeks (used when deliveries stream in
+    out of order).
+    """
     done = {}
-    for kind in kinds:
+    for kind in WEEKLY_TABLES:
         files = routed.where(F.col("kind") == kind)
-        starts = _starts(files, "week_start")
-        if not starts:
+        units = {(r["branch"], r["week_start"]) for r in files.select("branch", "week_start").distinct().collect()}
+        if not units:
             continue
-        landed = t.landed_files.join(files.select("path"), "path", "left_semi")
+        starts = {}
+        for b, w in units:
+            starts[b] = min(w, starts.get(b, w))
+        landed = files.select("path")
         if kind == "complete_work_order":
-            rows = weekly.load_work_orders(t.work_orders, landed, t.event_service_mapping)
+            rows = weekly.load_work_orders(t.work_orders, t.landed_files.join(landed, "path", "left_semi"),
+                                           t.event_service_mapping)
         elif kind == "material_report":
-            rows = weekly.load_materials(t.material_lines, landed, t.event_service_mapping)
+            rows = weekly.load_materials(t.material_lines, t.landed_files.join(landed, "path", "left_semi"),
+                                         t.event_service_mapping)
         else:
-            rows, rejected = weekly.load_timesheets(t.timesheet_cells, landed)
+            rows, rejected = weekly.load_timesheets(t.timesheet_cells, t.landed_files.join(landed, "path", "left_semi"))
             rejected = _with_branch(rejected.join(
                 files.select(F.col("path").alias("source_file"), F.col("week_start").alias("lastupdateddate")),
                 "source_file"))
-            PeriodTable(spark, wh.table("employee_work_hours_rejected"), rejected.schema).reload(rejected, starts)
+            _reload(PeriodTable(spark, wh.table("employee_work_hours_rejected"), rejected.schema), rejected,
+                    starts, units, scope)
         rows = _with_branch(rows)
-        PeriodTable(spark, wh.table(WEEKLY_TABLES[kind]), rows.schema).reload(rows, starts)
+        _reload(PeriodTable(spark, wh.table(WEEKLY_TABLES[kind]), rows.schema), rows, starts, units, scope)
         done[kind] = starts
     return done
 
 
+def _reload(table: PeriodTable, rows: DataFrame, starts: dict, units: set, scope: str) -> None:
+    if scope == "from":
+        table.reload(rows, starts)
+    else:
+        table.reload(rows, units=units, scope="period")
+
+
 def stored_dumps(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     def read(name):
         return spark.table(wh.table(name)).drop("branch")

@@ -78,10 +78,13 @@ class PeriodTable:
         self.ensure()
         self._conform(df).write.insertInto(self.name, overwrite=False)
 
-    def reload(self, batch: DataFrame, starts: dict, scope: str = "from", stage: bool = False) -> None:
+    def reload(self, batch: DataFrame, starts: dict | None = None, scope: str = "from", stage: bool = False,
+               units: set | None = None) -> None:
         """Replace each unit's period ``starts[unit]`` with its batch rows.
 
-        A table without a unit column uses the key ``None`` in ``starts``.
+        A table without a unit column uses the key ``None`` in ``starts``.  With
+        ``scope='period'`` the replaced (unit, period) pairs may instead be given as
+        ``units``, several periods per unit allowed.
         ``scope='from'`` also drops the unit's later periods; ``'period'`` replaces only the
         periods the batch names.  ``stage=True`` checkpoints the batch first, which is
         needed when it is computed from this same table.
@@ -105,12 +108,16 @@ class PeriodTable:
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_dynamic)
         written = {(p[0], p[1]) for p in (seen.get.get("parts") or [])}
+        starts = starts or {}
+        replaced = set(units or ()) | ({(u, p) for u, p in starts.items()} if scope == "period" else set())
         doomed = []
         for unit, period in self.partitions():
-            start = starts.get(unit)
-            if start is None or period is None or (unit, period) in written:
+            if period is None or (unit, period) in written:
                 continue
-            if (scope == "from" and period >= start) or (scope == "period" and period == start):
+            start = starts.get(unit)
+            if scope == "from" and start is not None and period >= start:
+                doomed.append((unit, period))
+            elif scope == "period" and (unit, period) in replaced:
                 doomed.append((unit, period))
         self._drop(doomed)
 

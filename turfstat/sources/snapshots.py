@@ -41,6 +41,12 @@ def decode_snapshots(responses: DataFrame) -> DataFrame:
     once = (responses.groupBy("snapshot_id")
             .agg(F.count("*").alias("stored"), F.first("fetched_at").alias("fetched_at"),
                  F.first("status_code").alias("status_code"), F.first("body").alias("body")))
+    return decode_bodies(once)
+
+
+def decode_bodies(responses: DataFrame) -> DataFrame:
+    """Row-by-row decode of stored responses (no de-duplication; usable on a stream)."""
+    once = responses if "stored" in responses.columns else responses.withColumn("stored", F.lit(1).cast("bigint"))
     v = F.try_parse_json("body")
     content = _get(v, "$.content", "array<variant>")
     parsed = once.withColumn("_content", F.when(F.col("status_code") == 200, content))

@@ -11,12 +11,16 @@ from collections import Counter
 
 import duckdb
 
-PLANS_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "turfstat", "plans")
+PACKAGE_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "turfstat")
 
 
 def sql_text(name: str) -> str:
-    with open(os.path.join(PLANS_DIR, f"{name}.sql")) as fh:
-        return fh.read()
+    for sub in ("plans", "streaming"):
+        path = os.path.join(PACKAGE_DIR, sub, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path) as fh:
+                return fh.read()
+    raise FileNotFoundError(name)
 
 
 def duck_rows(base: str, sql: str):

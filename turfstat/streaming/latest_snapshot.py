@@ -61,10 +61,11 @@ class LatestSnapshotSink:
         return self.spark.read.schema(schema).parquet(self.current)
 
 
-def stream_latest_snapshot(spark: SparkSession, base: str, root: str) -> DataFrame:
+def stream_latest_snapshot(spark: SparkSession, base: str, root: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over everything delivered so far and return the current agent table."""
     sink = LatestSnapshotSink(spark, root)
-    source = table_stream(spark, base, "call_snapshots")
+    source = table_stream(spark, base, "call_snapshots", max_files_per_trigger)
     run_available(source.writeStream.foreachBatch(sink), f"{root}/checkpoint")
     return sink.read_current()
 

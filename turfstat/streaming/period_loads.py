@@ -61,11 +61,12 @@ class InvoiceDeliverySink:
         merged.coalesce(1).write.mode("overwrite").parquet(self.winners_path)
 
 
-def stream_period_loads(spark: SparkSession, base: str, root: str, database: str | None = None) -> DataFrame:
+def stream_period_loads(spark: SparkSession, base: str, root: str, database: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     database = database or f"stream_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
     sink = InvoiceDeliverySink(spark, base, root, database)
-    source = table_stream(spark, base, "landed_files")
+    source = table_stream(spark, base, "landed_files", max_files_per_trigger)
     run_available(source.writeStream.foreachBatch(sink), f"{root}/checkpoint")
     cols = ["routename", "invoicecount", "invoicedue", "paid", "balance", "source_file", "row_idx", "lastupdateddate"]
     if not spark.catalog.tableExists(sink.table_name):

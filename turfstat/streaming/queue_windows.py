@@ -60,9 +60,10 @@ class WindowUpsert:
          .parquet(self.path))
 
 
-def stream_queue_windows(spark: SparkSession, base: str, root: str) -> DataFrame:
+def stream_queue_windows(spark: SparkSession, base: str, root: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     sink = WindowUpsert(spark, f"{root}/windows")
-    source = table_stream(spark, base, "call_snapshots")
+    source = table_stream(spark, base, "call_snapshots", max_files_per_trigger)
     run_available(queue_window_updates(source).writeStream.outputMode("update").foreachBatch(sink),
                   f"{root}/checkpoint")
     return sink.read().drop("day")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
@@ -15,11 +17,16 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigge
     The schema is taken from the table as delivered (a stream never infers it), and
     naive timestamps become TIMESTAMP so they can carry event-time watermarks.
     """
-    schema = spark.read.parquet(table_path(base, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(base, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(base)
+    if os.path.isdir(path):
+        # A table delivered as a folder of part files: stream every file in it.
+        df = reader.parquet(path)
+    else:
+        df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
     for f in schema.fields:
         if isinstance(f.dataType, TimestampNTZType):
             df = df.withColumn(f.name, F.col(f.name).cast(TimestampType()))

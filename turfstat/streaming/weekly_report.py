@@ -60,9 +60,10 @@ class ReportRefresh:
             table.reload(rows, units={(None, w) for w in weeks}, scope="period")
 
 
-def stream_weekly_report(spark: SparkSession, base: str, root: str, database: str | None = None) -> DataFrame:
+def stream_weekly_report(spark: SparkSession, base: str, root: str, database: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     wh = Warehouse(database or f"stream_{uuid.uuid4().hex[:12]}", f"{root}/warehouse").create(spark)
-    source = table_stream(spark, base, "landed_files")
+    source = table_stream(spark, base, "landed_files", max_files_per_trigger)
     run_available(source.writeStream.foreachBatch(ReportRefresh(spark, base, wh)), f"{root}/checkpoint")
     cols = ["employeenumber", "technician", "empfirstname", "emplastname", "start_of_week", "end_of_week",
             "lastupdateddate", "day_worked", "total_hours", "hours_per_day", "dollar_per_day", "dollar_per_hour",

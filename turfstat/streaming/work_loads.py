@@ -33,9 +33,11 @@ def classified_work_stream(rows: DataFrame, landed: DataFrame, mapping: DataFram
     return label_work_orders(delivered, mapping).select(*DUMP_COLUMNS, "branch")
 
 
-def stream_weekly_work_loads(spark: SparkSession, base: str, root: str) -> DataFrame:
+def stream_weekly_work_loads(spark: SparkSession, base: str, root: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     t = Tables(spark, base)
-    stream = classified_work_stream(table_stream(spark, base, "work_orders"), t.landed_files, t.event_service_mapping)
+    rows = table_stream(spark, base, "work_orders", max_files_per_trigger)
+    stream = classified_work_stream(rows, t.landed_files, t.event_service_mapping)
     writer = stream.writeStream.format("parquet").partitionBy("branch", "lastupdateddate").option("path", f"{root}/dump")
     run_available(writer, f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/dump").select(*DUMP_COLUMNS)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turfstat.functions.text import comparison_key
-from turfstat.operators.broadcast import bounded_broadcast
 
 # Keyword fallback, tested in this order: (substring of the lower-cased event, label).
 SERVICE_KEYWORDS = [("lawn", "Lawn"), ("flowerbed", "Flowerbed"), ("pest", "Pest"), ("tree", "Tree")]
@@ -42,7 +41,10 @@ def classify(df: DataFrame, mapping: DataFrame, event_col: str = "eventname", lo
     ``lower_lookup`` lower-cases lookup labels (materials); ``required`` lists columns
     that must all be non-NULL for a row to get any label.
     """
-    lookup = bounded_broadcast(reduce_lookup(mapping).withColumn("_hit", F.lit(True)))
+    # The lookup is reduced to one row per key first.  Spark broadcasts it only while its
+    # size (file statistics when planning, measured size under AQE) stays below
+    # spark.sql.autoBroadcastJoinThreshold; a larger lookup is sort-merge joined instead.
+    lookup = reduce_lookup(mapping).withColumn("_hit", F.lit(True))
     keyed = df.withColumn("_event_key", comparison_key(event_col))
     joined = keyed.join(lookup, "_event_key", "left")
     label = F.col("_lookup_label")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turfstat.sources.joins import rows_of_files
+
 HEADER_ROW = 3
 SPACER_POSITIONS = [1, 3, 4]
 FIXED_POSITIONS = {"emp_code": 0, "name": 2, "sun": 5, "mon": 6}
@@ -24,10 +26,14 @@ HOUR_COLUMNS = ["sun", "mon"] + [c for c, _ in LABELLED_COLUMNS]
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def _label_position(header, label: str):
+def _unspaced(header):
+    """The header with spacer positions blanked out (NULL never equals a label)."""
+    return F.transform(header, lambda cell, i: F.when(~i.isin(SPACER_POSITIONS), cell))
+
+
+def _label_position(unspaced, label: str):
     """0-based position of the first header cell equal to ``label`` outside the spacer positions."""
-    marks = F.transform(header, lambda cell, i: (cell == F.lit(label)) & ~i.isin(SPACER_POSITIONS))
-    pos = F.array_position(marks, F.lit(True))
+    pos = F.array_position(unspaced, F.lit(label))
     return F.when(pos > 0, pos - 1)
 
 
@@ -38,16 +44,16 @@ def reshape_timesheets(grid: DataFrame, files: DataFrame) -> tuple[DataFrame, Da
     carry emp_code, name, the 13 hour columns, week bounds, source_file and row_idx.
     ``rejected`` lists source_file and reason for every refused file.
     """
-    routed = files.select(F.col("path").alias("source_file"), "week_start")
-    cells = grid.join(routed, "source_file", "left_semi")
-    # One small row per file: its header cells and last sheet row.
-    per_file = (cells.groupBy("source_file")
-                .agg(F.max("row_idx").alias("_last_row"),
-                     F.max_by("cells", F.when(F.col("row_idx") == HEADER_ROW, F.col("row_idx"))).alias("_header"),
-                     F.max(F.col("row_idx") == HEADER_ROW).alias("_has_header"))
-                .join(routed, "source_file"))
-    positions = [F.when(F.col("_has_header"), _label_position(F.col("_header"), label)).alias(f"_p_{name}")
-                 for name, label in LABELLED_COLUMNS]
+    cells = rows_of_files(grid, files, how="left_semi")
+    # One small row per file: its last sheet row (hash aggregate) and its header cells.
+    last = cells.groupBy("source_file").agg(F.max("row_idx").alias("_last_row"))
+    header = (cells.where(F.col("row_idx") == HEADER_ROW).select("source_file", F.col("cells").alias("_header"))
+              .dropDuplicates(["source_file"]).withColumn("_has_header", F.lit(True)))
+    per_file = (last.join(header, "source_file", "left")
+                .withColumn("_has_header", F.coalesce("_has_header", F.lit(False)))
+                .transform(lambda per: rows_of_files(per, files, {"week_start": "week_start"})))
+    per_file = per_file.withColumn("_header", F.when(F.col("_has_header"), _unspaced(F.col("_header"))))
+    positions = [_label_position(F.col("_header"), label).alias(f"_p_{name}") for name, label in LABELLED_COLUMNS]
     per_file = per_file.select("source_file", "week_start", "_last_row", *positions)
     missing_label = F.lit(False)
     for name, _ in LABELLED_COLUMNS:

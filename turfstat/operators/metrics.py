@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from turfstat.functions.numeric import dec, exact_sum, mean_dec, ratio
 from turfstat.functions.text import (comparison_key, first_letter_onwards, leading_token, name_prefix,
                                      split_person_name, starts_with_ci, technician_label)
+from turfstat.operators.grouping import group_text_keys, least_spellings
 
 # Items whose quantity is summed per treatment day, per (lower-case) service.
 CHEMICAL_ITEMS = {"lawn": ["Fertilizer (46-0-0)"], "pest": ["Bifenthrin"], "tree": ["Tengard/T&S", "Bayleton"]}
@@ -20,29 +21,18 @@ CHEMICAL_ITEMS = {"lawn": ["Fertilizer (46-0-0)"], "pest": ["Bifenthrin"], "tree
 EXTRA_DAY_ITEMS = {"tree": ["Carbaryl"]}
 
 
-def _keyed(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
-    keys = []
-    for c in cols:
-        df = df.withColumn(f"_k_{c}", comparison_key(c))
-        keys.append(f"_k_{c}")
-    return df, keys
-
-
 def work_day_rates(dump: DataFrame) -> DataFrame:
     """Per week, technician and service: days worked, dollars, square feet and jobs per day."""
     is_recall = starts_with_ci("eventname", "recall")
     df = dump.withColumn("technician", technician_label("emplastname", "empfirstname"))
-    df, keys = _keyed(df, ["technician", "empfirstname", "emplastname", "service"])
-    days = F.count_distinct("completeddate")
-    agg = (df.groupBy("lastupdateddate", "employeenumber", *keys)
-           .agg(F.min("technician").alias("technician"), F.min("empfirstname").alias("empfirstname"),
-                F.min("emplastname").alias("emplastname"), F.min("service").alias("service"),
-                days.alias("day_worked"),
-                dec(exact_sum("completedamount")).alias("total_dollar"),
-                F.sum("measurement").alias("_sqft"),
-                F.count_distinct("woheaderid").alias("_jobs"),
-                F.count_distinct(F.when(F.col("eventname").isNotNull() & ~is_recall, F.col("woheaderid"))).alias("_adj"),
-                F.count_distinct(F.when(is_recall, F.col("woheaderid"))).alias("special_jobs")))
+    agg = group_text_keys(
+        df, ["lastupdateddate", "employeenumber"], ["technician", "empfirstname", "emplastname", "service"],
+        [F.count_distinct("completeddate").alias("day_worked"),
+         dec(exact_sum("completedamount")).alias("total_dollar"),
+         F.sum("measurement").alias("_sqft"),
+         F.count_distinct("woheaderid").alias("_jobs"),
+         F.count_distinct(F.when(F.col("eventname").isNotNull() & ~is_recall, F.col("woheaderid"))).alias("_adj"),
+         F.count_distinct(F.when(is_recall, F.col("woheaderid"))).alias("special_jobs")])
     return agg.select(
         "lastupdateddate", "employeenumber", "technician", "empfirstname", "emplastname", "service", "day_worked",
         "total_dollar",
@@ -69,12 +59,11 @@ def material_day_rates(dump: DataFrame) -> DataFrame:
         qty_cond = qty_cond | ((svc == service) & _item_in(items))
         day_cond = day_cond | ((svc == service) & _item_in(items + EXTRA_DAY_ITEMS.get(service, [])))
     is_rate = F.contains(F.lower("itemdescription"), F.lit("rate"))
-    df, keys = _keyed(df, ["employee_token", "service"])
-    agg = (df.groupBy("lastupdateddate", *keys)
-           .agg(F.min("employee_token").alias("employee_token"), F.min("service").alias("service"),
-                mean_dec(F.col("materialquantity"), is_rate).alias("_rate"),
-                F.sum(F.when(qty_cond, F.col("materialquantity"))).alias("_qty"),
-                F.count_distinct(F.when(day_cond, F.col("completeddate"))).alias("_days")))
+    agg = group_text_keys(
+        df, ["lastupdateddate"], ["employee_token", "service"],
+        [mean_dec(F.col("materialquantity"), is_rate).alias("_rate"),
+         F.sum(F.when(qty_cond, F.col("materialquantity"))).alias("_qty"),
+         F.count_distinct(F.when(day_cond, F.col("completeddate"))).alias("_days")])
     rate = dec("_rate")
     return agg.select(
         "lastupdateddate", "employee_token", "service",
@@ -92,12 +81,9 @@ def paid_hours(hours: DataFrame) -> DataFrame:
     """Per payroll code and parsed name: dec(sum reg + sum ot1 + sum ot2 + sum ot3) over the given weeks."""
     last, first = split_person_name("name")
     df = hours.select("emp_code", last.alias("emplastname"), first.alias("empfirstname"), "reg", "ot1", "ot2", "ot3")
-    df, keys = _keyed(df, ["emp_code", "emplastname", "empfirstname"])
-    return (df.groupBy(*keys)
-            .agg(F.min("emp_code").alias("emp_code"), F.min("emplastname").alias("emplastname"),
-                 F.min("empfirstname").alias("empfirstname"),
-                 dec(F.sum("reg") + F.sum("ot1") + F.sum("ot2") + F.sum("ot3")).alias("total_hrs"))
-            .select("emp_code", "emplastname", "empfirstname", "total_hrs"))
+    return group_text_keys(
+        df, [], ["emp_code", "emplastname", "empfirstname"],
+        [dec(F.sum("reg") + F.sum("ot1") + F.sum("ot2") + F.sum("ot3")).alias("total_hrs")])
 
 
 def technician_roster(dump: DataFrame) -> DataFrame:
@@ -105,10 +91,7 @@ def technician_roster(dump: DataFrame) -> DataFrame:
     df = dump.select("service", "employeenumber",
                      technician_label("emplastname", "empfirstname").alias("technician"),
                      first_letter_onwards("empfirstname").alias("empfirstname"), "emplastname")
-    df, keys = _keyed(df, ["service", "technician", "empfirstname", "emplastname"])
-    return (df.groupBy("employeenumber", *keys)
-            .agg(F.min("service").alias("service"), F.min("technician").alias("technician"),
-                 F.min("empfirstname").alias("empfirstname"), F.min("emplastname").alias("emplastname"))
+    return (least_spellings(df, ["employeenumber"], ["service", "technician", "empfirstname", "emplastname"])
             .select("service", "employeenumber", "technician", "empfirstname", "emplastname"))
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from turfstat.functions.text import comparison_key
 from turfstat.operators.classify import SERVICE_KEYWORDS, reduce_lookup
-from turfstat.operators.broadcast import bounded_broadcast
 from turfstat.sources.tables import Tables
 
 NUM_FEATURES = 1 << 18
@@ -26,7 +25,7 @@ NUM_FEATURES = 1 << 18
 
 def coverage(work: DataFrame, mapping: DataFrame) -> DataFrame:
     """Work rows with ``text`` (event name and description), ``known`` label and ``covered`` flag."""
-    lookup = bounded_broadcast(reduce_lookup(mapping).withColumn("_hit", F.lit(True)))
+    lookup = reduce_lookup(mapping).withColumn("_hit", F.lit(True))
     low = F.lower("eventname")
     keyword = None
     for word, label in SERVICE_KEYWORDS:

@@ -19,6 +19,7 @@ from turfstat.functions.numeric import DEC, dec, exact_sum
 from turfstat.functions.periods import as_date, preceding_sunday, previous_month_start
 from turfstat.operators.cleaning import cast_measures, parse_text_measure, present, zero_fill
 from turfstat.plans.weekly import WeeklyInputs
+from turfstat.sources.joins import rows_of_files
 from turfstat.sources.landing import (MONTHLY_REPORTS, branch_of, monthly_candidates, select_period_file,
                                       winning_files)
 from turfstat.sources.tables import MONTHLY_MEASURES, Tables
@@ -37,10 +38,7 @@ class LoadFailed(RuntimeError):
 
 
 def _attach(export: DataFrame, winners: DataFrame, stamp: bool = True) -> DataFrame:
-    sel = [F.col("path").alias("source_file")]
-    if stamp:
-        sel.append(F.col("period").alias("lastupdateddate"))
-    return export.join(winners.select(*sel), "source_file")
+    return rows_of_files(export, winners, {"period": "lastupdateddate"} if stamp else {})
 
 
 def _export_order(export: DataFrame, stamp: bool) -> list[str]:
@@ -113,7 +111,7 @@ def load_profile(export: DataFrame, winners: DataFrame, report: str) -> DataFram
     for f in columns:
         numeric = isinstance(f.dataType, (DoubleType, FloatType))
         aggs.append(F.count(F.when(present(F.col(f.name), numeric), 1)).alias(f"_n_{f.name}"))
-    stats = export.join(winners.select(F.col("path").alias("source_file")), "source_file").groupBy("source_file").agg(*aggs)
+    stats = rows_of_files(export, winners).groupBy("source_file").agg(*aggs)
     stacked = stats.select("source_file", "_rows", F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), F.col(f"_n_{f.name}").alias("non_missing")) for f in columns
     ])).alias("_c")).select("source_file", "_rows", "_c.column_name", "_c.non_missing")

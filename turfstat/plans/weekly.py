@@ -9,6 +9,7 @@ material rates of the same week and payroll hours matched by name.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from turfstat.functions.text import comparison_key
 from turfstat.operators import metrics
 from turfstat.operators.classify import label_materials, label_work_orders
 from turfstat.operators.grid import reshape_timesheets
+from turfstat.sources.joins import rows_of_files
 from turfstat.sources.landing import route_report_files
 from turfstat.sources.tables import MATERIAL_COLUMNS, WORK_ORDER_COLUMNS, Tables
 
@@ -30,8 +32,7 @@ def routed(landed: DataFrame, kind: str) -> DataFrame:
 
 def _stamp(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Keep rows of routed files and stamp each with its file's week."""
-    weeks = files.select(F.col("path").alias("source_file"), F.col("week_start").alias("lastupdateddate"))
-    return rows.join(weeks, "source_file")
+    return rows_of_files(rows, files, {"week_start": "lastupdateddate"})
 
 
 def load_work_orders(work: DataFrame, landed: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -56,22 +57,33 @@ def load_timesheets(grid: DataFrame, landed: DataFrame) -> tuple[DataFrame, Data
 
 
 class WeeklyInputs:
-    """The stored weekly dumps derived from the delivered tables under one base folder."""
+    """The stored weekly dumps derived from the delivered tables under one base folder.
+
+    Each dump is built once per instance, so a query that uses it twice shares one plan.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.t = Tables(spark, base)
 
-    @property
+    @cached_property
+    def landed(self) -> DataFrame:
+        return self.t.landed_files
+
+    @cached_property
+    def mapping(self) -> DataFrame:
+        return self.t.event_service_mapping
+
+    @cached_property
     def work(self) -> DataFrame:
-        return load_work_orders(self.t.work_orders, self.t.landed_files, self.t.event_service_mapping)
+        return load_work_orders(self.t.work_orders, self.landed, self.mapping)
 
-    @property
+    @cached_property
     def materials(self) -> DataFrame:
-        return load_materials(self.t.material_lines, self.t.landed_files, self.t.event_service_mapping)
+        return load_materials(self.t.material_lines, self.landed, self.mapping)
 
-    @property
+    @cached_property
     def hours(self) -> DataFrame:
-        return load_timesheets(self.t.timesheet_cells, self.t.landed_files)[0]
+        return load_timesheets(self.t.timesheet_cells, self.landed)[0]
 
 
 def weekly_report(work: DataFrame, materials: DataFrame, hours: DataFrame, week: dt.date | None = None,
@@ -180,6 +192,7 @@ def unmatched_technicians(matches: DataFrame) -> DataFrame:
 
 def namesake_fanout(rates: DataFrame, matches: DataFrame) -> DataFrame:
     """Report groups repeated because several roster or payroll identities share the technician name."""
+    # The distinct employee numbers per name are few (the namesakes), so collecting them is bounded.
     m = (matches.groupBy(comparison_key("technician").alias("_t"), comparison_key("service").alias("_s"))
          .agg(F.count("*").alias("matches"), F.array_sort(F.collect_set("employeenumber")).alias("employeenumbers")))
     r = rates.withColumn("_t", comparison_key("technician")).withColumn("_s", comparison_key("service"))

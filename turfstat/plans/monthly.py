@@ -161,6 +161,12 @@ def all_periods(spark: SparkSession, base: str, report: str) -> DataFrame:
     return load_rows(t.monthly_export(report), t.landed_files, report, None)
 
 
+def growth_load_quarantine_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every cell that made a customer growth and loss workbook be rejected, for every period."""
+    t = Tables(spark, base)
+    return growth_rows(t.monthly_export(GROWTH), t.landed_files, None)[1]
+
+
 def route_completions_backfill_query(spark: SparkSession, base: str) -> DataFrame:
     return all_periods(spark, base, ROUTE)
 

@@ -38,9 +38,10 @@ def decode_snapshots(responses: DataFrame) -> DataFrame:
     reason (why unusable), groups, incoming_groups, first_incoming_pos, incoming (struct
     with group fields, first statistics element, empty_stats and the agents array).
     """
-    once = (responses.groupBy("snapshot_id")
-            .agg(F.count("*").alias("stored"), F.first("fetched_at").alias("fetched_at"),
-                 F.first("status_code").alias("status_code"), F.first("body").alias("body")))
+    # Rows stored twice under one snapshot_id are copies, so grouping by the whole row
+    # de-duplicates them with a hash aggregate (no sort of the bodies).
+    once = (responses.groupBy("snapshot_id", "fetched_at", "status_code", "body")
+            .agg(F.count("*").alias("stored")))
     return decode_bodies(once)
 
 

@@ -77,3 +77,12 @@ def test_route_append_duplicates_on_rerun(spark, wh):
 def test_route_append_fails_without_files(spark, wh):
     with pytest.raises(monthly.LoadFailed):
         jobs.run_weekly_route_append(spark, data("sf0.01"), wh, as_of=dt.date(2023, 1, 4))
+
+
+def test_snapshot_history_appends_each_snapshot_once(spark, wh):
+    from turfstat.plans import calls
+    base = data("odd")
+    jobs.run_snapshot_history(spark, base, wh)
+    history = jobs.run_snapshot_history(spark, base, wh)
+    expected = calls.call_agent_snapshot_query(spark, base)
+    assert bag(history, expected.columns) == bag(expected, expected.columns)

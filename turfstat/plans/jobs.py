@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfstat.functions.periods import as_date, preceding_sunday, previous_month_start, report_week
-from turfstat.plans import monthly, weekly
+from turfstat.plans import calls, monthly, weekly
 from turfstat.sinks import PeriodTable
 from turfstat.sources.landing import branch_of, route_report_files, winning_files
 from turfstat.sources.tables import MONTHLY_EXPORT_TABLE, Tables
@@ -168,6 +168,23 @@ def run_monthly_load(spark: SparkSession, base: str, wh: Warehouse, report: str,
     return monthly.missing_branches(t.landed_files, report, period)
 
 
+def run_snapshot_history(spark: SparkSession, base: str, wh: Warehouse) -> DataFrame:
+    """Append the flattened incoming-group agents of every snapshot not yet in the history.
+
+    The history is keyed by snapshot_id, so rerunning over the same responses adds nothing.
+    """
+    rows = calls.call_agent_snapshot_query(spark, base)
+    name = wh.table("call_agent_snapshot_history")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.database}")
+    if spark.catalog.tableExists(name):
+        rows = rows.join(spark.table(name).select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+        rows = rows.checkpoint() if spark.sparkContext.getCheckpointDir() else rows
+        rows.write.insertInto(name)
+    else:
+        rows.write.saveAsTable(name)
+    return spark.table(name)
+
+
 def run_weekly_route_append(spark: SparkSession, base: str, wh: Warehouse, as_of=dt.date(2024, 3, 13)) -> None:
     """Append the preceding Sunday's route export (no period stamp; reruns duplicate rows)."""
     t = Tables(spark, base)

@@ -86,3 +86,38 @@ def test_snapshot_history_appends_each_snapshot_once(spark, wh):
     history = jobs.run_snapshot_history(spark, base, wh)
     expected = calls.call_agent_snapshot_query(spark, base)
     assert bag(history, expected.columns) == bag(expected, expected.columns)
+
+
+def test_backfill_fills_only_null_labels(spark, wh):
+    import os
+    import tempfile
+    source = data("sf0.001")
+    jobs.load_weekly_exports(spark, source, wh, kinds=("complete_work_order",))
+    before = {(r["source_file"], r["row_idx"]): r["service"] for r in spark.table(wh.table("complete_work_dump")).collect()}
+    # A later lookup that labels every event "Lawn" (made up for this test): only NULL labels may change.
+    base = tempfile.mkdtemp(prefix="turfstat-lookup-")
+    for f in os.listdir(source):
+        if f != "event_service_mapping.parquet":
+            os.symlink(os.path.join(source, f), os.path.join(base, f))
+    events = [r[0] for r in spark.table(wh.table("complete_work_dump")).select("eventname").distinct().collect()
+              if r[0] is not None]
+    spark.createDataFrame([(e, "Lawn") for e in events], "event string, service_type string") \
+        .toPandas().to_parquet(os.path.join(base, "event_service_mapping.parquet"))
+    jobs.backfill_service_labels(spark, base, wh)
+    after = {(r["source_file"], r["row_idx"]): r["service"] for r in spark.table(wh.table("complete_work_dump")).collect()}
+    assert after.keys() == before.keys()
+    for k, v in before.items():
+        assert after[k] == (v if v is not None else "Lawn")
+    assert any(v is None for v in before.values())
+
+
+def test_response_files_decode_like_stored_responses(spark, tmp_path):
+    import json
+    from turfstat.sources.snapshots import decode_snapshots, flatten_agents, read_response_files
+    # A response body made up for this test.
+    body = {"status": "ok", "content": [{"grp_name": "Incoming", "grp_id": "g-1", "grp_agents_total": 1,
+                                          "grp_stats": [], "agents": [{"agt_id": "a1"}]}]}
+    (tmp_path / "snapshot_000042.json").write_text(json.dumps(body))
+    decoded = decode_snapshots(read_response_files(spark, str(tmp_path)))
+    rows = flatten_agents(decoded).collect()
+    assert [(r["snapshot_id"], r["agt_id"], r["grp_calls_abandoned"]) for r in rows] == [(42, "a1", None)]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfstat.functions.periods import as_date, preceding_sunday, previous_month_start, report_week
+from turfstat.operators.classify import label_materials, label_work_orders
 from turfstat.plans import calls, monthly, weekly
 from turfstat.sinks import PeriodTable
 from turfstat.sources.landing import branch_of, route_report_files, winning_files
@@ -168,6 +169,35 @@ def run_monthly_load(spark: SparkSession, base: str, wh: Warehouse, report: str,
     return monthly.missing_branches(t.landed_files, report, period)
 
 
+def backfill_service_labels(spark: SparkSession, base: str, wh: Warehouse) -> dict:
+    """Fill NULL service labels of the stored dumps from the current lookup and keywords.
+
+    Only rows whose stored label is NULL get a new one (``coalesce(stored, computed)``),
+    so earlier labels never change; only partitions holding such rows are rewritten,
+    and the batch is staged before it overwrites the partitions it was read from.
+    Returns, per dump, the (branch, week) partitions rewritten.
+    """
+    mapping = Tables(spark, base).event_service_mapping
+    done = {}
+    for name, label in (("complete_work_dump", label_work_orders), ("material_report_dump", label_materials)):
+        table_name = wh.table(name)
+        if not spark.catalog.tableExists(table_name):
+            continue
+        stored = spark.table(table_name)
+        units = {(r[0], r[1]) for r in stored.where(F.col("service").isNull())
+                 .select("branch", "lastupdateddate").distinct().collect()}
+        if not units:
+            continue
+        touched = stored.join(spark.createDataFrame(list(units), "branch string, lastupdateddate date"),
+                              ["branch", "lastupdateddate"], "left_semi")
+        relabelled = label(touched.withColumnRenamed("service", "_stored"), mapping)
+        rows = relabelled.withColumn("service", F.coalesce("_stored", "service")).drop("_stored")
+        PeriodTable(spark, table_name, stored.schema).reload(rows.select(*stored.columns), units=units,
+                                                               scope="period", stage=True)
+        done[name] = units
+    return done
+
+
 def run_snapshot_history(spark: SparkSession, base: str, wh: Warehouse) -> DataFrame:
     """Append the flattened incoming-group agents of every snapshot not yet in the history.
 

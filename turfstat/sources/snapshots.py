@@ -104,3 +104,16 @@ def flatten_agents(decoded: DataFrame) -> DataFrame:
 
 AGENT_TABLE_COLUMNS = [name for name, _ in AGENT_FIELDS] + [
     "group_name", "group_id", "total_agents"] + STAT_FIELDS + ["inserted_date_time"]
+
+
+def read_response_files(spark, root: str, glob: str = "*.json"):
+    """Responses landed as one file each: snapshot_id (from the file name's digits when present),
+    fetched_at (the file's modification time), status_code 200 and the whole body text."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+             .load(root))
+    digits = F.regexp_extract(F.regexp_extract("path", r"([^/]+)$", 1), r"([0-9]+)", 1)
+    return files.select(
+        F.when(digits != "", digits.cast("bigint")).alias("snapshot_id"),
+        F.col("modificationTime").cast("timestamp").alias("fetched_at"),
+        F.lit(200).alias("status_code"),
+        F.decode(F.col("content"), "UTF-8").alias("body"))

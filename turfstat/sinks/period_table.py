@@ -51,8 +51,11 @@ class PeriodTable:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.split('.')[0]}")
         unit_ddl = f", `{self.unit_col}` {self._unit_type}" if self.unit_col else ""
         parts = ", ".join(f"`{c}`" for c in self.part_cols)
+        # Overwrites of this table replace only the partitions they write (dynamic mode),
+        # declared on the table so no session setting has to change for a reload.
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self._ddl_fields}{unit_ddl}, "
-                       f"`{self.period_col}` date) USING parquet PARTITIONED BY ({parts})")
+                       f"`{self.period_col}` date) USING parquet "
+                       f"OPTIONS ('partitionOverwriteMode' 'dynamic') PARTITIONED BY ({parts})")
         return self
 
     def read(self) -> DataFrame:
@@ -96,17 +99,12 @@ class PeriodTable:
         if stage:
             ensure_checkpoint_dir(self.spark)
             rows = rows.checkpoint()
-        # Dynamic partition overwrite: replaces exactly the partitions present in the batch.
-        with_dynamic = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Dynamic partition overwrite replaces exactly the partitions present in the batch.
         # The partitions the batch fills are observed during the write itself (no second pass).
         seen = Observation(f"reload_{self.name.replace('.', '_')}")
         unit = F.col(self.unit_col) if self.unit_col else F.lit(None).cast("string")
         observed = rows.observe(seen, F.collect_set(F.struct(unit, F.col(self.period_col))).alias("parts"))
-        try:
-            observed.write.insertInto(self.name, overwrite=True)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_dynamic)
+        observed.write.insertInto(self.name, overwrite=True)
         written = {(p[0], p[1]) for p in (seen.get.get("parts") or [])}
         starts = starts or {}
         replaced = set(units or ()) | ({(u, p) for u, p in starts.items()} if scope == "period" else set())

@@ -10,7 +10,7 @@ to the shared checkpoint folder so its lineage stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from turfstat.session import ensure_checkpoint_dir
@@ -27,15 +27,18 @@ def bipartite_components(edges: DataFrame, left: str = "left", right: str = "rig
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).where(
         F.col("l").isNotNull() & F.col("r").isNotNull()).distinct().checkpoint()
     labels = e.select("l").distinct().withColumn("c", F.col("l")).checkpoint()
-    for _ in range(max_rounds):
+    for i in range(max_rounds):
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("c").alias("c"))
         pulled = e.join(right_labels, "r").groupBy("l").agg(F.min("c").alias("c2"))
+        # The number of lowered labels is counted while the round is checkpointed.
+        moved = Observation(f"components_round_{i}")
         new = (labels.join(pulled, "l", "left")
-               .select("l", F.least("c", F.coalesce("c2", F.col("c"))).alias("c"), (F.col("c2") < F.col("c")).alias("_chg"))
+               .select("l", F.least("c", F.coalesce("c2", F.col("c"))).alias("c"),
+                       (F.col("c2") < F.col("c")).alias("_chg"))
+               .observe(moved, F.count(F.when(F.col("_chg"), 1)).alias("changed"))
                .checkpoint())
-        changed = new.where(F.col("_chg")).limit(1).count()
         labels = new.select("l", "c")
-        if changed == 0:
+        if moved.get["changed"] == 0:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")

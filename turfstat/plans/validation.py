@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turfstat.operators.classify import lookup_conflicts
 from turfstat.operators.grid import HOUR_COLUMNS
 from turfstat.plans.weekly import WeeklyInputs, load_timesheets
-from turfstat.sources.landing import WEEKLY_KINDS, route_report_files, weekly_route
+from turfstat.sources.landing import WEEKLY_KINDS, monthly_candidates, route_report_files, weekly_route
 from turfstat.sources.tables import WORK_ORDER_COLUMNS, Tables
 
 DAY_COLUMNS = ["sun", "mon", "tue", "wed", "thur", "fri", "sat"]
@@ -99,3 +99,31 @@ def preview_loads_query(spark: SparkSession, base: str, n: int = 5) -> DataFrame
     return (first_rows(t.work_orders, "work_orders", n)
             .unionByName(first_rows(t.material_lines, "material_lines", n))
             .unionByName(first_rows(WeeklyInputs(spark, base).hours, "timesheet_cells", n)))
+
+
+# Scheduled runs that load a delivery: the weekly job on the Wednesday after the week
+# (week start + 10 days) and the monthly jobs on the 2nd of the following month, at 06:00.
+WEEKLY_RUN_OFFSET_DAYS = 10
+MONTHLY_RUN_DAY = 2
+RUN_HOUR = 6
+
+
+def delivery_timeliness(landed: DataFrame) -> DataFrame:
+    """Per delivered workbook: the scheduled run that should load it and whether it landed in time."""
+    weekly_files = route_report_files(landed).join(landed.select("path", "modified_at"), "path").select(
+        "path", "branch", "kind", F.col("week_start").alias("period"), "modified_at",
+        F.date_add("week_start", WEEKLY_RUN_OFFSET_DAYS).alias("_run_day"))
+    monthly_files = monthly_candidates(landed).select(
+        "path", "branch", F.col("report").alias("kind"), "period", "modified_at",
+        F.date_add(F.add_months("period", 1), MONTHLY_RUN_DAY - 1).alias("_run_day"))
+    files = weekly_files.unionByName(monthly_files)
+    due = F.make_timestamp(F.year("_run_day"), F.month("_run_day"), F.dayofmonth("_run_day"),
+                           F.lit(RUN_HOUR), F.lit(0), F.lit(0))
+    late_hours = (F.unix_timestamp("modified_at") - F.unix_timestamp(due)) / 3600.0
+    return files.select("path", "branch", "kind", "period", F.col("modified_at").alias("landed_at"),
+                        due.alias("due_at"), (F.col("modified_at") > due).alias("late"),
+                        F.when(F.col("modified_at") > due, late_hours).alias("hours_late"))
+
+
+def delivery_timeliness_query(spark: SparkSession, base: str) -> DataFrame:
+    return delivery_timeliness(Tables(spark, base).landed_files)

@@ -77,22 +77,48 @@ def timesheet_name_parts(hours: DataFrame) -> DataFrame:
     return hours.select("name").distinct().select("name", last.alias("emplastname"), first.alias("empfirstname"))
 
 
-def paid_hours(hours: DataFrame) -> DataFrame:
-    """Per payroll code and parsed name: dec(sum reg + sum ot1 + sum ot2 + sum ot3) over the given weeks."""
+def hours_parts(hours: DataFrame, keys: tuple[str, ...] = ("lastupdateddate",)) -> DataFrame:
+    """Per ``keys`` (a week, or a branch and week) and raw payroll spelling (code, last,
+    first): summed reg, ot1, ot2, ot3.
+
+    Sums are additive, so paid hours over any set of weeks are sums of these parts; a job
+    can store them per week instead of re-reading every timesheet.
+    """
     last, first = split_person_name("name")
-    df = hours.select("emp_code", last.alias("emplastname"), first.alias("empfirstname"), "reg", "ot1", "ot2", "ot3")
+    return (hours.select(*keys, "emp_code", last.alias("emplastname"), first.alias("empfirstname"),
+                         "reg", "ot1", "ot2", "ot3")
+            .groupBy(*keys, "emp_code", "emplastname", "empfirstname")
+            .agg(*[F.sum(c).alias(c) for c in ("reg", "ot1", "ot2", "ot3")]))
+
+
+def paid_hours_from_parts(parts: DataFrame) -> DataFrame:
+    """Paid hours per payroll code and parsed name from per-week parts."""
     return group_text_keys(
-        df, [], ["emp_code", "emplastname", "empfirstname"],
+        parts, [], ["emp_code", "emplastname", "empfirstname"],
         [dec(F.sum("reg") + F.sum("ot1") + F.sum("ot2") + F.sum("ot3")).alias("total_hrs")])
 
 
+def paid_hours(hours: DataFrame) -> DataFrame:
+    """Per payroll code and parsed name: dec(sum reg + sum ot1 + sum ot2 + sum ot3) over the given weeks."""
+    return paid_hours_from_parts(hours_parts(hours))
+
+
+def roster_tuples(dump: DataFrame, keys: tuple[str, ...] = ("lastupdateddate",)) -> DataFrame:
+    """Distinct (keys, service, employee number, technician, cleaned first name, last name) of work rows."""
+    return dump.select(*keys, "service", "employeenumber",
+                       technician_label("emplastname", "empfirstname").alias("technician"),
+                       first_letter_onwards("empfirstname").alias("empfirstname"), "emplastname").distinct()
+
+
+def roster_from_tuples(tuples: DataFrame) -> DataFrame:
+    """Distinct technicians per service (least spellings) from roster tuples of any weeks."""
+    return (least_spellings(tuples, ["employeenumber"], ["service", "technician", "empfirstname", "emplastname"])
+            .select("service", "employeenumber", "technician", "empfirstname", "emplastname"))
+
+
 def technician_roster(dump: DataFrame) -> DataFrame:
     """Distinct technicians per service, with first names cleaned for the payroll match."""
-    df = dump.select("service", "employeenumber",
-                     technician_label("emplastname", "empfirstname").alias("technician"),
-                     first_letter_onwards("empfirstname").alias("empfirstname"), "emplastname")
-    return (least_spellings(df, ["employeenumber"], ["service", "technician", "empfirstname", "emplastname"])
-            .select("service", "employeenumber", "technician", "empfirstname", "emplastname"))
+    return roster_from_tuples(roster_tuples(dump))
 
 
 def match_hours_by_name(roster: DataFrame, hours: DataFrame) -> DataFrame:

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfstat.functions.periods import as_date, preceding_sunday, previous_month_start, report_week
+from turfstat.operators import metrics
 from turfstat.operators.classify import label_materials, label_work_orders
 from turfstat.plans import calls, monthly, weekly
 from turfstat.sinks import PeriodTable
 from turfstat.sources.landing import branch_of, route_report_files, winning_files
-from turfstat.sources.tables import MONTHLY_EXPORT_TABLE, Tables
+from pyspark.sql.types import DateType, StringType
+
+from turfstat.sources.tables import MATERIAL_COLUMNS, MONTHLY_EXPORT_TABLE, WORK_ORDER_COLUMNS, Tables
 
 WEEKLY_TABLES = {"complete_work_order": "complete_work_dump", "material_report": "material_report_dump",
                  "work_hours": "employee_work_hours"}
@@ -101,10 +104,64 @@ def load_routed_files(spark: SparkSession, t: Tables, wh: Warehouse, routed: Dat
                     starts, units, scope)
         rows = _with_branch(rows)
         _reload(PeriodTable(spark, wh.table(WEEKLY_TABLES[kind]), rows.schema), rows, starts, units, scope)
+        refresh_derived(spark, wh, kind, starts, units, scope)
         done[kind] = starts
     return done
 
 
+# Small per-week tables kept beside the dumps, so the report never re-reads all history:
+# roster tuples and payroll sums per (branch, week), work and material rates per week.
+ROSTER_PARTS = "technician_roster_parts"
+HOURS_PARTS = "paid_hours_parts"
+WORK_RATES = "work_day_rates"
+MATERIAL_RATES = "material_day_rates"
+
+
+def _reloaded_rows(spark: SparkSession, table: str, units: set) -> DataFrame:
+    """Stored rows of the given (branch, week) partitions, read with partition pruning."""
+    branches = sorted({b for b, _ in units})
+    weeks = sorted({w for _, w in units})
+    keys = spark.createDataFrame(sorted(units), "branch string, lastupdateddate date")
+    return (spark.table(table).where(F.col("branch").isin(branches) & F.col("lastupdateddate").isin(weeks))
+            .join(keys, ["branch", "lastupdateddate"], "left_semi"))
+
+
+def refresh_derived(spark: SparkSession, wh: Warehouse, kind: str, starts: dict, units: set, scope: str) -> None:
+    """Bring the per-week derived tables in line with the dump partitions just reloaded.
+
+    Parts (roster tuples, payroll sums) follow the dump's (branch, week) reload exactly.
+    Rates are per week over all branches, so every week whose rows may have changed is
+    recomputed from the dump (only those partitions are read) and replaced.
+    """
+    dump = wh.table(WEEKLY_TABLES[kind])
+    keys = ("branch", "lastupdateddate")
+    if kind == "work_hours":
+        parts = metrics.hours_parts(_reloaded_rows(spark, dump, units), keys)
+        _reload(PeriodTable(spark, wh.table(HOURS_PARTS), parts.schema), parts, starts, units, scope)
+        return
+    stored = spark.table(dump)
+    weeks = {w for _, w in units}
+    rates_name = WORK_RATES if kind == "complete_work_order" else MATERIAL_RATES
+    if scope == "from":
+        # Later weeks of the reloaded branches were dropped, which changes those weeks' rates too.
+        first = min(starts.values())
+        weeks |= {r[0] for r in stored.where(F.col("lastupdateddate") >= F.lit(first))
+                  .select("lastupdateddate").distinct().collect()}
+        if spark.catalog.tableExists(wh.table(rates_name)):
+            stored_rates = spark.table(wh.table(rates_name))
+            weeks |= {w for _, w in PeriodTable(spark, wh.table(rates_name), stored_rates.schema,
+                                                unit_col=None).partitions() if w is not None and w >= first}
+    week_rows = stored.where(F.col("lastupdateddate").isin(sorted(weeks))).drop("branch")
+    if kind == "complete_work_order":
+        tuples = metrics.roster_tuples(_reloaded_rows(spark, dump, units), keys)
+        _reload(PeriodTable(spark, wh.table(ROSTER_PARTS), tuples.schema), tuples, starts, units, scope)
+        rates = metrics.work_day_rates(week_rows)
+    else:
+        rates = metrics.material_day_rates(week_rows)
+    PeriodTable(spark, wh.table(rates_name), rates.schema, unit_col=None).reload(
+        rates, units={(None, w) for w in weeks}, scope="period")
+
+
 def _reload(table: PeriodTable, rows: DataFrame, starts: dict, units: set, scope: str) -> None:
     if scope == "from":
         table.reload(rows, starts)
@@ -127,17 +184,48 @@ def run_weekly_report(spark: SparkSession, base: str, wh: Warehouse, as_of=weekl
     """
     start, _ = report_week(as_date(as_of))
     load_weekly_exports(spark, base, wh, start)
-    work, materials, hours = stored_dumps(spark, wh)
-    report = weekly.weekly_report(work, materials, hours, start, hours_scope)
+    report = report_from_derived(spark, wh, start, hours_scope)
     table = PeriodTable(spark, wh.table(REPORT_TABLE), report.schema, unit_col=None, period_col="start_of_week")
     table.reload(report, {None: start}, stage=True)
     return table.read()
 
 
+def _empty_dump(spark: SparkSession, kind: str) -> DataFrame:
+    columns = WORK_ORDER_COLUMNS if kind == "complete_work_order" else MATERIAL_COLUMNS
+    schema = columns.add("lastupdateddate", DateType()).add("service", StringType())
+    return spark.createDataFrame([], schema)
+
+
+def report_from_derived(spark: SparkSession, wh: Warehouse, week: dt.date | None = None,
+                        hours_scope: str = "all") -> DataFrame:
+    """Report rows of ``week`` (all weeks when None) from the per-week derived tables.
+
+    Reads the week's rates partitions and the small roster and payroll parts, never the
+    full dumps, so the cost follows the report, not the history.  A table no load has
+    written yet counts as empty.
+    """
+    def read(name, empty):
+        return spark.table(wh.table(name)) if spark.catalog.tableExists(wh.table(name)) else empty()
+
+    rates = read(WORK_RATES, lambda: metrics.work_day_rates(_empty_dump(spark, "complete_work_order")))
+    mats = read(MATERIAL_RATES, lambda: metrics.material_day_rates(_empty_dump(spark, "material_report")))
+    tuples = read(ROSTER_PARTS, lambda: metrics.roster_tuples(_empty_dump(spark, "complete_work_order")))
+    hours = read(HOURS_PARTS, lambda: spark.createDataFrame(
+        [], "lastupdateddate date, emp_code string, emplastname string, empfirstname string, "
+            "reg double, ot1 double, ot2 double, ot3 double"))
+    if week is not None:
+        rates = rates.where(F.col("lastupdateddate") == F.lit(week))
+        mats = mats.where(F.col("lastupdateddate") == F.lit(week))
+        if hours_scope == "week":
+            hours = hours.where(F.col("lastupdateddate") == F.lit(week))
+    matches = metrics.match_hours_by_name(metrics.roster_from_tuples(tuples), metrics.paid_hours_from_parts(hours))
+    return metrics.technician_report(rates, mats, matches)
+
+
 def run_report_backfill(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Recompute every stored week of the report from the stored dumps."""
-    work, materials, hours = stored_dumps(spark, wh)
-    report = weekly.weekly_report(work, materials, hours, None)
+    """Recompute every stored week of the report from the derived tables."""
+    work = spark.table(wh.table("complete_work_dump"))
+    report = report_from_derived(spark, wh, None)
     weeks = [r[0] for r in work.select("lastupdateddate").distinct().collect()]
     table = PeriodTable(spark, wh.table(REPORT_TABLE), report.schema, unit_col=None, period_col="start_of_week")
     if weeks:
@@ -194,6 +282,11 @@ def backfill_service_labels(spark: SparkSession, base: str, wh: Warehouse) -> di
         rows = relabelled.withColumn("service", F.coalesce("_stored", "service")).drop("_stored")
         PeriodTable(spark, table_name, stored.schema).reload(rows.select(*stored.columns), units=units,
                                                                scope="period", stage=True)
+        kind = "complete_work_order" if name == "complete_work_dump" else "material_report"
+        starts = {}
+        for b, w in units:
+            starts[b] = min(w, starts.get(b, w))
+        refresh_derived(spark, wh, kind, starts, units, "period")
         done[name] = units
     return done
 

@@ -87,11 +87,14 @@ class WeeklyInputs:
 
 
 def weekly_report(work: DataFrame, materials: DataFrame, hours: DataFrame, week: dt.date | None = None,
-                  hours_scope: str = "all") -> DataFrame:
+                  hours_scope: str = "all", roster: DataFrame | None = None,
+                  paid: DataFrame | None = None) -> DataFrame:
     """Technician report rows for ``week`` (every stored week when None).
 
     ``hours_scope='all'`` sums payroll hours over every stored week, as the report has
-    always done; ``'week'`` uses the report week's timesheets only.
+    always done; ``'week'`` uses the report week's timesheets only.  ``roster`` and
+    ``paid`` may be given precomputed (for example from stored per-week parts), in which
+    case ``work`` and ``hours`` are only read for the report week.
     """
     work_week = work if week is None else work.where(F.col("lastupdateddate") == F.lit(week))
     mat_week = materials if week is None else materials.where(F.col("lastupdateddate") == F.lit(week))
@@ -101,8 +104,9 @@ def weekly_report(work: DataFrame, materials: DataFrame, hours: DataFrame, week:
         hours = hours.where(F.col("lastupdateddate") == F.lit(week))
     rates = metrics.work_day_rates(work_week)
     mats = metrics.material_day_rates(mat_week)
-    matches = metrics.match_hours_by_name(metrics.technician_roster(work), metrics.paid_hours(hours))
-    return metrics.technician_report(rates, mats, matches)
+    roster = roster if roster is not None else metrics.technician_roster(work)
+    paid = paid if paid is not None else metrics.paid_hours(hours)
+    return metrics.technician_report(rates, mats, metrics.match_hours_by_name(roster, paid))
 
 
 # ---- queries over the delivered tables ---------------------------------------------------------

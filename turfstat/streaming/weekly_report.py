@@ -2,11 +2,13 @@
 
 The landing listing is the trigger stream.  Each micro-batch first stages the delivered
 workbooks into the stored dumps (replacing exactly their branch-weeks, since deliveries
-may arrive out of order), then recomputes the report for every stored week from the
-dumps.  Payroll hours and the roster span all weeks, so one new timesheet can change
-earlier weeks; a per-week signature (row count and an order-independent hash) finds the
-weeks whose rows changed, and only those report partitions are rewritten.  Replaying a
-micro-batch after a restart finds nothing changed.
+may arrive out of order) together with the small per-week tables kept beside them
+(work and material rates per week, roster tuples and payroll sums per branch-week).
+It then recomputes the report for every stored week from those per-week tables, not
+from the raw dumps.  Payroll hours and the roster span all weeks, so one new timesheet
+can change earlier weeks; a per-week signature (row count and an order-independent
+hash) finds the weeks whose rows changed, and only those report partitions are
+rewritten.  Replaying a micro-batch after a restart finds nothing changed.
 """
 
 from __future__ import annotations
@@ -16,8 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfstat.plans import weekly
-from turfstat.plans.jobs import REPORT_TABLE, Warehouse, load_routed_files, stored_dumps
+from turfstat.plans.jobs import REPORT_TABLE, Warehouse, load_routed_files, report_from_derived
 from turfstat.session import ensure_checkpoint_dir, scratch_path
 from turfstat.sinks import PeriodTable
 from turfstat.sources.landing import route_report_files
@@ -43,11 +44,10 @@ class ReportRefresh:
         if routed.limit(1).count() == 0:
             return
         load_routed_files(self.spark, self.tables, self.wh, routed, scope="period")
-        names = [self.wh.table(n) for n in ("complete_work_dump", "material_report_dump", "employee_work_hours")]
-        if not all(self.spark.catalog.tableExists(n) for n in names):
+        if not self.spark.catalog.tableExists(self.wh.table("complete_work_dump")):
             return
-        work, materials, hours = stored_dumps(self.spark, self.wh)
-        fresh = weekly.weekly_report(work, materials, hours, None).checkpoint()
+        # Recompute from the per-week derived tables the loads keep, not from raw history.
+        fresh = report_from_derived(self.spark, self.wh, None).checkpoint()
         table = PeriodTable(self.spark, self.wh.table(REPORT_TABLE), fresh.schema, unit_col=None,
                             period_col="start_of_week").ensure()
         new_sig = week_signatures(fresh)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, DecimalType, StringType
 
-from turfstat.functions.numeric import fill_zero_numeric, is_non_finite
+from turfstat.functions.numeric import fill_zero_numeric
 
 # A text measure, surrounding spaces removed: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -47,8 +47,4 @@ def parse_text_measure(c: Column) -> tuple[Column, Column]:
     t = F.trim(c)
     ok = F.regexp_like(t, F.lit(PLAIN_DECIMAL))
     value = F.when(c.isNull(), F.lit(0.0)).when(ok, t.try_cast("double"))
-    return value, c.isNotNull() & ~ok
-
-
-def non_finite_to_null(c: Column) -> Column:
-    return F.when(is_non_finite(c), F.lit(None)).otherwise(c)
+    return value, c.isNotNull() & ~ok
\ No newline at end of file

@@ -21,7 +21,7 @@ from turfstat.sinks import PeriodTable
 from turfstat.sources.landing import branch_of, route_report_files, winning_files
 from pyspark.sql.types import DateType, StringType
 
-from turfstat.sources.tables import MATERIAL_COLUMNS, MONTHLY_EXPORT_TABLE, WORK_ORDER_COLUMNS, Tables
+from turfstat.sources.tables import MATERIAL_COLUMNS, WORK_ORDER_COLUMNS, Tables
 
 WEEKLY_TABLES = {"complete_work_order": "complete_work_dump", "material_report": "material_report_dump",
                  "work_hours": "employee_work_hours"}
@@ -52,12 +52,6 @@ def _with_branch(df: DataFrame) -> DataFrame:
     return df.withColumn("branch", branch_of("source_file"))
 
 
-def _starts(files: DataFrame, period_col: str) -> dict:
-    """Earliest period per branch among the delivered files (file metadata, not rows)."""
-    return {r["branch"]: r["start"] for r in
-            files.groupBy("branch").agg(F.min(period_col).alias("start")).collect()}
-
-
 def load_weekly_exports(spark: SparkSession, base: str, wh: Warehouse, week: dt.date | None = None,
                         kinds: tuple[str, ...] = tuple(WEEKLY_TABLES)) -> dict:
     """Load the routed weekly workbooks (of one week, or all) into their dumps.
@@ -323,4 +317,4 @@ def run_weekly_route_append(spark: SparkSession, base: str, wh: Warehouse, as_of
 
 
 __all__ = ["Warehouse", "load_weekly_exports", "run_weekly_report", "run_report_backfill", "run_monthly_load",
-           "run_weekly_route_append", "MONTHLY_EXPORT_TABLE"]
+           "run_weekly_route_append", "backfill_service_labels", "run_snapshot_history", "report_from_derived"]

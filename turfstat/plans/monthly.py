@@ -13,15 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType
 
-from turfstat.functions.numeric import DEC, dec, exact_sum
+from turfstat.functions.numeric import dec, exact_sum
 from turfstat.functions.periods import as_date, preceding_sunday, previous_month_start
 from turfstat.operators.cleaning import cast_measures, parse_text_measure, present, zero_fill
 from turfstat.plans.weekly import WeeklyInputs
 from turfstat.sources.joins import rows_of_files
-from turfstat.sources.landing import (MONTHLY_REPORTS, branch_of, monthly_candidates, select_period_file,
-                                      winning_files)
+from turfstat.sources.landing import MONTHLY_REPORTS, branch_of, select_period_file, winning_files
 from turfstat.sources.tables import MONTHLY_MEASURES, Tables
 
 DEFAULT_AS_OF = dt.date(2024, 4, 2)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turfstat.operators.classify import lookup_conflicts
-from turfstat.operators.grid import HOUR_COLUMNS
 from turfstat.plans.weekly import WeeklyInputs, load_timesheets
 from turfstat.sources.landing import WEEKLY_KINDS, monthly_candidates, route_report_files, weekly_route
 from turfstat.sources.tables import WORK_ORDER_COLUMNS, Tables

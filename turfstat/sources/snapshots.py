@@ -75,10 +75,6 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
         F.when(pos > 0, incoming).alias("incoming"))
 
 
-def usable_snapshots(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("usable"))
-
-
 def quarantine(decoded: DataFrame) -> DataFrame:
     """Unusable responses with the reason: an error status or an unreadable body."""
     return decoded.where(~F.col("usable")).select("snapshot_id", "fetched_at", "status_code", "reason")

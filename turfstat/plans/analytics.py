@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from turfstat.functions.numeric import DEC, dec, exact_sum, ratio
 from turfstat.functions.text import comparison_key, starts_with_ci
 from turfstat.operators import metrics
+from turfstat.operators.grouping import group_text_keys
 from turfstat.plans.weekly import WeeklyInputs
 from turfstat.sources.landing import branch_of
 
 
 def service_mix_weekly(work: DataFrame) -> DataFrame:
     """Per branch, week and service: work orders, dollars and share of the branch-week's dollars."""
-    per = (work.withColumn("branch", branch_of("source_file"))
-           .groupBy("lastupdateddate", "branch", comparison_key("service").alias("_svc"))
-           .agg(F.min("service").alias("service"), F.count_distinct("woheaderid").alias("work_orders"),
-                dec(F.coalesce(exact_sum("completedamount"), F.lit(0))).alias("dollars")))
+    per = group_text_keys(
+        work.withColumn("branch", branch_of("source_file")), ["lastupdateddate", "branch"], ["service"],
+        [F.count_distinct("woheaderid").alias("work_orders"),
+         dec(F.coalesce(exact_sum("completedamount"), F.lit(0))).alias("dollars")])
     total = F.sum("dollars").over(Window.partitionBy("lastupdateddate", "branch"))
     share = F.try_divide(F.col("dollars").cast("double"), F.when(total != 0, total.cast("double")))
     return per.select("lastupdateddate", "branch", "service", "work_orders", "dollars", share.alias("share"))
@@ -34,11 +35,12 @@ def route_productivity_weekly(work: DataFrame) -> DataFrame:
 
 def technician_weekly_trend(work: DataFrame) -> DataFrame:
     """Week-over-week change in dollars per day worked, per employee and service."""
-    per = (work.groupBy("employeenumber", comparison_key("service").alias("_svc"), "lastupdateddate")
-           .agg(F.min("service").alias("service"), dec(exact_sum("completedamount")).alias("_dollars"),
-                F.count_distinct("completeddate").alias("_days"))
+    per = (group_text_keys(work, ["employeenumber", "lastupdateddate"], ["service"],
+                           [dec(exact_sum("completedamount")).alias("_dollars"),
+                            F.count_distinct("completeddate").alias("_days")])
            .where(F.col("_days") > 0)
-           .withColumn("dollar_per_day", ratio("_dollars", "_days")))
+           .withColumn("dollar_per_day", ratio("_dollars", "_days"))
+           .withColumn("_svc", comparison_key("service")))
     w = Window.partitionBy("employeenumber", "_svc").orderBy("lastupdateddate")
     out = (per.withColumn("prev_week", F.lag("lastupdateddate").over(w))
            .withColumn("prev_dollar_per_day", F.lag("dollar_per_day").over(w)))
@@ -59,11 +61,9 @@ def top_technicians_weekly(work: DataFrame, top: int = 10) -> DataFrame:
 
 def material_usage_by_item(materials: DataFrame) -> DataFrame:
     """Weekly material consumption per item and unit: quantity, lines and work orders."""
-    return (materials.groupBy("lastupdateddate", comparison_key("itemdescription").alias("_i"),
-                              comparison_key("useunit").alias("_u"))
-            .agg(F.min("itemdescription").alias("itemdescription"), F.min("useunit").alias("useunit"),
-                 F.sum("materialquantity").alias("quantity"), F.count("*").alias("lines"),
-                 F.count_distinct("wonumber").alias("work_orders"))
+    return (group_text_keys(materials, ["lastupdateddate"], ["itemdescription", "useunit"],
+                            [F.sum("materialquantity").alias("quantity"), F.count("*").alias("lines"),
+                             F.count_distinct("wonumber").alias("work_orders")])
             .select("lastupdateddate", "itemdescription", "useunit", "quantity", "lines", "work_orders"))
 
 

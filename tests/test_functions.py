@@ -1,4 +1,6 @@
-"""Scalar expressions on small inputs, including NULLs and edge spellings."""
+"""Scalar expressions on small inputs, including NULLs and edge spellings.
+
+All names and values below are made up for these tests."""
 
 import datetime as dt
 from decimal import Decimal as D

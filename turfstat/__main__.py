@@ -1,4 +1,5 @@
-"""Run a scheduled job: ``spark-submit -m turfstat <job> --base <exports> [options]``.
+"""Run a scheduled job: ``python -m turfstat <job> --base <exports> [options]``, or
+``spark-submit turfstat/__main__.py <job> ...`` with the package on the Python path.
 
 Jobs: ``weekly-report`` (load the week's exports, replace that report week),
 ``load-weekly`` (load every routed weekly workbook), ``monthly-load`` (one monthly
@@ -15,7 +16,7 @@ from turfstat.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="turfstat", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="turfstat", description="Run a scheduled turfstat job.")
     parser.add_argument("job", choices=["weekly-report", "load-weekly", "monthly-load", "route-append",
                                         "backfill-labels", "snapshot-history"])
     parser.add_argument("--base", required=True, help="folder holding the delivered tables")

@@ -83,14 +83,19 @@ def load_routed_files(spark: SparkSession, t: Tables, wh: Warehouse, routed: Dat
         for b, w in units:
             starts[b] = min(w, starts.get(b, w))
         landed = files.select("path")
+        # The delivered workbooks' paths go to the scan as a filter, so Parquet skips row
+        # groups of other workbooks instead of reading every export row ever delivered.
+        paths = sorted(r["path"] for r in landed.collect())
+        delivered = t.landed_files.where(F.col("path").isin(paths))
+
+        def export(df: DataFrame) -> DataFrame:
+            return df.where(F.col("source_file").isin(paths))
         if kind == "complete_work_order":
-            rows = weekly.load_work_orders(t.work_orders, t.landed_files.join(landed, "path", "left_semi"),
-                                           t.event_service_mapping)
+            rows = weekly.load_work_orders(export(t.work_orders), delivered, t.event_service_mapping)
         elif kind == "material_report":
-            rows = weekly.load_materials(t.material_lines, t.landed_files.join(landed, "path", "left_semi"),
-                                         t.event_service_mapping)
+            rows = weekly.load_materials(export(t.material_lines), delivered, t.event_service_mapping)
         else:
-            rows, rejected = weekly.load_timesheets(t.timesheet_cells, t.landed_files.join(landed, "path", "left_semi"))
+            rows, rejected = weekly.load_timesheets(export(t.timesheet_cells), delivered)
             rejected = _with_branch(rejected.join(
                 files.select(F.col("path").alias("source_file"), F.col("week_start").alias("lastupdateddate")),
                 "source_file"))

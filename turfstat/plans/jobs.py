@@ -241,9 +241,11 @@ def run_monthly_load(spark: SparkSession, base: str, wh: Warehouse, report: str,
     """
     t = Tables(spark, base)
     period = previous_month_start(as_of)
-    export = t.monthly_export(report)
     winners = winning_files(t.landed_files, report, period)
-    starts = {b: period for b in [r["branch"] for r in winners.select("branch").collect()]}
+    chosen = winners.select("branch", "path").collect()
+    starts = {r["branch"]: period for r in chosen}
+    # Only the winning workbooks' rows are read: their paths filter the export scan.
+    export = t.monthly_export(report).where(F.col("source_file").isin(sorted(r["path"] for r in chosen)))
     if report == monthly.GROWTH:
         rows, quarantine = monthly.growth_rows(export, t.landed_files, period)
         quarantine = _with_branch(quarantine.withColumn("lastupdateddate", F.lit(period)))

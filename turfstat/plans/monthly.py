@@ -20,7 +20,8 @@ from turfstat.functions.periods import as_date, preceding_sunday, previous_month
 from turfstat.operators.cleaning import cast_measures, parse_text_measure, present, zero_fill
 from turfstat.plans.weekly import WeeklyInputs
 from turfstat.sources.joins import rows_of_files
-from turfstat.sources.landing import MONTHLY_REPORTS, branch_of, select_period_file, winning_files
+from turfstat.sources.landing import (MONTHLY_REPORTS, branch_of, monthly_candidates, select_period_file,
+                                      winning_files)
 from turfstat.sources.tables import MONTHLY_MEASURES, Tables
 
 DEFAULT_AS_OF = dt.date(2024, 4, 2)
@@ -166,6 +167,33 @@ def growth_load_quarantine_query(spark: SparkSession, base: str) -> DataFrame:
     return growth_rows(t.monthly_export(GROWTH), t.landed_files, None)[1]
 
 
+def weekly_route_rows(export: DataFrame, landed: DataFrame) -> DataFrame:
+    """Cleaned rows of every weekly route export (files dated by a Sunday), with ``week``."""
+    cands = monthly_candidates(landed, [ROUTE], month_starts_only=False).where(F.dayofweek("period") == 1)
+    winners = cands.groupBy("report", "branch", "period").agg(F.max("path").alias("path"))
+    rows = zero_fill(rows_of_files(export, winners, {"period": "week"}))
+    return cast_measures(rows, MONTHLY_MEASURES[ROUTE])
+
+
+def route_weekly_vs_monthly_query(spark: SparkSession, base: str) -> DataFrame:
+    """Per month, branch and route: billed amounts of the weekly route exports (by the month
+    their Sunday falls in) against the monthly route export, with the difference."""
+    t = Tables(spark, base)
+    export = t.monthly_export(ROUTE)
+    weekly_side = (weekly_route_rows(export, t.landed_files)
+                   .groupBy(F.trunc("week", "MM").alias("period"), branch_of("source_file").alias("branch"),
+                            "routename")
+                   .agg(F.sum("amountbilled").alias("weekly_billed"), F.count_distinct("week").alias("weeks")))
+    monthly_side = (load_rows(export, t.landed_files, ROUTE, None)
+                    .groupBy(F.col("lastupdateddate").alias("period"), branch_of("source_file").alias("branch"),
+                             "routename")
+                    .agg(F.sum("amountbilled").alias("monthly_billed")))
+    return (weekly_side.join(monthly_side, ["period", "branch", "routename"], "full")
+            .select("period", "branch", "routename", F.coalesce("weeks", F.lit(0)).alias("weeks"),
+                    "weekly_billed", "monthly_billed",
+                    (F.col("weekly_billed") - F.col("monthly_billed")).alias("difference")))
+
+
 def route_completions_backfill_query(spark: SparkSession, base: str) -> DataFrame:
     return all_periods(spark, base, ROUTE)
 

@@ -121,3 +121,12 @@ def test_response_files_decode_like_stored_responses(spark, tmp_path):
     decoded = decode_snapshots(read_response_files(spark, str(tmp_path)))
     rows = flatten_agents(decoded).collect()
     assert [(r["snapshot_id"], r["agt_id"], r["grp_calls_abandoned"]) for r in rows] == [(42, "a1", None)]
+
+
+def test_monthly_load_profiles_rows_while_writing(spark, wh):
+    base = data("sf0.01")
+    jobs.run_monthly_load(spark, base, wh, monthly.INVOICES)
+    profile = jobs.last_profile[monthly.INVOICES]
+    expected = monthly.paid_invoices_by_route_load_query(spark, base)
+    assert profile["rows"] == expected.count()
+    assert profile["routename"] == expected.where(F.col("routename").isNotNull()).count()

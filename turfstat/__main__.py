@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
         if not args.report:
             parser.error("monthly-load needs --report")
         missing = jobs.run_monthly_load(spark, args.base, wh, args.report, **as_of)
+        for column, count in jobs.last_profile.get(args.report, {}).items():
+            print(f"loaded {column}: {count}")
         for row in missing.collect():
             print(f"missing delivery: {row['report']} {row['branch']} {row['period']} -> {row['action']}")
         if any(row["action"] == "fail" for row in missing.collect()):

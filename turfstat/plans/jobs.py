@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType
 
 from turfstat.functions.periods import as_date, preceding_sunday, previous_month_start, report_week
 from turfstat.operators import metrics
@@ -19,8 +20,6 @@ from turfstat.operators.classify import label_materials, label_work_orders
 from turfstat.plans import calls, monthly, weekly
 from turfstat.sinks import PeriodTable
 from turfstat.sources.landing import branch_of, route_report_files, winning_files
-from pyspark.sql.types import DateType, StringType
-
 from turfstat.sources.tables import MATERIAL_COLUMNS, WORK_ORDER_COLUMNS, Tables
 
 WEEKLY_TABLES = {"complete_work_order": "complete_work_dump", "material_report": "material_report_dump",
@@ -254,10 +253,19 @@ def run_monthly_load(spark: SparkSession, base: str, wh: Warehouse, report: str,
         rows = monthly.load_rows(export, t.landed_files, report, period)
     rows = _with_branch(rows)
     if starts:
+        # Profile the loaded rows while they are written: rows and non-missing cells per column.
+        profile = Observation(f"profile_{report}")
+        rows = rows.observe(profile, F.count(F.lit(1)).alias("rows"),
+                            *[F.count(F.col(c)).alias(c) for c in rows.columns if c not in ("branch",)])
         PeriodTable(spark, wh.table(report), rows.schema).reload(rows, starts)
+        last_profile[report] = dict(profile.get)
     return monthly.missing_branches(t.landed_files, report, period)
 
 
+# The most recent load profile of each monthly report in this process (rows and non-NULL cells).
+last_profile: dict[str, dict] = {}
+
+
 def backfill_service_labels(spark: SparkSession, base: str, wh: Warehouse) -> dict:
     """Fill NULL service labels of the stored dumps from the current lookup and keywords.
 

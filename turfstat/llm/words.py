@@ -10,6 +10,7 @@ collide with a probability of about 2**-60 per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,11 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def within(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only if both the hash and the text are."""
+    return mix(hashes ^ mix(text.astype(np.uint64) + np.uint64(1)))
+
+
 class Polynomial:
     """Hashes of any span of a sequence of digits in constant time, by prefix sums."""
 
@@ -105,6 +111,21 @@ class Texts:
         """The text of each word."""
         return np.repeat(np.arange(len(self)), self.counts)
 
+    def lowered(self) -> Texts:
+        """The same words with A to Z in lower case."""
+        other = copy(self)
+        other.data, other._bytes, other._words = LOWER[self.data], None, None
+        return other
+
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(first word, text, hash of all its bytes) of every line that has a word."""
+        breaks = np.union1d(self.offsets, np.flatnonzero(self.data == 10) + 1)
+        line = np.searchsorted(breaks, self.start, "right")
+        first = np.flatnonzero(np.diff(line, prepend=-1))
+        line = line[first]
+        ends = breaks[line]
+        return first, self.owner()[first], self.bytes.spans(breaks[line - 1], ends - (self.data[ends - 1] == 10))
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """(first word, text) of every run of ``size`` words that lies within one text."""
         per_text = np.maximum(self.counts - size + 1, 0)
@@ -141,8 +162,9 @@ def slices(column: pa.Array | pa.ChunkedArray, lower: bool = False,
         at = to
 
 
-def lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:
+def lists(values: np.ndarray | pa.Array, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list column from flat values and the length of each list."""
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+    values = values if isinstance(values, pa.Array) else pa.array(values, kind)
+    return pa.ListArray.from_arrays(pa.array(offsets), values, type=pa.list_(kind))

@@ -1,11 +1,10 @@
-"""Connected components of a bipartite identity graph by iterative minimum-label propagation.
-
-Nodes on the left carry numeric ids (employee numbers); nodes on the right are text keys
-(payroll codes).  Every left node starts with its own id as label; each round a right
-node takes the least label of its neighbours and each left node the least label of its
-right neighbours.  When no label changes, every node holds the least left id of its
-component.  Rounds are DataFrame joins and aggregations; the label table is checkpointed
-to the shared checkpoint folder so its lineage stays short.
+"""Connected components of a graph whose edges are a DataFrame.
+
+Each round hangs the neighbours of every node below the least of them: first the greater
+neighbours (large star), then the smaller ones (small star).  Components shrink to stars
+around their least node in a number of rounds that grows with the logarithm of their
+diameter, not with it, so long chains settle quickly.  Rounds are joins and aggregations;
+the edges are checkpointed to the shared checkpoint folder so lineage stays short.
 """
 
 from __future__ import annotations
@@ -16,32 +15,45 @@ from pyspark.sql import functions as F
 from turfstat.session import ensure_checkpoint_dir
 
 
-def bipartite_components(edges: DataFrame, left: str = "left", right: str = "right",
-                         max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+def connected_components(edges: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+    """(node, component) for every node of an edge; the component is its least node.
+
+    ``edges`` holds pairs of comparable ids; pairs with a NULL are ignored.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = F.col(left), F.col(right)
+    # Pairs are kept as (greater u, smaller v); a node linked with itself is kept for the result.
+    links = edges.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+    alone = links.where("u = v").select(F.col("u").alias("node"), F.col("v").alias("component"))
+    links, before = links.where("u > v"), None
+    while True:
+        around = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = around.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = around.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        root = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(root, "u").select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("p"))
+                 .select(F.col("p.v").alias("u"), F.col("p.m").alias("v")).where("u > v").distinct())
+        seen = Observation()
+        links = small.observe(seen, F.count("*").alias("n"), F.expr("bit_xor(xxhash64(u, v))").alias("x")).checkpoint()
+        if seen.get == before:
+            break
+        before = seen.get
+    return (links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component")))
+            .unionByName(alone).groupBy("node").agg(F.min("component").alias("component")))
+
+
+def bipartite_components(edges: DataFrame, left: str = "left", right: str = "right") -> tuple[DataFrame, DataFrame]:
     """Return (left labels, right labels) as (node, component) DataFrames.
 
-    ``edges`` holds one row per edge with non-NULL ``left`` (numeric) and ``right`` ids.
+    ``edges`` links numeric ids (``left``) with keys of any type (``right``); a component is
+    named by its least left id.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).where(
         F.col("l").isNotNull() & F.col("r").isNotNull()).distinct().checkpoint()
-    labels = e.select("l").distinct().withColumn("c", F.col("l")).checkpoint()
-    for i in range(max_rounds):
-        right_labels = e.join(labels, "l").groupBy("r").agg(F.min("c").alias("c"))
-        pulled = e.join(right_labels, "r").groupBy("l").agg(F.min("c").alias("c2"))
-        # The number of lowered labels is counted while the round is checkpointed.
-        moved = Observation(f"components_round_{i}")
-        new = (labels.join(pulled, "l", "left")
-               .select("l", F.least("c", F.coalesce("c2", F.col("c"))).alias("c"),
-                       (F.col("c2") < F.col("c")).alias("_chg"))
-               .observe(moved, F.count(F.when(F.col("_chg"), 1)).alias("changed"))
-               .checkpoint())
-        labels = new.select("l", "c")
-        if moved.get["changed"] == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    right_labels = e.join(labels, "l").groupBy("r").agg(F.min("c").alias("c"))
-    return labels.withColumnRenamed("l", "node").withColumnRenamed("c", "component"), \
-        right_labels.withColumnRenamed("r", "node").withColumnRenamed("c", "component")
+    hubs = e.groupBy("r").agg(F.min("l").alias("hub"))
+    labels = connected_components(e.join(hubs, "r"), "l", "hub").checkpoint()
+    right_labels = (e.join(labels, e["l"] == labels["node"]).groupBy("r").agg(F.min("component").alias("component"))
+                    .withColumnRenamed("r", "node"))
+    return labels, right_labels

@@ -24,7 +24,8 @@ LOWER[65:91] += 32
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD1342543DE82EF95
 
-SLICE_BYTES = 1 << 21
+# Bytes and texts that are worked on at a time.
+SLICE_BYTES, MOST_TEXTS = 1 << 21, 1 << 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -157,7 +158,7 @@ def slices(column: pa.Array | pa.ChunkedArray, lower: bool = False,
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     at = 0
     while at < len(column):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
+        to = min(at + MOST_TEXTS, max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1))
         yield at, Texts(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], lower)
         at = to
 

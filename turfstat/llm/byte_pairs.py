@@ -15,22 +15,27 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from turfstat.llm.words import lists
+
 # Contractions, words, numbers, other signs (each with a space before it), white space.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Non-space runs (with a space before them) and white space, as PIECE separates them: no
 # piece reaches over the border of such a run.
 RUN = r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+"
 # Runs, and pieces, whose tokens a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 # Widths of a token id and of a position within a piece in a queue entry.
 ID_BITS, POSITION_BITS = 20, 31
 LAST_ID, LAST_POSITION = (1 << ID_BITS) - 1, (1 << POSITION_BITS) - 1
@@ -71,8 +76,8 @@ class Vocabulary:
             if self.special else None
         self.pieces = regex.compile(PIECE)
         self.runs = re.compile(RUN)
-        self.known_runs: dict[str, list[int]] = {}
-        self.known_pieces: dict[str, list[int]] = {}
+        self.known_runs: dict[str, bytes] = {}
+        self.known_pieces: dict[str, bytes] = {}
 
     def merged(self, piece: bytes) -> list[int]:
         """The tokens of one piece.
@@ -112,31 +117,35 @@ class Vocabulary:
         return [s for s in symbols if s >= 0]
 
     def encode(self, text: str) -> list[int]:
-        out: list[int] = []
+        packed = bytearray()
+        self.append_tokens(text, packed)
+        return np.frombuffer(packed, np.int32).tolist()
+
+    def append_tokens(self, text: str, out: bytearray) -> None:
+        """Append the tokens as 32-bit integers; they are remembered in this form too."""
         at = 0
         for m in self.cut.finditer(text) if self.cut else ():
-            self._encode_plain(text[at:m.start()], out)
-            out.append(self.special[m[0]])
+            self._append_plain(text[at:m.start()], out)
+            out += np.int32(self.special[m[0]]).tobytes()
             at = m.end()
-        self._encode_plain(text[at:] if at else text, out)
-        return out
+        self._append_plain(text[at:] if at else text, out)
 
-    def _encode_plain(self, text: str, out: list[int]) -> None:
+    def _append_plain(self, text: str, out: bytearray) -> None:
         known = self.known_runs
         for run in self.runs.findall(text):
             tokens = known.get(run)
             if tokens is None:
-                tokens = [t for piece in self.pieces.findall(run) for t in self._piece(piece)]
+                tokens = b"".join(map(self._piece, self.pieces.findall(run)))
                 if len(run) <= 64:
                     if len(known) >= REMEMBERED:
                         known.clear()
                     known[run] = tokens
             out += tokens
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         tokens = self.known_pieces.get(piece)
         if tokens is None:
-            tokens = self.merged(piece.encode())
+            tokens = array("i", self.merged(piece.encode())).tobytes()
             if len(piece) <= 64:
                 if len(self.known_pieces) >= REMEMBERED:
                     self.known_pieces.clear()
@@ -155,13 +164,19 @@ def _codec(spark: SparkSession, vocabulary: str) -> tuple[Callable, Callable]:
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Vocabulary(content.value)
         for batch in texts:
-            yield pa.array((codec.encode(t.as_py() or "") for t in batch), pa.list_(pa.int32()))
+            tokens, lengths = bytearray(), []
+            for text in batch:
+                before = len(tokens)
+                codec.append_tokens(text.as_py() or "", tokens)
+                lengths.append((len(tokens) - before) // 4)
+            yield lists(np.frombuffer(tokens, np.int32), np.array(lengths, np.int64), pa.int32())
 
     @F.arrow_udf(StringType())
     def decode(tokens: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Vocabulary(content.value)
         for batch in tokens:
-            yield pa.array((codec.decode(t.as_py() or []) for t in batch), pa.string())
+            ids, ends = batch.flatten().to_numpy(zero_copy_only=False), np.cumsum(pc.fill_null(pc.list_value_length(batch), 0))
+            yield pa.array((codec.decode(part.tolist()) for part in np.split(ids, ends)[:len(batch)]), pa.string())
 
     return encode, decode
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructType
 
+from turfstat.llm.folds import fold
 from turfstat.llm.words import SPACE, Texts, lists, slices, within
 
 BUCKETS = 1 << 14
@@ -179,11 +180,6 @@ def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.where(scorer(docs.sparkSession, train(docs, labels))(docs["text"], docs["n_chars"]) >= ACCEPTED)
 
 
-def fold(parts: int) -> Column:
-    """Remainder of a checksum of doc_id, to hold rows out of training."""
-    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)), F.lit(0))
-
-
 def quality_scores_query(spark: SparkSession, base: str) -> DataFrame:
     """Per document: its score and verdict, from a model that never saw a fifth of the documents."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", "n_chars")

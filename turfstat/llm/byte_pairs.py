@@ -34,10 +34,11 @@ PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # Non-space runs (with a space before them) and white space, as PIECE separates them: no
 # piece reaches over the border of such a run.
 RUN = r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+"
-# Runs, and pieces, whose tokens a task remembers before it starts afresh.
+# Runs, and pieces, whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 # Widths of a token id and of a position within a piece in a queue entry.
 ID_BITS, POSITION_BITS = 20, 31
+AFTER, BEFORE = list(range(1, 100)), list(range(-1, 98))  # links of a fresh list
 LAST_ID, LAST_POSITION = (1 << ID_BITS) - 1, (1 << POSITION_BITS) - 1
 
 
@@ -94,7 +95,7 @@ class Vocabulary:
             return symbols
         heapify(queue)
         pairs.append(0)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        after, before = (AFTER[:n], BEFORE[:n]) if n < len(AFTER) else (list(range(1, n + 1)), list(range(-1, n - 1)))
         while queue:
             entry = heappop(queue)
             i = entry >> ID_BITS & LAST_POSITION
@@ -157,12 +158,13 @@ class Vocabulary:
 
 
 def _codec(spark: SparkSession, vocabulary: str) -> tuple[Callable, Callable]:
+    # A worker process loads the vocabulary once, and remembers tokens from task to task.
     with open(vocabulary, encoding="utf-8") as file:
-        content = spark.sparkContext.broadcast(file.read())
+        shared = spark.sparkContext.broadcast(Vocabulary(file.read()))
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Vocabulary(content.value)
+        codec = shared.value
         for batch in texts:
             tokens, lengths = bytearray(), []
             for text in batch:
@@ -173,7 +175,7 @@ def _codec(spark: SparkSession, vocabulary: str) -> tuple[Callable, Callable]:
 
     @F.arrow_udf(StringType())
     def decode(tokens: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Vocabulary(content.value)
+        codec = shared.value
         for batch in tokens:
             ids, ends = batch.flatten().to_numpy(zero_copy_only=False), np.cumsum(pc.fill_null(pc.list_value_length(batch), 0))
             yield pa.array((codec.decode(part.tolist()) for part in np.split(ids, ends)[:len(batch)]), pa.string())

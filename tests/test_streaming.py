@@ -151,3 +151,40 @@ def test_queue_windows_count_late_and_repeated_snapshots_once(spark):
     final = queue_windows.stream_queue_windows(spark, base, fresh_root(), max_files_per_trigger=1)
     got = [(r["window_start"], r["snapshots"]) for r in final.collect()]
     assert got == [(dt.datetime(2024, 3, 1, 8, 0), 2)]
+
+
+def test_late_snapshot_lands_in_its_window_and_repeats_count_once(spark):
+    t = dt.datetime(2024, 3, 30, 8, 0)
+    rows = [(i, t - dt.timedelta(days=20 * (i % 2)), 200, body([group("Incoming", ["a"])])) for i in range(4)]
+    base, folder, chunks = snapshot_base([[r] for r in rows] + [[rows[0]]])
+    root = fresh_root()
+    land(folder, chunks, [0])
+    queue_windows.stream_queue_windows(spark, base, root)
+    land(folder, chunks, [1, 2, 3, 4], start=1)
+    final = queue_windows.stream_queue_windows(spark, f"file://{base}", root, max_files_per_trigger=1)
+    assert sorted((r["window_start"], r["snapshots"]) for r in final.collect()) == [(t - dt.timedelta(days=20), 2), (t, 2)]
+
+
+LOADS = {
+    "work_orders": (work_loads.stream_weekly_work_loads, weekly.load_work_orders_query),
+    "timesheet_cells": (weekly_report.stream_weekly_report, weekly.weekly_report_backfill_query),
+    "paid_invoices_export": (period_loads.stream_period_loads, period_loads.stream_period_loads_query),
+}
+
+
+@pytest.mark.parametrize("first", ["listing", "rows"])
+@pytest.mark.parametrize("table", sorted(LOADS))
+def test_loads_are_complete_whichever_side_arrives_first(spark, table, first):
+    """Half of one side arrives only after a run over everything else."""
+    stream, batch = LOADS[table]
+    source, root = data("sf0.001"), fresh_root()
+    late = table if first == "listing" else "landed_files"
+    base, folder, chunks = split_base(source, late, 2)
+    land(folder, chunks, [1])
+    database = f"arrivals_{uuid.uuid4().hex[:8]}"
+    options = {} if table == "work_orders" else {"database": database}
+    stream(spark, base, root, **options)
+    land(folder, chunks, [0], start=1)
+    final = stream(spark, base, root, **options)
+    expected = batch(spark, source).select(*final.columns)
+    assert as_bag(final.collect()) == as_bag(expected.collect())

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from turfstat.functions.periods import as_date, preceding_sunday, previous_month_start, report_week
 from turfstat.operators import metrics
@@ -190,7 +190,7 @@ def run_weekly_report(spark: SparkSession, base: str, wh: Warehouse, as_of=weekl
 
 def _empty_dump(spark: SparkSession, kind: str) -> DataFrame:
     columns = WORK_ORDER_COLUMNS if kind == "complete_work_order" else MATERIAL_COLUMNS
-    schema = columns.add("lastupdateddate", DateType()).add("service", StringType())
+    schema = StructType([*columns.fields, StructField("lastupdateddate", DateType()), StructField("service", StringType())])
     return spark.createDataFrame([], schema)
 
 

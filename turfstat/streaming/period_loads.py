@@ -1,12 +1,11 @@
 """Load monthly paid-invoice workbooks as they land.
 
-The landing listing is the trigger stream.  Each micro-batch takes the invoice
-deliveries it sees, keeps per branch and period the one that landed last (greatest
-modification time, then greatest path), and compares it with the winners loaded so far
-(a small state table).  Only a newer delivery is loaded: its decoded rows are cleaned
-like the monthly load, stamped with the period, and replace exactly that branch and
-period.  Other periods are never touched, so an available-now catch-up and a
-continuous run end in the same table, and replaying a micro-batch changes nothing.
+The landing listing and the decoded rows are both streams, and either may arrive first or
+in parts.  Each micro-batch takes the branches and periods whose deliveries it touches on
+either side.  For each of them the delivery that landed last (greatest modification time,
+then greatest path) wins: all its rows that have arrived are cleaned like in the monthly
+load, stamped with the period, and replace exactly that branch and period.  Other periods
+are never touched, and replaying a micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -21,52 +20,35 @@ from turfstat.session import ensure_checkpoint_dir, scratch_path
 from turfstat.sinks import PeriodTable
 from turfstat.sources.landing import monthly_candidates
 from turfstat.sources.tables import Tables
-from turfstat.streaming.sources import path_exists, run_available, table_stream
-
-WINNER_SCHEMA = "branch string, period date, modified_at timestamp, path string"
-
+from turfstat.streaming.sources import run_available, touched, touched_workbooks
 
 class InvoiceDeliverySink:
-    def __init__(self, spark: SparkSession, base: str, root: str, database: str):
+    def __init__(self, spark: SparkSession, base: str, database: str):
         self.spark = spark
-        self.tables = Tables(spark, base)
-        self.winners_path = f"{root}/winners"
-        self.database = database
+        self.base = base
         self.table_name = f"{database}.paid_invoices_by_route"
 
-    def winners(self) -> DataFrame:
-        if not path_exists(self.spark, self.winners_path):
-            return self.spark.createDataFrame([], WINNER_SCHEMA)
-        return self.spark.read.schema(WINNER_SCHEMA).parquet(self.winners_path)
-
-    def __call__(self, landed: DataFrame, epoch_id: int) -> None:
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         ensure_checkpoint_dir(self.spark)
-        order = F.struct("modified_at", "path")
-        latest = (monthly_candidates(landed, [INVOICES])
-                  .groupBy("branch", "period").agg(F.max(order).alias("w"))
-                  .select("branch", "period", "w.modified_at", "w.path"))
-        old = self.winners().select("branch", "period", F.struct("modified_at", "path").alias("o"))
-        newer = (latest.join(old, ["branch", "period"], "left")
-                 .where(F.col("o").isNull() | (F.struct("modified_at", "path") > F.col("o")))
-                 .drop("o").checkpoint())
-        units = {(r["branch"], r["period"]) for r in newer.select("branch", "period").collect()}
+        tables = Tables(self.spark, self.base)
+        deliveries = monthly_candidates(tables.landed_files, [INVOICES])
+        winners = (deliveries.join(touched(deliveries, batch).select("branch", "period").distinct(), ["branch", "period"])
+                   .groupBy("branch", "period").agg(F.max(F.struct("modified_at", "path")).alias("w"))
+                   .select("branch", "period", "w.modified_at", "w.path").checkpoint())
+        units = {(r["branch"], r["period"]) for r in winners.select("branch", "period").collect()}
         if not units:
             return
-        files = newer.select("path", "modified_at")
-        rows = (load_rows(self.tables.monthly_export(INVOICES), files, INVOICES, None)
-                .join(newer.select(F.col("path").alias("source_file"), "branch"), "source_file"))
+        rows = (load_rows(tables.monthly_export(INVOICES), winners.select("path", "modified_at"), INVOICES, None)
+                .join(winners.select(F.col("path").alias("source_file"), "branch"), "source_file"))
         PeriodTable(self.spark, self.table_name, rows.schema).reload(rows, units=units, scope="period")
-        merged = (self.winners().join(newer.select("branch", "period"), ["branch", "period"], "left_anti")
-                  .unionByName(newer.select("branch", "period", "modified_at", "path")).checkpoint())
-        merged.coalesce(1).write.mode("overwrite").parquet(self.winners_path)
 
 
 def stream_period_loads(spark: SparkSession, base: str, root: str, database: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     database = database or f"stream_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
-    sink = InvoiceDeliverySink(spark, base, root, database)
-    source = table_stream(spark, base, "landed_files", max_files_per_trigger)
+    sink = InvoiceDeliverySink(spark, base, database)
+    source = touched_workbooks(spark, base, ["paid_invoices_export"], max_files_per_trigger=max_files_per_trigger)
     run_available(source.writeStream.foreachBatch(sink), f"{root}/checkpoint")
     cols = ["routename", "invoicecount", "invoicedue", "paid", "balance", "source_file", "row_idx", "lastupdateddate"]
     if not spark.catalog.tableExists(sink.table_name):

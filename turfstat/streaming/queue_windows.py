@@ -1,11 +1,9 @@
-"""Incoming queue statistics in 15-minute event-time windows of snapshot time.
-
-Snapshots are de-duplicated by id within the watermark and aggregated per window with
-Spark's stateful window aggregation.  The aggregation runs in update mode: every
-micro-batch upserts the windows it changed into the result table (partitioned by day,
-rewriting only touched days), so a late or out-of-order snapshot still lands in its
-window and the final table holds every window with all its snapshots.  The watermark
-bounds the state; a snapshot later than ``allowed_lateness`` is dropped.
+"""Incoming queue statistics in 15-minute windows of snapshot time, however late snapshots arrive.
+
+Each micro-batch decodes its responses to narrow rows and adds them to a table of snapshots
+partitioned by day, once per snapshot id.  The windows of the days it touched are then
+computed anew from that table and replaced.  There is no watermark: a snapshot always lands
+in its window, and arrival order, repeats and restarts do not change the result.
 """
 
 from __future__ import annotations
@@ -14,58 +12,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfstat.session import ensure_checkpoint_dir, scratch_path
-from turfstat.sources.snapshots import decode_bodies
+from turfstat.sources.snapshots import decode_bodies, incoming_snapshots
 from turfstat.streaming.sources import path_exists, run_available, table_stream
 
 WINDOW = "15 minutes"
+SNAPSHOTS = "snapshot_id bigint, fetched_at timestamp, queue_calls bigint, abandoned bigint, day date"
 RESULT_SCHEMA = ("window_start timestamp, window_end timestamp, snapshots bigint, max_queue_calls bigint, "
                  "max_abandoned bigint, day date")
 
 
-def queue_window_updates(responses: DataFrame, allowed_lateness: str = "7 days") -> DataFrame:
-    """Streaming aggregate: per 15-minute window, snapshots and peak queue and abandoned calls."""
-    snaps = (decode_bodies(responses)
-             .where(F.col("usable") & F.col("first_incoming_pos").isNotNull())
-             .select("snapshot_id", "fetched_at", F.col("incoming.grp_queue_calls").alias("q"),
-                     F.col("incoming.grp_calls_abandoned").alias("ab"))
-             .withWatermark("fetched_at", allowed_lateness)
-             .dropDuplicatesWithinWatermark(["snapshot_id"]))
-    return (snaps.groupBy(F.window("fetched_at", WINDOW).alias("w"))
-            .agg(F.count("*").alias("snapshots"), F.max("q").alias("max_queue_calls"),
-                 F.max("ab").alias("max_abandoned"))
+def queue_windows(snapshots: DataFrame) -> DataFrame:
+    """Per 15-minute window: snapshots and peak queued and abandoned calls."""
+    return (snapshots.groupBy(F.window("fetched_at", WINDOW).alias("w"))
+            .agg(F.count("*").alias("snapshots"), F.max("queue_calls").alias("max_queue_calls"), F.max("abandoned").alias("max_abandoned"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "snapshots", "max_queue_calls", "max_abandoned"))
+                    "snapshots", "max_queue_calls", "max_abandoned", F.to_date("w.start").alias("day")))
+
 
+class QueueWindows:
+    """foreachBatch writer of the snapshot table and the windows computed from it."""
 
-class WindowUpsert:
-    """foreachBatch writer merging updated windows into a day-partitioned table."""
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.snapshots, self.windows = spark, f"{root}/snapshots", f"{root}/windows"
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def _stored(self, path: str, schema: str) -> DataFrame:
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], RESULT_SCHEMA)
-        return self.spark.read.schema(RESULT_SCHEMA).parquet(self.path)
+        return self._stored(self.windows, RESULT_SCHEMA)
 
-    def __call__(self, updates: DataFrame, epoch_id: int) -> None:
+    def __call__(self, responses: DataFrame, epoch_id: int) -> None:
         ensure_checkpoint_dir(self.spark)
-        upd = updates.withColumn("day", F.to_date("window_start")).checkpoint()
-        days = upd.select("day").distinct()
-        kept = (self.read().join(days, "day", "left_semi")
-                .join(upd.select("window_start"), "window_start", "left_anti"))
-        merged = kept.unionByName(upd).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
-         .parquet(self.path))
+        arrived = incoming_snapshots(decode_bodies(responses)).select(
+            "snapshot_id", "fetched_at", F.col("incoming.grp_queue_calls").alias("queue_calls"),
+            F.col("incoming.grp_calls_abandoned").alias("abandoned"), F.to_date("fetched_at").alias("day")).checkpoint()
+        touched = self._stored(self.snapshots, SNAPSHOTS).join(arrived.select("day").distinct(), "day", "left_semi")
+        days = touched.unionByName(arrived).dropDuplicates(["snapshot_id"]).checkpoint()
+        for rows, path in ((days, self.snapshots), (queue_windows(days), self.windows)):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def stream_queue_windows(spark: SparkSession, base: str, root: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    sink = WindowUpsert(spark, f"{root}/windows")
+    sink = QueueWindows(spark, root)
     source = table_stream(spark, base, "call_snapshots", max_files_per_trigger)
-    run_available(queue_window_updates(source).writeStream.outputMode("update").foreachBatch(sink),
-                  f"{root}/checkpoint")
+    run_available(source.writeStream.foreachBatch(sink), f"{root}/checkpoint")
     return sink.read().drop("day")
 
 

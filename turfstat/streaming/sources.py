@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,13 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigge
     naive timestamps become TIMESTAMP so they can carry event-time watermarks.
     """
     path = table_path(base, name)
-    schema = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
+    schema = table.schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        # A table delivered as a folder of part files: stream every file in it.
+    # Spark lists the table's own path only if it is one file, and part files below it otherwise.
+    if not any(f.endswith(f"/{name}.parquet") for f in table.inputFiles()):
         df = reader.parquet(path)
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
@@ -33,6 +34,29 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return df
 
 
+def touched_workbooks(spark: SparkSession, base: str, rows: list[str], lookups: tuple[str, ...] = (),
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the path of a workbook whenever its listing or any of its decoded rows arrive.
+
+    ``rows`` names tables of decoded rows.  A change of a lookup table touches every
+    workbook and gives a NULL path.
+    """
+    def stream(name: str) -> DataFrame:
+        return table_stream(spark, base, name, max_files_per_trigger)
+
+    paths = [stream("landed_files").select("path"), *(stream(t).select(F.col("source_file").alias("path")) for t in rows),
+             *(stream(t).select(F.lit(None).cast("string").alias("path")) for t in lookups)]
+    return reduce(DataFrame.unionByName, paths)
+
+
+def touched(files: DataFrame, batch: DataFrame) -> DataFrame:
+    """Those of the landed ``files`` (path, ...) that a micro-batch of touched workbooks names."""
+    paths = batch.select(F.col("path").alias("_path")).distinct().checkpoint()
+    if paths.where("_path is null").count():
+        return files
+    return files.join(paths, F.col("path") == F.col("_path"), "left_semi")
+
+
 def run_available(query_builder, checkpoint: str):
     """Start a stream with an available-now trigger and wait until it has processed everything."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -1,9 +1,12 @@
 """Keep the weekly technician report current as weekly exports land.
 
-The landing listing is the trigger stream.  Each micro-batch first stages the delivered
-workbooks into the stored dumps (replacing exactly their branch-weeks, since deliveries
-may arrive out of order) together with the small per-week tables kept beside them
-(work and material rates per week, roster tuples and payroll sums per branch-week).
+The landing listing, the three tables of decoded rows and the event lookup are streams.
+A workbook's listing and its rows may arrive in any order and in several parts, so each
+micro-batch reloads every landed workbook that it touches on either side, from all that
+has arrived of it, and all workbooks when the lookup changes.  It first stages them into
+the stored dumps (replacing exactly their branch-weeks) together with the small per-week
+tables kept beside them (work and material rates per week, roster tuples and payroll sums
+per branch-week).
 It then recomputes the report for every stored week from those per-week tables, not
 from the raw dumps.  Payroll hours and the roster span all weeks, so one new timesheet
 can change earlier weeks; a per-week signature (row count and an order-independent
@@ -23,7 +26,7 @@ from turfstat.session import ensure_checkpoint_dir, scratch_path
 from turfstat.sinks import PeriodTable
 from turfstat.sources.landing import route_report_files
 from turfstat.sources.tables import Tables
-from turfstat.streaming.sources import run_available, table_stream
+from turfstat.streaming.sources import run_available, touched, touched_workbooks
 
 
 def week_signatures(report: DataFrame) -> DataFrame:
@@ -35,15 +38,16 @@ def week_signatures(report: DataFrame) -> DataFrame:
 class ReportRefresh:
     def __init__(self, spark: SparkSession, base: str, wh: Warehouse):
         self.spark = spark
-        self.tables = Tables(spark, base)
+        self.base = base
         self.wh = wh
 
-    def __call__(self, landed: DataFrame, epoch_id: int) -> None:
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         ensure_checkpoint_dir(self.spark)
-        routed = route_report_files(landed).checkpoint()
+        tables = Tables(self.spark, self.base)
+        routed = touched(route_report_files(tables.landed_files), batch).distinct().checkpoint()
         if routed.limit(1).count() == 0:
             return
-        load_routed_files(self.spark, self.tables, self.wh, routed, scope="period")
+        load_routed_files(self.spark, tables, self.wh, routed, scope="period")
         if not self.spark.catalog.tableExists(self.wh.table("complete_work_dump")):
             return
         # Recompute from the per-week derived tables the loads keep, not from raw history.
@@ -63,12 +67,15 @@ class ReportRefresh:
 def stream_weekly_report(spark: SparkSession, base: str, root: str, database: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     wh = Warehouse(database or f"stream_{uuid.uuid4().hex[:12]}", f"{root}/warehouse").create(spark)
-    source = table_stream(spark, base, "landed_files", max_files_per_trigger)
+    source = touched_workbooks(spark, base, ["work_orders", "material_lines", "timesheet_cells"], ("event_service_mapping",),
+                               max_files_per_trigger)
     run_available(source.writeStream.foreachBatch(ReportRefresh(spark, base, wh)), f"{root}/checkpoint")
     cols = ["employeenumber", "technician", "empfirstname", "emplastname", "start_of_week", "end_of_week",
             "lastupdateddate", "day_worked", "total_hours", "hours_per_day", "dollar_per_day", "dollar_per_hour",
             "sqft_per_day", "job_per_day", "adjust_job_per_day", "special_jobs", "rate_per_day", "gallon_per_day",
             "service"]
+    if not spark.catalog.tableExists(wh.table(REPORT_TABLE)):  # no work export has landed yet
+        return report_from_derived(spark, wh).select(*cols)
     return spark.table(wh.table(REPORT_TABLE)).select(*cols)
 
 

@@ -1,12 +1,9 @@
-"""Load weekly work-order exports into the classified work dump as rows arrive.
-
-Decoded work-order rows are the stream.  Each row is routed by its workbook path
-(branch, kind and week come from the file name), kept only if that workbook is in the
-landing listing, classified against the event lookup, and appended through Spark's file
-sink partitioned by branch and week.  The file sink commits each micro-batch exactly
-once through its checkpoint and metadata log, so a restart neither loses nor repeats
-rows, and rows of one workbook arriving in several micro-batches all stay.  The plan
-is stateless: no rows are buffered between micro-batches.
+"""Keep the classified work dump complete as weekly work-order exports land.
+
+The landing listing and the decoded rows are both streams, and either may arrive first or
+in parts.  Each micro-batch takes the landed work-order workbooks that it touches on either
+side and replaces their branch-weeks with all rows that have arrived of them.  A restart
+repeats at most the last micro-batch, which writes the same partitions again.
 """
 
 from __future__ import annotations
@@ -14,33 +11,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfstat.operators.classify import label_work_orders
-from turfstat.session import scratch_path
-from turfstat.sources.landing import weekly_route
-from turfstat.sources.tables import WORK_ORDER_COLUMNS, Tables, conform
-from turfstat.streaming.sources import run_available, table_stream
+from turfstat.plans.weekly import load_work_orders, routed
+from turfstat.session import ensure_checkpoint_dir, scratch_path
+from turfstat.sources.joins import rows_of_files
+from turfstat.sources.landing import branch_of
+from turfstat.sources.tables import WORK_ORDER_COLUMNS, Tables
+from turfstat.streaming.sources import path_exists, run_available, touched, touched_workbooks
 
 DUMP_COLUMNS = [f.name for f in WORK_ORDER_COLUMNS.fields] + ["lastupdateddate", "service", "source_file", "row_idx"]
 
 
-def classified_work_stream(rows: DataFrame, landed: DataFrame, mapping: DataFrame) -> DataFrame:
-    r = weekly_route("source_file")
-    routed = (conform(rows, WORK_ORDER_COLUMNS, ["source_file", "row_idx"])
-              .withColumn("branch", r["branch"]).withColumn("_kind", r["kind"])
-              .withColumn("lastupdateddate", r["week_start"])
-              .where(F.col("_kind") == "complete_work_order"))
-    delivered = routed.join(landed.select(F.col("path").alias("source_file")), "source_file", "left_semi")
-    return label_work_orders(delivered, mapping).select(*DUMP_COLUMNS, "branch")
+class WorkDump:
+    """foreachBatch writer of a work dump partitioned by branch and week."""
+
+    def __init__(self, spark: SparkSession, base: str, path: str):
+        self.spark, self.base, self.path = spark, base, path
+
+    def load(self, landed: DataFrame) -> DataFrame:
+        tables = Tables(self.spark, self.base)
+        rows = rows_of_files(tables.work_orders, landed, how="left_semi")
+        return (load_work_orders(rows, landed, tables.event_service_mapping)
+                .select(*DUMP_COLUMNS, branch_of("source_file").alias("branch")))
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        ensure_checkpoint_dir(self.spark)
+        files = routed(Tables(self.spark, self.base).landed_files.select("path").distinct(), "complete_work_order")
+        (self.load(touched(files, batch).select("path").checkpoint()).hint("rebalance", "branch", "lastupdateddate")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("branch", "lastupdateddate")
+         .parquet(self.path))
+
+    def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.load(self.spark.createDataFrame([], "path string")).select(*DUMP_COLUMNS)
+        return self.spark.read.parquet(self.path).select(*DUMP_COLUMNS)
 
 
 def stream_weekly_work_loads(spark: SparkSession, base: str, root: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    t = Tables(spark, base)
-    rows = table_stream(spark, base, "work_orders", max_files_per_trigger)
-    stream = classified_work_stream(rows, t.landed_files, t.event_service_mapping)
-    writer = stream.writeStream.format("parquet").partitionBy("branch", "lastupdateddate").option("path", f"{root}/dump")
-    run_available(writer, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/dump").select(*DUMP_COLUMNS)
+    dump = WorkDump(spark, base, f"{root}/dump")
+    source = touched_workbooks(spark, base, ["work_orders"], max_files_per_trigger=max_files_per_trigger)
+    run_available(source.writeStream.foreachBatch(dump), f"{root}/checkpoint")
+    return dump.read()
 
 
 def stream_weekly_work_loads_query(spark: SparkSession, base: str) -> DataFrame:

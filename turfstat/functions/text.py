@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A letter in any alphabet (so accented first letters such as "É" count).
-LETTER_PATTERN = r"\p{IsAlphabetic}"
+# What comes before the first letter; letters of any alphabet count (such as "É").
+BEFORE_LETTER = r"^\P{IsAlphabetic}+"
 
 
 def _col(c) -> Column:
@@ -42,10 +42,10 @@ def first_letter_onwards(c) -> Column:
     ("123" -> "12"), which is how the payroll match has always treated such names.
     """
     c = _col(c)
-    pos = F.regexp_instr(c, F.lit(LETTER_PATTERN))
+    from_letter = F.regexp_replace(c, BEFORE_LETTER, "")
     trimmed = F.rtrim(c)
     no_letter = F.left(trimmed, F.greatest(F.length(trimmed) - 1, F.lit(0)))
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(pos > 0, F.substr(c, pos)).otherwise(no_letter)
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(from_letter != "", from_letter).otherwise(no_letter)
 
 
 def split_person_name(c) -> tuple[Column, Column]:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, DecimalType,
 from turfstat.functions.numeric import fill_zero_numeric
 
 # A text measure, surrounding spaces removed: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def zero_fill(df: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:

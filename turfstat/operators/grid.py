@@ -23,7 +23,7 @@ LABELLED_COLUMNS = [("tue", "TUE"), ("wed", "WED"), ("thur", "THU"), ("fri", "FR
                     ("total", "TOTAL")]
 HOUR_COLUMNS = ["sun", "mon"] + [c for c, _ in LABELLED_COLUMNS]
 # An hours cell, spaces trimmed: optional sign, digits with an optional fraction.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _unspaced(header):

@@ -124,17 +124,23 @@ def technician_roster(dump: DataFrame) -> DataFrame:
 def match_hours_by_name(roster: DataFrame, hours: DataFrame) -> DataFrame:
     """Left match of roster technicians to paid hours by name.
 
-    Last names must be equal, and either the first names are equal or the roster last
-    name equals the first two characters of the payroll first name.  The last name is
-    the equi-join key; the alternative is a residual condition on the joined pairs.
+    Last names must be equal, and either the first names are equal or the last name equals
+    the first two characters of the payroll first name.  The second rule concerns payroll
+    rows alone, so each rule is a join on equal keys: a common last name does not pair up
+    all who bear it.
     """
-    r = roster.withColumn("_j_last", comparison_key("emplastname")).withColumn("_j_first", comparison_key("empfirstname"))
+    r = roster.withColumn("_last", comparison_key("emplastname")).withColumn("_first", comparison_key("empfirstname"))
     h = hours.select(
         comparison_key("emplastname").alias("_h_last"), comparison_key("empfirstname").alias("_h_first"),
-        comparison_key(name_prefix("empfirstname", 2)).alias("_h_prefix"),
-        "emp_code", F.col("empfirstname").alias("hours_firstname"), "total_hrs")
-    cond = (r["_j_last"] == h["_h_last"]) & ((r["_j_first"] == h["_h_first"]) | (r["_j_last"] == h["_h_prefix"]))
-    return (r.join(h, cond, "left")
+        "emp_code", F.col("empfirstname").alias("hours_firstname"), "total_hrs",
+        F.coalesce(comparison_key(name_prefix("empfirstname", 2)) == comparison_key("emplastname"), F.lit(False)).alias("_any_first"))
+    by_last = h.where("_any_first").drop("_h_first", "_any_first")
+    by_both = h.where("not _any_first").drop("_any_first")
+    names = r.select("_last", "_first").distinct()
+    pairs = (names.join(by_both, (F.col("_last") == F.col("_h_last")) & (F.col("_first") == F.col("_h_first"))).drop("_h_first")
+             .unionByName(names.join(by_last, F.col("_last") == F.col("_h_last")))
+             .select(F.col("_last").alias("_p_last"), F.col("_first").alias("_p_first"), "emp_code", "hours_firstname", "total_hrs"))
+    return (r.join(pairs, (F.col("_last") == F.col("_p_last")) & F.col("_first").eqNullSafe(F.col("_p_first")), "left")
             .select("service", "employeenumber", "technician", "empfirstname", "emplastname",
                     "emp_code", "hours_firstname", "total_hrs"))
 

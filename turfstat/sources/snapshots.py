@@ -48,7 +48,10 @@ def decode_snapshots(responses: DataFrame) -> DataFrame:
 def decode_bodies(responses: DataFrame) -> DataFrame:
     """Row-by-row decode of stored responses (no de-duplication; usable on a stream)."""
     once = responses if "stored" in responses.columns else responses.withColumn("stored", F.lit(1).cast("bigint"))
-    v = F.try_parse_json("body")
+    # The parser stops after the first value; inside brackets and braces text behind it is an error.
+    whole = (F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}"))).isNotNull())
+    v = F.when(whole, F.try_parse_json("body"))
     content = _get(v, "$.content", "array<variant>")
     parsed = once.withColumn("_content", F.when(F.col("status_code") == 200, content))
     is_incoming = lambda g: F.coalesce(F.lower(_get(g, "$.grp_name", "string")) == F.lit(INCOMING), F.lit(False))

@@ -6,11 +6,11 @@ keeps the passage.
 
 1. Each run of words is represented by the least hash of the 8-word sequences in it.  Equal
    runs have equal representatives, neighbouring runs mostly share theirs, so a text yields
-   about one for every 22 words.  Documents without a representative that a document of
-   another doc_id has too hold nothing to remove, and nothing that others repeat.
-2. The runs of the remaining documents are hashed and grouped; each group's least doc_id
-   keeps its passage.  Groups are reduced before they are shuffled, so a passage that a
-   third of all documents share costs no more than any other.
+   about one for every 22 words.  Runs whose representative no document of another doc_id
+   has are neither repeated nor repeat anything.
+2. The other runs are hashed and grouped; each group's least doc_id keeps its passage.
+   Groups are reduced before they are shuffled, so a passage that a third of all documents
+   share costs no more than any other.
 3. Runs to remove are merged to spans, and every text is written without its spans.
 
 A null text has no words.  A null doc_id is neither smaller nor greater than another: such
@@ -23,52 +23,60 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from turfstat.llm.words import Texts, lists, slices, within
 from turfstat.session import ensure_checkpoint_dir
 
 WINDOW = 50
 SEQUENCE = 8
-# Largest table of documents with spans to remove that is sent to every executor.
-MOST_SENT = 1_000_000
+# Largest tables that are sent to every executor: representatives, or documents with spans to remove.
+MOST_SENT = 2_000_000
 
 
-def representatives(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """(distinct representatives of the runs of each text, how many each text has)."""
+def representatives(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, text, representative) of every run."""
     start, text = texts.windows(WINDOW)
     if not len(start):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+        return start, text, np.zeros(0, np.uint64)
     at = np.arange(len(texts.start) - SEQUENCE + 1)
     least = texts.words.spans(at, at + SEQUENCE)
     # Least of 32 neighbours by doubling; two such stretches cover a run's 43 sequences.
     for step in (1, 2, 4, 8, 16):
         least = np.minimum(least[:-step], least[step:])
-    least = np.minimum(least[start], least[start + WINDOW - SEQUENCE + 1 - 32])
-    one = np.sort(np.unique(within(text, least), return_index=True)[1])
-    return least[one], np.bincount(text[one], minlength=len(texts))
-
-
-def _per_text(batches: Iterator[pa.Array], hashes) -> Iterator[pa.Array]:
-    for batch in batches:
-        yield pa.concat_arrays([pa.array([], pa.list_(pa.int64()))] + [
-            lists(values.view(np.int64), sizes, pa.int64()) for values, sizes in (hashes(t) for _, t in slices(batch))])
+    return start, text, np.minimum(least[start], least[start + WINDOW - SEQUENCE + 1 - 32])
 
 
 @F.arrow_udf(ArrayType(LongType()))
-def run_representatives(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    return _per_text(batches, representatives)
-
-
-@F.arrow_udf(ArrayType(LongType()))
-def run_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The hash of every run of WINDOW words, in order."""
-    def hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        start, text = texts.windows(WINDOW)
-        return texts.words.spans(start, start + WINDOW), np.bincount(text, minlength=len(texts))
-    return _per_text(batches, hashes)
+def distinct_representatives(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        parts = [pa.array([], pa.list_(pa.int64()))]
+        for _, texts in slices(batch):
+            _, text, key = representatives(texts)
+            one = np.sort(np.unique(within(text, key), return_index=True)[1])
+            parts.append(lists(key[one].view(np.int64), np.bincount(text[one], minlength=len(texts)), pa.int64()))
+        yield pa.concat_arrays(parts)
+
+
+@F.arrow_udf(ArrayType(StructType().add("at", IntegerType()).add("run", LongType())))
+def run_hashes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """First word and hash of the runs of a text that have one of the given representatives."""
+    kind = pa.struct([("at", pa.int32()), ("run", pa.int64())])
+    for batch, keys in batches:
+        parts = [pa.array([], pa.list_(kind))]
+        for at, texts in slices(batch):
+            start, text, key = representatives(texts)
+            given = keys[at:at + len(texts)]
+            owner = np.repeat(np.arange(len(texts)), pc.list_value_length(given).to_numpy(zero_copy_only=False).astype(np.int64))
+            some = np.isin(within(text, key), within(owner, given.flatten().to_numpy().view(np.uint64)))
+            start, text = start[some], text[some]
+            runs = pa.StructArray.from_arrays([pa.array((start - texts.first[text]).astype(np.int32)),
+                                               pa.array(texts.words.spans(start, start + WINDOW).view(np.int64))], fields=list(kind))
+            parts.append(lists(runs, np.bincount(text, minlength=len(texts)), kind))
+        yield pa.concat_arrays(parts)
 
 
 @F.arrow_udf(StructType().add("n_words", LongType()).add("n_removed", LongType()).add("kept", StringType()))
@@ -95,13 +103,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     (start, end) in words, in order and apart from each other.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    kept = docs.select("doc_id", F.explode(run_representatives("text")).alias("key"))
+    kept = docs.select("doc_id", F.explode(distinct_representatives("text")).alias("key"))
     common = kept.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key")
-    asked = kept.join(common, "key").select(F.col("doc_id").alias("asked")).distinct().checkpoint()
-    if asked.count() <= MOST_SENT:
+    asked = kept.join(common, "key").groupBy(F.col("doc_id").alias("asked")).agg(F.collect_set("key").alias("keys")).checkpoint()
+    if (asked.agg(F.sum(F.size("keys"))).first()[0] or 0) <= MOST_SENT:
         asked = F.broadcast(asked)
-    runs = (docs.join(asked, docs["doc_id"] == asked["asked"], "left_semi")
-            .select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(run_hashes("text")).alias("at", "run")))
+    runs = (docs.join(asked, docs["doc_id"] == F.col("asked"))
+            .select("doc_id", F.xxhash64("text").alias("copy"), F.inline(run_hashes("text", "keys"))))
     first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     gone = (runs.join(first.select("run", "first"), "run").where("first < doc_id").groupBy("doc_id", "copy")
             .agg(F.array_sort(F.collect_set("at")).alias("at")))

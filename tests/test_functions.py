@@ -56,3 +56,27 @@ def test_periods():
         dt.date(2021, 5, 30), dt.date(2021, 5, 30), dt.date(2021, 6, 6)]
     assert [preceding_sunday(dt.date(2021, 6, d)) for d in (9, 13, 14)] == [
         dt.date(2021, 6, 6), dt.date(2021, 6, 6), dt.date(2021, 6, 13)]
+
+
+def test_names_start_at_their_first_letter_and_numbers_end_with_a_digit(spark):
+    from turfstat.functions.text import first_letter_onwards
+    from turfstat.operators.cleaning import parse_text_measure
+    names = spark.createDataFrame([("\U0001F600Ann",), ("2-Rick",), ("123",)], "x string")
+    assert [r[0] for r in names.select(first_letter_onwards("x")).collect()] == ["Ann", "Rick", "12"]
+    cells = spark.createDataFrame([("12\n",), (" 12 ",), (None,)], "x string")
+    assert [tuple(r) for r in cells.select(*parse_text_measure(F.col("x"))).collect()] == [(None, True), (12.0, False), (0.0, False)]
+
+
+def test_text_behind_the_json_object_makes_a_response_unreadable(spark):
+    from turfstat.sources.snapshots import decode_bodies
+    bodies = ['{"content": []}', ' {"content": []}\n', '{"content": []} x', '{"content": []}, 1', '{"content": []}}']
+    rows = [(i, None, 200, b) for i, b in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "snapshot_id long, fetched_at timestamp, status_code int, body string")
+    assert [r.usable for r in decode_bodies(responses).orderBy("snapshot_id").collect()] == [True, True, False, False, False]
+
+
+def test_long_chain_is_one_component(spark):
+    from turfstat.operators.components import connected_components
+    edges = spark.createDataFrame([((i * 7) % 307, (i * 7 + 7) % 307) for i in range(306)] + [(900, 900)], "left long, right long")
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == {i: 0 for i in range(307)} | {900: 900}

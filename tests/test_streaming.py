@@ -34,7 +34,8 @@ def fresh_root():
 @pytest.mark.parametrize("name", sorted(STREAMS))
 def test_stream_final_table_matches_sql(spark, name, dataset):
     base = data(dataset)
-    assert_matches(STREAMS[name](spark, base, fresh_root()), base, sql_text(name))
+    statement = "weekly_report_backfill" if name == "stream_weekly_report" else name
+    assert_matches(STREAMS[name](spark, base, fresh_root()), base, sql_text(statement))
 
 
 def split_base(source_base, table, parts, order=None):

@@ -19,7 +19,7 @@ from turfstat.operators import metrics
 from turfstat.operators.classify import label_materials, label_work_orders
 from turfstat.plans import calls, monthly, weekly
 from turfstat.sinks import PeriodTable
-from turfstat.sources.landing import branch_of, route_report_files, winning_files
+from turfstat.sources.landing import branch_of, monthly_candidates, route_report_files, winning_files
 from turfstat.sources.tables import MATERIAL_COLUMNS, WORK_ORDER_COLUMNS, Tables
 
 WEEKLY_TABLES = {"complete_work_order": "complete_work_dump", "material_report": "material_report_dump",
@@ -317,8 +317,11 @@ def run_snapshot_history(spark: SparkSession, base: str, wh: Warehouse) -> DataF
     return spark.table(name)
 
 
-def run_weekly_route_append(spark: SparkSession, base: str, wh: Warehouse, as_of=dt.date(2024, 3, 13)) -> None:
-    """Append the preceding Sunday's route export (no period stamp; reruns duplicate rows)."""
+def run_weekly_route_append(spark: SparkSession, base: str, wh: Warehouse, as_of=dt.date(2024, 3, 13)) -> DataFrame:
+    """Append the preceding Sunday's route export (no period stamp; reruns duplicate rows).
+
+    Returns the branches that deliver route exports but have none for that Sunday.
+    """
     t = Tables(spark, base)
     sunday = preceding_sunday(as_of)
     winners = winning_files(t.landed_files, monthly.ROUTE, sunday, month_starts_only=False)
@@ -329,6 +332,8 @@ def run_weekly_route_append(spark: SparkSession, base: str, wh: Warehouse, as_of
     name = wh.table("completed_wo_by_route_weekly")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.database}")
     rows.write.mode("append").saveAsTable(name)
+    every = monthly_candidates(t.landed_files, [monthly.ROUTE], month_starts_only=False).select("branch").distinct()
+    return every.join(winners, "branch", "left_anti")
 
 
 __all__ = ["Warehouse", "load_weekly_exports", "run_weekly_report", "run_report_backfill", "run_monthly_load",

@@ -37,7 +37,8 @@ def coverage(work: DataFrame, mapping: DataFrame) -> DataFrame:
     known = F.when(F.col("_hit"), F.col("_lookup_label")).otherwise(keyword)
     covered = F.coalesce(F.col("_hit"), F.lit(False)) | keyword.isNotNull()
     text = F.concat_ws(" ", F.col("eventname"), F.coalesce(F.col("description"), F.lit("")))
-    return rows.select("_event_key", "eventname", text.alias("text"), known.alias("known"), covered.alias("covered"))
+    # Spellings of one label ("Lawn", "lawn") are one class.
+    return rows.select("_event_key", "eventname", text.alias("text"), comparison_key(known).alias("known"), covered.alias("covered"))
 
 
 def service_model(min_doc_freq: int = 2) -> Pipeline:

@@ -22,14 +22,19 @@ def snapshot_quarantine_query(spark: SparkSession, base: str) -> DataFrame:
     return quarantine(decoded(spark, base))
 
 
-def call_agent_snapshot_query(spark: SparkSession, base: str) -> DataFrame:
-    return flatten_agents(decoded(spark, base)).select(
+def call_agent_snapshot(responses: DataFrame) -> DataFrame:
+    """One row per agent of every stored response's incoming group."""
+    return flatten_agents(decode_snapshots(responses)).select(
         "snapshot_id", "agent_pos", "agt_id", "agt_name", "agt_presence_usr", "agt_presence_agt",
         "agt_calls_answered", "agt_calls_inbound", "agt_calls_outgoing", "agt_calls_total", "group_name",
         "group_id", "total_agents", "grp_calls_abandoned", "grp_queue_calls", "grp_queue_calls_total",
         "inserted_date_time")
 
 
+def call_agent_snapshot_query(spark: SparkSession, base: str) -> DataFrame:
+    return call_agent_snapshot(Tables(spark, base).call_snapshots)
+
+
 def agent_daily_calls(agents: DataFrame) -> DataFrame:
     """Per agent and day, counters from that day's latest snapshot containing the agent."""
     a = agents.where(F.col("agt_id").isNotNull()).withColumn("day", F.to_date("inserted_date_time"))

@@ -18,7 +18,9 @@ from turfstat.functions.periods import as_date, preceding_sunday, previous_month
 from turfstat.operators import metrics
 from turfstat.operators.classify import label_materials, label_work_orders
 from turfstat.plans import calls, monthly, weekly
+from turfstat.session import ensure_checkpoint_dir
 from turfstat.sinks import PeriodTable
+from turfstat.sources.joins import rows_of_files
 from turfstat.sources.landing import branch_of, monthly_candidates, route_report_files, winning_files
 from turfstat.sources.tables import MATERIAL_COLUMNS, WORK_ORDER_COLUMNS, Tables
 
@@ -81,14 +83,10 @@ def load_routed_files(spark: SparkSession, t: Tables, wh: Warehouse, routed: Dat
         starts = {}
         for b, w in units:
             starts[b] = min(w, starts.get(b, w))
-        landed = files.select("path")
-        # The delivered workbooks' paths go to the scan as a filter, so Parquet skips row
-        # groups of other workbooks instead of reading every export row ever delivered.
-        paths = sorted(r["path"] for r in landed.collect())
-        delivered = t.landed_files.where(F.col("path").isin(paths))
+        delivered = files.select("path").distinct()
 
         def export(df: DataFrame) -> DataFrame:
-            return df.where(F.col("source_file").isin(paths))
+            return rows_of_files(df, delivered, how="left_semi")
         if kind == "complete_work_order":
             rows = weekly.load_work_orders(export(t.work_orders), delivered, t.event_service_mapping)
         elif kind == "material_report":
@@ -303,17 +301,18 @@ def backfill_service_labels(spark: SparkSession, base: str, wh: Warehouse) -> di
 def run_snapshot_history(spark: SparkSession, base: str, wh: Warehouse) -> DataFrame:
     """Append the flattened incoming-group agents of every snapshot not yet in the history.
 
-    The history is keyed by snapshot_id, so rerunning over the same responses adds nothing.
+    The history is keyed by snapshot_id, so rerunning over the same responses adds nothing,
+    and only responses without rows in the history are decoded.
     """
-    rows = calls.call_agent_snapshot_query(spark, base)
+    responses = Tables(spark, base).call_snapshots
     name = wh.table("call_agent_snapshot_history")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.database}")
     if spark.catalog.tableExists(name):
-        rows = rows.join(spark.table(name).select("snapshot_id").distinct(), "snapshot_id", "left_anti")
-        rows = rows.checkpoint() if spark.sparkContext.getCheckpointDir() else rows
-        rows.write.insertInto(name)
+        ensure_checkpoint_dir(spark)
+        new = responses.join(spark.table(name).select("snapshot_id").distinct(), "snapshot_id", "left_anti")
+        calls.call_agent_snapshot(new.select(*responses.columns)).checkpoint().write.insertInto(name)
     else:
-        rows.write.saveAsTable(name)
+        calls.call_agent_snapshot(responses).write.saveAsTable(name)
     return spark.table(name)
 
 

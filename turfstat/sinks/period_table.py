@@ -99,6 +99,9 @@ class PeriodTable:
         if stage:
             ensure_checkpoint_dir(self.spark)
             rows = rows.checkpoint()
+        # Rows of one partition meet in one task, or in a few if there are many of them, so a
+        # reload writes few files; adaptive execution splits and merges the tasks by size.
+        rows = rows.hint("rebalance", *self.part_cols)
         # Dynamic partition overwrite replaces exactly the partitions present in the batch.
         # The partitions the batch fills are observed during the write itself (no second pass).
         seen = Observation(f"reload_{self.name.replace('.', '_')}")

@@ -38,11 +38,11 @@ def decode_snapshots(responses: DataFrame) -> DataFrame:
     reason (why unusable), groups, incoming_groups, first_incoming_pos, incoming (struct
     with group fields, first statistics element, empty_stats and the agents array).
     """
-    # Rows stored twice under one snapshot_id are copies, so grouping by the whole row
-    # de-duplicates them with a hash aggregate (no sort of the bodies).
-    once = (responses.groupBy("snapshot_id", "fetched_at", "status_code", "body")
-            .agg(F.count("*").alias("stored")))
-    return decode_bodies(once)
+    # Bodies are decoded where they are read; only the narrow result is grouped and shuffled.
+    each = decode_bodies(responses)
+    rest = [c for c in each.columns if c not in ("snapshot_id", "stored")]
+    once = each.groupBy("snapshot_id").agg(F.sum("stored").alias("stored"), F.first(F.struct(*rest)).alias("r"))
+    return once.select(*(F.col(c if c in ("snapshot_id", "stored") else f"r.{c}") for c in each.columns))
 
 
 def decode_bodies(responses: DataFrame) -> DataFrame:

@@ -64,6 +64,8 @@ def test_weekly_loads_match_queries(spark, wh):
                          ("employee_work_hours", weekly.load_timesheets_query)]:
         expected = query(spark, base)
         assert bag(spark.table(wh.table(table)), expected.columns) == bag(expected, expected.columns)
+    expected = weekly.weekly_report_backfill_query(spark, base)
+    assert bag(jobs.run_report_backfill(spark, wh), expected.columns) == bag(expected, expected.columns)
 
 
 def test_route_append_duplicates_on_rerun(spark, wh):

@@ -2,8 +2,8 @@
 ``spark-submit turfstat/__main__.py <job> ...`` with the package on the Python path.
 
 Jobs: ``weekly-report`` (load the week's exports, replace that report week),
-``load-weekly`` (load every routed weekly workbook), ``monthly-load`` (one monthly
-report), ``route-append`` (weekly route export), ``backfill-labels`` (fill NULL service
+``report-backfill`` (recompute every stored report week), ``load-weekly`` (load every routed
+weekly workbook), ``monthly-load`` (one monthly report), ``route-append`` (weekly route export), ``backfill-labels`` (fill NULL service
 labels), ``snapshot-history`` (append flattened call-centre snapshots).
 """
 
@@ -17,7 +17,7 @@ from turfstat.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="turfstat", description="Run a scheduled turfstat job.")
-    parser.add_argument("job", choices=["weekly-report", "load-weekly", "monthly-load", "route-append",
+    parser.add_argument("job", choices=["weekly-report", "report-backfill", "load-weekly", "monthly-load", "route-append",
                                         "backfill-labels", "snapshot-history"])
     parser.add_argument("--base", required=True, help="folder holding the delivered tables")
     parser.add_argument("--database", default="turfstat", help="catalog database of the stored tables")
@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     as_of = {"as_of": args.as_of} if args.as_of else {}
     if args.job == "weekly-report":
         jobs.run_weekly_report(spark, args.base, wh, hours_scope=args.hours_scope, **as_of)
+    elif args.job == "report-backfill":
+        jobs.run_report_backfill(spark, wh)
     elif args.job == "load-weekly":
         jobs.load_weekly_exports(spark, args.base, wh)
     elif args.job == "monthly-load":
@@ -44,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
         if any(row["action"] == "fail" for row in missing.collect()):
             raise SystemExit(1)
     elif args.job == "route-append":
-        jobs.run_weekly_route_append(spark, args.base, wh, **as_of)
+        for row in jobs.run_weekly_route_append(spark, args.base, wh, **as_of).collect():
+            print(f"missing delivery: {row['branch']}")
     elif args.job == "backfill-labels":
         jobs.backfill_service_labels(spark, args.base, wh)
     else:

@@ -5,13 +5,14 @@ text is one run.  Documents are near-duplicates if their sets share at least 75%
 union, and linked documents form groups.
 
 1. One pass over the texts gives each document the size and a hash of its set, 32 band keys
-   of four minima each, and the lowest bit of all 128 minima, packed into two integers.
+   of four minima each, and the four lowest bits of all 256 minima, packed into 16 integers.
    From here on, documents with equal sets are one node.
-2. Nodes that share a band key are candidates.  Each is compared with the least node of its
-   key only, so a key with a large group of copies gives one pair per member.
-3. The bits of two nodes agree where the minima do, and in half of the other places; with
-   that corrected, their count estimates the similarity.  Pairs whose estimate is far below
-   the threshold go; the others are confirmed on their full sets.
+2. Nodes that share a band key are candidates.  Each is compared with one node of its key
+   only, the hub; keys choose it in ``HUBS`` different ways, so a large group of near copies
+   has a few hubs, and each member a pair with each of them.
+3. The bits of two nodes agree where the minima do, and in a sixteenth of the other places;
+   with that corrected, their count estimates the similarity.  Pairs whose estimate is well
+   below the threshold go.  Each node's ``FIRST`` best pairs are confirmed on their full sets.
 4. Where a key still holds several unconnected groups, its nodes outside the largest group
    are compared with all of the key's nodes that they are not yet connected with.
 
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -38,9 +39,11 @@ from turfstat.session import ensure_checkpoint_dir
 SHINGLE = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
-HASHES = BANDS * ROWS
+HASHES, BITS = 256, 4
 # Estimates of pairs at the threshold miss it by more than this once in 100,000 pairs.
-MARGIN = 0.25
+MARGIN = 0.12
+HUBS = 4
+FIRST = 4
 # Largest table of document ids that is sent to every executor (8 bytes each).
 MOST_SENT = 2_000_000
 
@@ -90,14 +93,14 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     """BANDS keys per set, each from the minima of one band and its number."""
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * np.ones(least.shape[1], np.uint64)
     for row in range(ROWS):
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + least[row::ROWS])
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + least[row:BANDS * ROWS:ROWS])
     return keys.T
 
 
 def packed_bits(least: np.ndarray) -> np.ndarray:
-    """The low bit of every minimum, 64 to an integer."""
-    bits = (mix(least.astype(np.uint64)) & np.uint64(1)).reshape(-1, 64, least.shape[1])
-    return (bits << np.arange(64, dtype=np.uint64)[:, None]).sum(1, dtype=np.uint64).T
+    """The low bits of every minimum, as many to an integer as fit."""
+    bits = (mix(least.astype(np.uint64)) & np.uint64((1 << BITS) - 1)).reshape(-1, 64 // BITS, least.shape[1])
+    return (bits << np.arange(0, 64, BITS, dtype=np.uint64)[:, None]).sum(1, dtype=np.uint64).T
 
 
 @F.arrow_udf(SKETCH)
@@ -133,19 +136,30 @@ def full_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.concat_arrays(parts)
 
 
-def _may_match(a: Column, b: Column) -> Column:
-    """Whether two nodes (n_shingles, bits) can reach the threshold, by size and estimate."""
+def _similarity(a: Column, b: Column) -> Column:
+    """Estimate for two nodes (n_shingles, bits); null if their sizes or bits rule a match out."""
     size = F.least(a["n_shingles"], b["n_shingles"]) * 100 >= F.greatest(a["n_shingles"], b["n_shingles"]) * PERCENT
-    differ = sum((F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(HASHES // 64)), F.lit(0))
-    return size & (1 - 2 * differ / HASHES >= PERCENT / 100 - MARGIN)
+    # Any difference within the bits of one minimum ends up in the lowest of them.
+    differ = F.aggregate(F.zip_with(a["bits"], b["bits"], lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda n, x: n + F.bit_count(
+        _folded(_folded(x, 1), 2).bitwiseAND(F.lit(0x1111111111111111))))
+    chance = 1 / (1 << BITS)
+    estimate = (1 - differ / HASHES - chance) / (1 - chance)
+    return F.when(size, F.when(estimate >= PERCENT / 100 - MARGIN, estimate))
 
 
-def _candidates(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Of the pairs (a, b) of nodes, those whose estimate allows a match."""
+def _folded(x: Column, by: int) -> Column:
+    return x.bitwiseOR(F.shiftrightunsigned(x, by))
+
+
+def _likeliest(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Of the pairs (a, b) of nodes, the ``FIRST`` of each b with the best estimates, if a match is possible."""
     sketches = nodes.select(F.col("set").alias("s"), F.struct("n_shingles", "bits").alias("k"))
     left = sketches.select(F.col("s").alias("a"), F.col("k").alias("ka"))
     right = sketches.select(F.col("s").alias("b"), F.col("k").alias("kb"))
-    return pairs.join(right, "b").join(left, "a").where(_may_match(F.col("ka"), F.col("kb"))).select("a", "b")
+    estimated = (pairs.join(right, "b").join(left, "a").select("a", "b", _similarity(F.col("ka"), F.col("kb")).alias("estimate"))
+                 .where("estimate is not null"))
+    order = Window.partitionBy("b").orderBy(F.col("estimate").desc(), "a")
+    return estimated.withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIRST).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -168,7 +182,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
+    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept, text_hash.
 
     ``component_id`` is the least doc_id of the group; ``kept`` marks that document.  Rows
     that repeat a doc_id with an equal text are all marked alike; groups of null ids only
@@ -176,16 +190,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    rows = docs.select("doc_id", sketch("text").alias("k")).select("doc_id", "k.*").checkpoint()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("k")).select("doc_id", "text_hash", "k.*").checkpoint()
     nodes = rows.where("set is not null").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("bits").alias("bits"), F.first("bands").alias("bands")).checkpoint()
 
     banded = nodes.select(F.explode("bands").alias("key"), "set")
-    shared = banded.groupBy("key").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least < most")
-    members = banded.join(shared.select("key", "least"), "key").checkpoint()
-    stars = members.where("set != least").select(F.col("least").alias("a"), F.col("set").alias("b")).distinct()
-    links = _confirmed(_candidates(stars, nodes), nodes, docs).checkpoint()
+    hub = F.min(F.struct(F.xxhash64("set", F.pmod("key", F.lit(HUBS))).alias("h"), "set"))["set"]
+    shared = banded.groupBy("key").agg(hub.alias("hub"), F.count("*").alias("n")).where("n > 1")
+    members = banded.join(shared.select("key", "hub"), "key").checkpoint()
+    stars = members.where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
+    links = _confirmed(_likeliest(stars, nodes), nodes, docs).checkpoint()
     groups = connected_components(links, "a", "b")
 
     grouped = (members.select("key", "set").join(groups, F.col("set") == F.col("node"), "left")
@@ -196,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     left = open_keys.where("part != main").select("key", F.struct("set", "part", "n_shingles", "bits").alias("x"))
     right = open_keys.select("key", F.struct("set", "part", "main", "n_shingles", "bits").alias("y"))
     x, y = F.col("x"), F.col("y")
-    new = (x["part"] != y["part"]) & ((y["part"] == y["main"]) | (x["set"] < y["set"])) & _may_match(x, y)
+    new = (x["part"] != y["part"]) & ((y["part"] == y["main"]) | (x["set"] < y["set"])) & _similarity(x, y).isNotNull()
     across = (left.join(right, (left["key"] == right["key"]) & new)
               .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct())
     links = links.unionByName(_confirmed(across, nodes, docs))
@@ -206,19 +221,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "set", "doc_id", F.coalesce("component", "set").alias("part"))
     least = labels.groupBy("part").agg(F.min("doc_id").alias("component_id"))
     named = labels.join(least, "part").select("set", "component_id")
-    found = rows.select("doc_id", "n_shingles", "set").join(named, "set", "left")
+    found = rows.select("doc_id", "text_hash", "n_shingles", "set").join(named, "set", "left")
     component = F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+                        "text_hash")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group; same columns.  Rows that repeat a kept doc_id stay once."""
-    kept = near_duplicate_groups(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("n")).checkpoint()
+    """One document of each group; same columns.  Of rows with the same doc_id and text one stays."""
+    kept = (near_duplicate_groups(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id"), "text_hash")
+            .agg(F.count("*").alias("times")).checkpoint())
     if kept.count() <= MOST_SENT:
         kept = F.broadcast(kept)
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_id")))
-    single = found.where("n = 1").select(*(docs[c] for c in docs.columns))
-    return single.unionByName(found.where("n > 1").select(*(docs[c] for c in docs.columns)).dropDuplicates(["doc_id"]))
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"]))
+    own = [docs[c] for c in docs.columns]
+    return found.where(kept["times"] == 1).select(*own).unionByName(
+        found.where(kept["times"] > 1).select(*own).dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates_query(spark: SparkSession, base: str) -> DataFrame:

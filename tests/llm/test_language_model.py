@@ -2,50 +2,85 @@ from collections import Counter
 from math import log10
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD, lowered, prose, words
 from turfstat.llm import language_model
-from turfstat.llm.language_model import log_probabilities, train
+from turfstat.llm.language_model import log_probabilities
 
 
 def tokens(text):
     return [*words(lowered(text)), None]
 
 
-@pytest.mark.parametrize("common", [1e-7, 1e-3])
-def test_base_scores_and_gain_on_held_out_text(spark, monkeypatch, common):
-    """With a high limit for common tokens most counts come from the join."""
-    monkeypatch.setattr(language_model, "COMMON_TOKEN", common)
-    monkeypatch.setattr(language_model, "FREQUENT_WORD", max(common, 1e-5))
+class PlainModel:
+    """The same model from plain dictionaries."""
+
+    def __init__(self, texts):
+        self.counts, self.after = Counter(), Counter()
+        for text in texts:
+            opened = [None, *tokens(text)]
+            for i in range(1, len(opened)):
+                for a in range(max(0, i - 2), i + 1):
+                    self.counts[tuple(opened[a:i + 1])] += 1
+                    self.after[tuple(opened[a:i])] += 1
+        self.words = {gram[0] for gram in self.counts if len(gram) == 1}
+        self.total = self.after[()]
+
+    def chance(self, word, context=()):
+        if not context:
+            return (self.counts[(word,)] + 0.1) / (self.total + 0.1 * (len(self.words) + 1))
+        strength = language_model.STRENGTH
+        return ((self.counts[(*context, word)] + strength * self.chance(word, context[1:])) / (self.after[context] + strength))
+
+    def score(self, text):
+        opened = [None, *tokens(text)]
+        return sum(log10(self.chance(opened[i], tuple(opened[max(0, i - 2):i]))) for i in range(1, len(opened)))
+
+
+def scored(spark, learn, new):
+    rows = [(i, t, i < len(learn), i % 7) for i, t in enumerate([*learn, *new])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean, key int")
+    found = log_probabilities(docs, F.col("learn")).collect()
+    assert len(found) == len(rows) and all(r.key == r.doc_id % 7 for r in found)
+    by_id = {r.doc_id: r for r in found}
+    return [by_id[i] for i in range(len(rows))]
+
+
+@pytest.mark.parametrize("size", [1 << 23, 1 << 10])
+def test_scores_match_a_plain_model(spark, monkeypatch, size):
+    """With small blocks and parts most counts come from other blocks."""
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
+    monkeypatch.setattr(language_model, "PART_BYTES", size)
     phrase = "the quick brown fox jumps over the lazy dog"
     learn = [*ODD, *(f"{prose(i, 30)} {phrase}" for i in range(80))]
-    new = [*ODD, f"{phrase} unseen {phrase}", prose(999, 50)]
-    counts, model = train(spark.createDataFrame([(t,) for t in learn], "text string"))
-    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(new)], "doc_id long, text string, key int")
-    found = {r.doc_id: r for r in log_probabilities(docs, counts, model).collect()}
-    c = Counter(t for text in learn for t in tokens(text))
-    total, scale = sum(c.values()), sum(c.values()) + 0.1 * (len(c) + 1)
-    for i, text in enumerate(new):
-        r, own = found[i], tokens(text)
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(t in c for t in own), total)
-        assert r.base_score == pytest.approx(sum(log10((c[t] + 0.1) / scale) for t in own))
-    assert found[len(ODD)].score > found[len(ODD)].base_score + 5
-
-
-def test_probabilities_after_any_context_add_up_to_one(spark):
-    texts = [prose(i, 60, vocabulary=12) for i in range(40)]
-    _, model = train(spark.createDataFrame([(t,) for t in texts], "text string"))
-    automaton, size = model["automaton"], len(model["words"].keys)
-    counts = model["common"].find(model["words"].keys, 0)
-    chance = {int(n): (c + 0.1) / model["scale"] for n, c in zip(model["words"].values, counts)}
-    for context in ([0], [1, 2], [3, 3], [2, 5, 7]):
-        before = automaton.gain(context)
-        known = sum(10 ** (automaton.gain([*context, w]) - before) * chance[w] for w in range(size))
-        other = 10 ** (automaton.gain([*context, -1]) - before) * (1 - sum(chance.values()))
-        assert known + other == pytest.approx(1)
+    new = [*ODD, prose(999, 50), f"{phrase} unseen {phrase}"]
+    plain, found = PlainModel(learn), scored(spark, learn, new)
+    for r, text in zip(found, [*learn, *new]):
+        own = tokens(text)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(t in plain.words for t in own), plain.total)
+        assert r.base_score == pytest.approx(sum(log10(plain.chance(t)) for t in own))
+        assert r.score == pytest.approx(plain.score(text))
+    assert found[-1].score > found[-1].base_score + 5
+
+
+def test_probabilities_after_any_context_add_up_to_one():
+    plain = PlainModel([prose(i, 60, vocabulary=12) for i in range(40)])
+    known = sorted(plain.words - {None})
+    for context in ((None,), (None, known[0]), (known[1], known[2]), (known[3], known[3]), ("new", known[4])):
+        assert sum(plain.chance(w, context) for w in [None, *known, "unseen"]) == pytest.approx(1)
+
+
+def test_a_rare_phrase_counts_in_a_large_corpus(spark):
+    """Two sentences among two million other tokens still make their own words likelier."""
+    rare = "seldom said sentence"
+    filler = " ".join(f"w{i % 1000}" for i in range(20000))
+    found = scored(spark, [rare, rare, *[filler] * 100], [rare])
+    assert found[-1].score > found[-1].base_score + 5
 
 
 def test_empty_corpus(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
-    counts, model = train(none.select("text"))
-    assert log_probabilities(none, counts, model).count() == 0
+    assert log_probabilities(none, F.lit(True)).count() == 0
+    new = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    assert log_probabilities(new, F.lit(False)).first()[1:4] == (3, 0, 0)

@@ -1,271 +1,201 @@
-"""Log-probabilities of texts under a word n-gram model, as a weighted backoff automaton.
+"""Log-probabilities of texts under a word n-gram model that keeps every n-gram.
 
 The tokens of a text are its words (A to Z in lower case) and one end.  The model is
 counted over all training texts:
 
 - every token has a smoothed relative frequency, (c + 0.1) / (N + 0.1 (V + 1));
-- n-grams of up to ``ORDER`` tokens that make up at least ``FREQUENT_NGRAM`` of all tokens,
-  built from tokens that make up at least ``FREQUENT_WORD``, refine it by absolute discounting.
+- each context of up to ``ORDER - 1`` tokens refines it by its own counts.  A token seen c
+  times after a context seen C times has (c + STRENGTH p) / (C + STRENGTH), where p is its
+  probability after the next shorter context.
 
-Contexts with such n-grams are the states of an automaton.  A state has an arc for each of
-its n-grams and one failure arc, which carries the state's backoff weight to the state of
-the next shorter context.  A text is scored in one pass from left to right that carries the
-state along.  Arcs hold what the n-gram adds to its last token's own log-probability.
+Seen contexts are the states of a backoff automaton and their n-grams its arcs; a token without
+an arc falls back with the weight STRENGTH / (C + STRENGTH).  A context is itself an n-gram and
+always followed by a token, so the counts of n-grams are all that the automaton needs.
 
-A share of all tokens bounds how many entries can reach it: there are at most a million
-n-grams of each length, however large the corpus.  The same holds for the tokens above
-``COMMON_TOKEN`` (at most ten million), whose counts every task has at hand.  The counts of
-all other tokens are joined.
+No n-gram is left out, so the model grows with its texts and no task can hold it.  Texts are
+packed into blocks.  A block asks for the count of each of its distinct n-grams once, however
+often it has them, and tells how often its training texts add to them.  The n-grams are dealt
+out by hash; each part sums the counts and answers the blocks, which then score their texts.
 
 Null and empty texts consist of the end alone.  Without training texts every token is new.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from math import log10
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from turfstat.llm.folds import fold
-from turfstat.llm.words import Texts, slices
+from turfstat.llm.words import slices, within
 from turfstat.session import ensure_checkpoint_dir
 
 ORDER = 3
-COMMON_TOKEN = 1e-7
-FREQUENT_WORD = 1e-5
-FREQUENT_NGRAM = 1e-6
-DISCOUNT = 0.75
+STRENGTH = 10.0
 SMOOTHING = 0.1
 
 END = np.uint64(1)  # stands for the end; words have mixed hashes
-WORD_BITS = 20  # enough for 1 / FREQUENT_WORD words
+BLOCK_BYTES = 1 << 23  # text that is scored at a time
+PART_BYTES = 1 << 24  # text for whose n-grams there is one part
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """(token hashes text by text, each text closed by END; how many each text has)."""
-    return np.insert(texts.hashes, texts.first[1:], END), texts.counts + 1
 
-
-def _counted(batches: Iterator[pa.RecordBatch], keys: Callable[[Texts], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Distinct keys of each batch of texts with their counts."""
+def _blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``BLOCK_BYTES`` of text, each as one compressed value."""
     for batch in batches:
-        parts = [np.unique(keys(texts), return_counts=True) for _, texts in slices(batch.column(0), lower=True)]
-        if parts:
-            found, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([p[1] for p in parts]), len(found)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["key", "n"])
-
-
-def _totals(texts: DataFrame, keys: Callable[[Texts], np.ndarray]) -> DataFrame:
-    counted = texts.mapInArrow(lambda batches: _counted(batches, keys), "key long, n long")
-    return counted.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-class Vocabulary:
-    """Token hashes in order, with a value for each."""
+        if not batch.num_rows:
+            continue
+        sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        first = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BLOCK_BYTES, prepend=-1))
+        for a, b in zip(first.tolist(), [*first[1:].tolist(), len(sizes)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch.slice(a, b - a))
+            yield pa.RecordBatch.from_arrays([pa.array([int(sizes[a:b].sum())]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                             ["size", "rows"])
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
 
-    def find(self, keys: np.ndarray, missing: int) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(keys), missing, self.values.dtype)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], missing)
+def _unpacked(rows: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(rows.as_buffer()).read_all()
 
 
-def sequences(texts: Texts, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """(word numbers text by text, where each text starts); -1 for tokens that are no frequent word.
+def ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """(keys of the n-grams that end at each token, one row per length; where each text starts).
 
-    Every text opens with the end of the one before it, as the context of its first word.
+    Every text opens with an end, as the context of its first word.  Keys of single tokens are
+    odd, those of longer n-grams even, and 0 where an n-gram would begin before its text.
     """
-    found, sizes = tokens(texts)
-    starts = np.cumsum(sizes) - sizes
-    opened = np.insert(found, starts, END)
-    return words.find(opened, -1), starts + np.arange(len(starts))
-
-
-def ngrams(texts: Texts, words: Vocabulary, shorter: list[np.ndarray], size: int) -> np.ndarray:
-    """The n-grams of ``size`` frequent words, as numbers, whose two parts of one word less are frequent too."""
-    numbers, starts = sequences(texts, words)
-    usable = numbers[:len(numbers) - size + 1] >= 0
-    crosses = np.zeros(len(numbers) + 1, bool)
-    crosses[starts] = True  # no n-gram reaches from one text into the next
-    packed = numbers[:len(usable)].astype(np.uint64)
-    for i in range(1, size):
-        part = numbers[i:len(usable) + i]
-        usable &= (part >= 0) & ~crosses[i:len(usable) + i]
-        packed = packed << np.uint64(WORD_BITS) | part.astype(np.uint64)
-    packed = packed[usable]
-    if size > 2:
-        tail = packed & np.uint64((1 << WORD_BITS * (size - 1)) - 1)
-        packed = packed[np.isin(packed >> np.uint64(WORD_BITS), shorter[-1]) & np.isin(tail, shorter[-1])]
-    return packed
-
-
-class Automaton:
-    """States, arcs and failure arcs.  State 0 has no context and no arcs of its own."""
-
-    def __init__(self, words: dict[int, float], counts: dict[int, int], grams: list[dict[int, int]]):
-        """``words``: probability by word number; ``counts``: their counts; ``grams``: counts by n-gram, per length."""
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.backoff, self.failure = [0.0], [0]
-        low = (1 << WORD_BITS) - 1
-        contexts = {0: 0}  # (context with its length) -> state
-        known = [counts, *grams]
-        members: list[dict[int, list[tuple[int, int]]]] = []
-        for length, table in enumerate(grams, 1):
-            by_context: dict[int, list[tuple[int, int]]] = {}
-            for gram, n in table.items():
-                by_context.setdefault(gram >> WORD_BITS, []).append((gram & low, n))
-            for context in by_context:
-                contexts[self._name(context, length)] = len(self.backoff)
-                self.backoff.append(0.0)
-                self.failure.append(contexts.get(self._name(context & (1 << WORD_BITS * (length - 1)) - 1, length - 1), 0))
-            members.append(by_context)
-        for length, by_context in enumerate(members, 1):
-            for context, found in by_context.items():
-                state = contexts[self._name(context, length)]
-                seen = max(known[length - 1].get(context, 0), sum(n for _, n in found))
-                used = plain = 0.0
-                for word, n in found:
-                    p = (n - DISCOUNT) / seen
-                    shorter = self._shorter(self.failure[state], word, words)
-                    used, plain = used + p, plain + shorter
-                    self.arcs[state << WORD_BITS | word] = (log10(p / words[word]), self._after(context, word, length, contexts))
-                self.backoff[state] = log10(max(1 - used, 1e-9) / max(1 - plain, 1e-9))
-
-        self.after_word = {name >> 2: state for name, state in contexts.items() if name & 3 == 1}
-
-    @staticmethod
-    def _name(context: int, length: int) -> int:
-        return context << 2 | length if length else 0
-
-    def _shorter(self, state: int, word: int, words: dict[int, float]) -> float:
-        """Probability of a word in a state whose arcs are complete."""
-        weight = 0.0
-        while state:
-            arc = self.arcs.get(state << WORD_BITS | word)
-            if arc:
-                return 10 ** (weight + arc[0]) * words[word]
-            weight += self.backoff[state]
-            state = self.failure[state]
-        return 10 ** weight * words[word]
-
-    def _after(self, context: int, word: int, length: int, contexts: dict[int, int]) -> int:
-        """The state of the longest known context that ends in ``context word``."""
-        full = context << WORD_BITS | word
-        for size in range(length + 1, 0, -1):
-            state = contexts.get(self._name(full & (1 << WORD_BITS * size) - 1, size))
-            if state:
-                return state
-        return 0
-
-    def gain(self, numbers: list[int]) -> float:
-        """What contexts add to the log-probability of a text; the first number is its opening."""
-        arcs, backoff, failure = self.arcs, self.backoff, self.failure
-        after_word = self.after_word
-        state, total = after_word.get(numbers[0], 0), 0.0
-        for word in numbers[1:]:
-            if word < 0:
-                while state:
-                    total += backoff[state]
-                    state = failure[state]
-                continue
-            while state:
-                arc = arcs.get(state << WORD_BITS | word)
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = failure[state]
-            else:
-                state = after_word.get(word, 0)
-        return total
-
-
-def train(texts: DataFrame) -> tuple[DataFrame, dict]:
-    """Count a model over a text column: (all tokens with their counts, what every task needs)."""
-    ensure_checkpoint_dir(texts.sparkSession)
-    counts = _totals(texts, lambda t: tokens(t)[0]).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    def frequent(table: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
-        found = table.where(F.col("n") >= share * total).toArrow()
-        return found["key"].to_numpy().view(np.uint64), found["n"].to_numpy()
-
-    common = Vocabulary(*frequent(counts, COMMON_TOKEN))
-    often = common.values >= FREQUENT_WORD * total
-    words = Vocabulary(common.keys[often], np.arange(often.sum()))
-    word_counts = common.values[often]
-    grams: list[dict[int, int]] = []
-    kept: list[np.ndarray] = []
-    for size in range(2, ORDER + 1):
-        def keys(t: Texts, size: int = size, kept: list[np.ndarray] = list(kept)) -> np.ndarray:
-            return ngrams(t, words, kept, size)
-        found, n = frequent(_totals(texts, keys), FREQUENT_NGRAM)
-        kept.append(np.sort(found))
-        grams.append(dict(zip(found.tolist(), n.tolist())))
+    tokens, starts, at = [], [], 0
+    for _, part in slices(texts, lower=True):
+        tokens.append(np.insert(part.hashes | np.uint64(1), np.repeat(part.first, 2)[1:-1], END))
+        starts.append(at + part.first[:-1] + 2 * np.arange(len(part)))
+        at += len(tokens[-1])
+    token, start = np.concatenate(tokens), np.concatenate(starts)
+    keys = np.zeros((ORDER, len(token)), np.uint64)
+    keys[0] = token
+    for n in range(1, ORDER):
+        keys[n, 1:] = within(keys[n - 1, :-1], token[1:]) & ~np.uint64(1)
+        for i in range(n):
+            at_start = start + i
+            keys[n, at_start[at_start < np.append(start[1:], len(token))]] = 0
+    return keys, start
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as differences, byte by byte: the high bytes are zeros, which compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _keys(packed: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _questions(batches: Iterator[pa.RecordBatch], text: str, parts: int) -> Iterator[pa.RecordBatch]:
+    """Per block and part: the block's distinct n-grams, and how often its training texts have each."""
+    for batch in batches:
+        for block, rows in zip(batch["block"], batch["rows"]):
+            table = _unpacked(rows)
+            keys, start = ngrams(table[text])
+            learn = table["_learn"].to_numpy().astype(bool)
+            counted = np.repeat(learn, np.diff(np.append(start, keys.shape[1])))
+            counted[start] = False
+            distinct, where = np.unique(keys, return_inverse=True)
+            n = np.bincount(where.ravel(), np.tile(counted, ORDER), len(distinct)).astype(np.uint32)
+            part = (distinct >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            first = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
+            for a, b in zip(first.tolist(), [*first[1:].tolist(), len(part)]):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(part[a])]), pa.array([block.as_py()]), pa.array([_packed(distinct[a:b])], pa.binary()),
+                     pa.array([pa.compress(n[a:b].tobytes(), "zstd", asbytes=True)], pa.binary())], ["part", "block", "keys", "n"])
+
+
+def _answers(asked: pa.Table) -> pa.Table:
+    """The counts over all training texts, for each block; the first row has the part's totals."""
+    keys = [_keys(k) for k in asked["keys"]]
+    distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
+    n = np.concatenate([np.frombuffer(pa.decompress(n.as_buffer(), 4 * len(k), "zstd"), np.uint32) for k, n in zip(keys, asked["n"])])
+    counts = np.bincount(where, n, len(distinct)).astype(np.int64)
+    single = counts[(distinct & np.uint64(1)) == 1]
+    ends = np.cumsum([len(k) for k in keys])
+    found = [pa.compress(counts[where[e - len(k):e]].tobytes(), "zstd", asbytes=True) for k, e in zip(keys, ends)]
+    rest = [0] * (len(keys) - 1)
+    return pa.table({"block": asked["block"], "part": asked["part"], "size": pa.array([8 * len(k) for k in keys]),
+                     "counts": pa.array(found, pa.binary()), "tokens": pa.array([int(single.sum()), *rest]),
+                     "words": pa.array([int((single > 0).sum()), *rest])})
+
+
+def _scores(table: pa.Table, text: str, counts: np.ndarray, total: int, scale: float) -> pa.Table:
+    """The rows of a block with their scores; ``counts`` are those of its distinct n-grams in order."""
+    keys, start = ngrams(table[text])
+    n = counts[np.unique(keys, return_inverse=True)[1]].reshape(keys.shape)
+    plain = p = (n[0] + SMOOTHING) / scale
+    for length in range(1, ORDER):
+        context = np.append(0, n[length - 1, :-1])
+        p = np.where(keys[length] > 0, (n[length] + STRENGTH * p) / (context + STRENGTH), p)
+    is_token = np.ones(len(p), bool)
+    is_token[start] = False
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.where(is_token, values, 0), start)
+
+    scored = {"n_tokens": per_text(is_token.astype(np.int64)), "n_known": per_text((n[0] > 0).astype(np.int64)),
+              "train_tokens": np.full(len(start), total, np.int64), "base_score": per_text(np.log10(plain)), "score": per_text(np.log10(p))}
+    kept = table.drop_columns([text, "_learn"])
+    return pa.table([*kept.columns, *map(pa.array, scored.values())], [*kept.column_names, *scored])
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """What is checkpointed meanwhile leaves no shuffle files: the n-grams take more disk than their texts."""
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
+def log_probabilities(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
+    """Score all texts under a model of those rows where ``learn`` is true.
+
+    Per row of ``docs``: its columns but ``text``, n_tokens, n_known, train_tokens, base_score, score.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    marked = docs.withColumn("_learn", F.coalesce(learn, F.lit(False)).cast("int"))
+    blocks = (marked.mapInArrow(lambda batches: _blocks(batches, text), "size long, rows binary")
+              .withColumn("block", F.monotonically_increasing_id()).checkpoint())
+    parts = (blocks.agg(F.sum("size")).first()[0] or 0) // PART_BYTES + 1
+    with _shuffles_removed(docs.sparkSession):
+        asked = blocks.select("block", "rows").mapInArrow(lambda batches: _questions(batches, text, parts),
+                                                          "part long, block long, keys binary, n binary")
+        answers = asked.groupBy("part").applyInArrow(
+            _answers, "block long, part long, size long, counts binary, tokens long, words long").checkpoint()
+    total, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     scale = total + SMOOTHING * (distinct + 1)
-    automaton = Automaton(dict(enumerate(((word_counts + SMOOTHING) / scale).tolist())), dict(enumerate(word_counts.tolist())), grams)
-    return counts, {"total": total, "scale": scale, "common": common, "words": words, "automaton": automaton}
-
-
-def log_probabilities(docs: DataFrame, counts: DataFrame, model: dict, text: str = "text") -> DataFrame:
-    """Per row of ``docs``: its columns but ``text``, n_tokens, n_known, train_tokens, base_score, score."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    scale = model["scale"]
-
-    kind = pa.struct([("n_tokens", pa.int64()), ("n_common", pa.int64()), ("plain", pa.float64()), ("gain", pa.float64()),
-                      ("rare", pa.list_(pa.int64()))])
-
-    @F.arrow_udf("struct<n_tokens:long,n_common:long,plain:double,gain:double,rare:array<long>>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = shared.value
-        common, words, automaton = known["common"], known["words"], known["automaton"]
-        for batch in batches:
-            parts = [pa.array([], kind)]
-            for _, texts in slices(batch, lower=True):
-                found, sizes = tokens(texts)
-                starts = np.cumsum(sizes) - sizes
-                n = common.find(found, 0)
-                plain = np.where(n > 0, np.log10((n + SMOOTHING) / scale), 0.0)
-                numbers, opens = sequences(texts, words)
-                ends = np.append(opens[1:], len(numbers))
-                gains = [automaton.gain(numbers[a:b].tolist()) for a, b in zip(opens, ends)]
-                new = np.flatnonzero(n == 0)
-                per_text = np.bincount(np.searchsorted(starts, new, "right") - 1, minlength=len(texts))
-                offsets = np.append(0, np.cumsum(per_text)).astype(np.int32)
-                rare = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[new].view(np.int64)))
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.array(sizes, pa.int64()), pa.array(np.add.reduceat((n > 0).astype(np.int64), starts)),
-                     pa.array(np.add.reduceat(plain, starts)), pa.array(gains, pa.float64()), rare], fields=list(kind)))
-            yield pa.concat_arrays(parts)
-
-    row = F.struct(*(docs[c] for c in docs.columns if c != text)).alias("row")
-    scored = (docs.select(row, score(docs[text]).alias("s")).select("row", "s.*")
-              .withColumn("at", F.monotonically_increasing_id()).checkpoint())
-
-    # Tokens too rare for the shared table, or new; each text's are summed after the join.
-    rare = scored.select("at", F.explode("rare").alias("token"))
-    few = counts.where(F.col("n") < COMMON_TOKEN * model["total"])
-    summed = (rare.join(few, rare["token"] == few["key"], "left").groupBy("at")
-              .agg(F.count("n").alias("n_rare"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / scale)).alias("rare_plain")))
-    base = F.col("plain") + F.coalesce("rare_plain", F.lit(0.0))
-    return scored.drop("rare").join(summed, "at", "left").select(
-        "row.*", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(model["total"]).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("part")
+        counts = [np.frombuffer(pa.decompress(c.as_buffer(), size.as_py(), "zstd"), np.int64)
+                  for c, size in zip(found["counts"], found["size"])]
+        return _scores(_unpacked(block["rows"][0]), text, np.concatenate(counts), total, scale)
+
+    schema = StructType([f for f in docs.schema if f.name != text])
+    for name, kind in (("n_tokens", LongType()), ("n_known", LongType()), ("train_tokens", LongType()),
+                       ("base_score", DoubleType()), ("score", DoubleType())):
+        schema = schema.add(name, kind)
+    return (blocks.select("block", "rows").groupBy("block")
+            .cogroup(answers.select("block", "part", "size", "counts").groupBy("block")).applyInArrow(score, schema))
 
 
 def language_model_query(spark: SparkSession, base: str) -> DataFrame:
     """Per document: its log-probability, from a model that never saw a tenth of the documents."""
-    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    counts, model = train(docs.where(fold(10) != 0).select("text"))
-    return log_probabilities(docs.withColumn("held_out", fold(10) == 0), counts, model)
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", (fold(10) == 0).alias("held_out"))
+    return log_probabilities(docs, ~F.col("held_out"))

@@ -46,6 +46,16 @@ def test_sources_come_near_their_targets(docs):
         assert s.taken == pytest.approx(s.target, abs=50 if s.source else 4)
 
 
+def test_large_documents_among_many_short_ones_trade_with_each_other(spark):
+    rows = [(i, "a", "word " * (4000 if i < 20 else 6)) for i in range(3020)] + [(9999, "b", "word " * 98000)]
+    plan = mix_plan(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(3, 7)).where("source = 'a'")
+    target, taken, large = plan.agg(F.first("target"), F.sum(F.col("copies") * F.col("size")),
+                                    F.sum(F.when(F.col("size") == 4000, F.col("copies")))).first()
+    assert target == pytest.approx(0.6 * 98000)
+    assert large == 12
+    assert taken == pytest.approx(target, abs=3.001)
+
+
 def test_reruns_agree_and_rows_repeat(docs):
     taken = sorted((r.doc_id or -1, len(words(r.text))) for r in mixed(docs).collect())
     assert taken == sorted((r.doc_id or -1, len(words(r.text))) for r in mixed(docs.repartition(3)).collect())

@@ -143,7 +143,8 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float =
 
     # What the few large documents take too much or too little, the rest of the source makes up for.
     is_large = words * LARGE > F.col("source_size")
-    large = _taken(sized.where(is_large), LARGE).checkpoint()
+    # A source has fewer than LARGE of them: they share one block and trade with each other.
+    large = _taken(sized.where(is_large).withColumn("source_docs", F.lit(LARGE - 1)), LARGE).checkpoint()
     gone = large.groupBy("source").agg(F.sum(words * F.col("copies")).alias("taken"), F.sum(words).alias("gone"))
     rest = _by_source(sized.where(~is_large), gone, "left").fillna(0, ["taken", "gone"]).withColumn(
         "each", _rate(F.col("target") - F.col("taken"), F.col("source_size") - F.col("gone"), most))

@@ -4,11 +4,12 @@ Known forms are ``assign`` (a password, token or key being assigned a value of a
 characters), ``access`` (access key ids) and ``hex`` (at least 24 hexadecimal digits).
 
 Other candidates are runs of at least 20 key characters.  A window of 20 characters slides
-over each of them, once per character class that the candidate can belong to; the counts
+over every run of each character class within them, with that class's limit; the counts
 of the characters within it are updated as it moves, so the entropy of every window costs
 the same whatever its length.  Windows at or above the class's limit make an ``entropy``
-span unless the allow-list explains the candidate (plain words, identifiers with their
-own fixed form, rulers, paths) or a known form already covers it.
+span unless the allow-list explains the candidate or the run (plain words, identifiers with
+their own fixed form, rulers, paths) or a known form already covers it.  Overlapping ones are
+one span.
 
 Null and empty texts have no secrets.
 """
@@ -73,6 +74,33 @@ def random_windows(text: str, limit: float) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def _explained(text: str) -> bool:
+    return any(rule.fullmatch(text) for rule in ALLOWED)
+
+
+def _random_runs(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Random-looking windows of every run of one character class within a candidate."""
+    tested = set()
+    for members, limit in CLASSES.values():
+        for run in members.finditer(text, start, end):
+            # A run that a narrower class has too was tested with that class's lower limit.
+            if len(run[0]) >= WINDOW and run.span() not in tested and not _explained(run[0]):
+                tested.add(run.span())
+                window = random_windows(run[0], limit)
+                if window:
+                    yield run.start() + window[0], run.start() + window[1]
+
+
+def _joined(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(windows):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every span, by start."""
     found = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[1]) >= 6]
@@ -80,16 +108,9 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        if any(rule.fullmatch(m[0]) for rule in ALLOWED):
-            continue
-        for members, limit in CLASSES.values():
-            if members.fullmatch(m[0]):
-                window = random_windows(m[0], limit)
-                if window:
-                    start, end = m.start() + window[0], m.start() + window[1]
-                    if not any(s < end and start < e for _, s, e in known):
-                        found.append(("entropy", start, end))
-                break
+        if not _explained(m[0]):
+            windows = [w for w in _random_runs(text, *m.span()) if not any(s < w[1] and w[0] < e for _, s, e in known)]
+            found += [("entropy", *w) for w in _joined(windows)]
     return in_order(found, KINDS)
 
 

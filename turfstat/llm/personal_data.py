@@ -47,6 +47,13 @@ IDENTIFIERS = {
     "passport": re.compile(LABEL_END + r"([A-Z]{0,2}[0-9]{6,9})\b", re.I),
 }
 
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 
 def passes_luhn(digits: str) -> bool:
     total = 0
@@ -61,6 +68,20 @@ def valid_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def iban_end(text: str) -> int:
+    """Where the IBAN ends that ``text`` begins with, as words may follow it; 0 if there is none.
+
+    Its country tells the length.  For other countries the longest text whose check digits fit counts.
+    """
+    length = IBAN_LENGTHS.get(text[:2].upper())
+    for word in reversed(list(re.finditer("[^ ]+", text))):
+        found = text[:word.end()]
+        size = len(found.replace(" ", ""))
+        if (size == length if length else size >= 15) and found.isascii() and valid_iban(found):
+            return word.end()
+    return 0
+
+
 def anchors() -> ahocorasick.Automaton:
     """The automaton; each anchor's value is (what it announces, its length)."""
     found = ahocorasick.Automaton()
@@ -116,9 +137,10 @@ def personal_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[st
                 after["login"] = m.end()
         elif at >= after["account"] and not (at and text[at - 1].isalnum()):
             m = IDENTIFIERS[what].match(text, last + 1)
-            if m and (what != "iban" or valid_iban(m[1])):
-                found.append(("account", m.start(1), m.end(1)))
-                after["account"] = m.end()
+            size = 0 if not m else iban_end(m[1]) if what == "iban" else len(m[1])
+            if size:
+                found.append(("account", m.start(1), m.start(1) + size))
+                after["account"] = m.start(1) + size
     return in_order(found, KINDS)
 
 

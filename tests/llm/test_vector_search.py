@@ -18,7 +18,9 @@ def test_results_equal_all_products(spark, monkeypatch, spread):
     vectors = np.floor(40 * vectors * np.exp(spread * rng.normal(size=(900, 1)))).astype(int)
     vectors[::30] = vectors[0]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<long>")
-    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_products(table, F.col("vec_id") % 9 == 0, 7).collect()}
+    best = top_products(table, F.col("vec_id") % 9 == 0, 7)
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in best.collect()}
+    assert best.count() == len(found)
     expected = {}
     for q in range(0, 900, 9):
         scores = vectors @ vectors[q]

@@ -19,6 +19,8 @@ separate rows: each is a candidate of the other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -145,14 +147,17 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     query_blocks = max(1, -(-sum(b["queries"] for b in buckets) // QUERIES))
 
     seeds = rows.orderBy(F.col("length").desc(), "row").limit(SEEDS).select("row", "vec_id", "v").toArrow()
-    shared = spark.sparkContext.broadcast(Block(seeds)) if len(seeds) > k else None
+    shared = spark.sparkContext.broadcast(seeds)
 
     @F.arrow_udf(LongType())
-    def seed_score(row: pa.Array, v: pa.Array) -> pa.Array:
-        if shared is None:
-            return pa.array([LEAST] * len(row), pa.int64())
-        found = (shared.value.search(q, r, LEAST, k)[1] for q, r in zip(_matrix(pa.chunked_array([v])), row.to_numpy()))
-        return pa.array([int(s[-1]) for s in found], pa.int64())
+    def seed_score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        block = Block(shared.value) if len(shared.value) > k else None
+        for row, v in batches:
+            if block is None:
+                yield pa.array([LEAST] * len(row), pa.int64())
+            else:
+                found = (block.search(q, r, LEAST, k)[1] for q, r in zip(_matrix(pa.chunked_array([v])), row.to_numpy()))
+                yield pa.array([int(s[-1]) for s in found], pa.int64())
 
     queries = rows.where("asks").select("row", "vec_id", "v", "length", seed_score("row", "v").alias("least"),
                                         F.pmod(F.xxhash64("row"), F.lit(query_blocks)).alias("query_block"))
@@ -165,11 +170,14 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
              .select("bucket", "block", "query_block", "row", "vec_id", "v", "least"))
     splits = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair))
     offered = rows.select("bucket", F.pmod(F.xxhash64("row"), splits[F.col("bucket")]).cast("int").alias("block"),
-                          F.explode(F.expr(f"sequence(0L, {query_blocks - 1}L)")).alias("query_block"), "row", "vec_id", "v")
+                          F.explode(F.expr(f"sequence(0L, {query_blocks - 1}L)")).alias("query_block"),
+                          # Names of their own: both sides come from ``rows``, and Spark drops columns by identity.
+                          F.col("row").alias("offered_row"), F.col("vec_id").alias("offered_id"), F.col("v").alias("offered_v"))
     place = ("bucket", "block", "query_block")
 
     def search(key: tuple, queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        return search_block(queries, vectors, k)
+        offered = dict(zip(("row", "vec_id", "v"), map(vectors.column, ("offered_row", "offered_id", "offered_v"))))
+        return search_block(queries, pa.table(offered), k)
 
     found = asked.groupBy(*place).cogroup(offered.groupBy(*place)).applyInArrow(
         search, "query_row long, query_id long, vec_id long, score long")

@@ -34,8 +34,10 @@ PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # Non-space runs (with a space before them) and white space, as PIECE separates them: no
 # piece reaches over the border of such a run.
 RUN = r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+"
-# Runs, and pieces, whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+# Runs whose tokens a worker remembers before it starts afresh, and the longest that it does.
+REMEMBERED, LONGEST = 150_000, 32
+# Texts that a worker holds tokens of at a time.
+AT_ONCE = 500
 # Widths of a token id and of a position within a piece in a queue entry.
 ID_BITS, POSITION_BITS = 20, 31
 AFTER, BEFORE = list(range(1, 100)), list(range(-1, 98))  # links of a fresh list
@@ -77,8 +79,7 @@ class Vocabulary:
             if self.special else None
         self.pieces = regex.compile(PIECE)
         self.runs = re.compile(RUN)
-        self.known_runs: dict[str, bytes] = {}
-        self.known_pieces: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def merged(self, piece: bytes) -> list[int]:
         """The tokens of one piece.
@@ -132,57 +133,72 @@ class Vocabulary:
         self._append_plain(text[at:] if at else text, out)
 
     def _append_plain(self, text: str, out: bytearray) -> None:
-        known = self.known_runs
+        known = self.known
         for run in self.runs.findall(text):
             tokens = known.get(run)
             if tokens is None:
-                tokens = b"".join(map(self._piece, self.pieces.findall(run)))
-                if len(run) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[run] = tokens
+                pieces = self.pieces.findall(run)
+                tokens = b"".join(map(self._piece, pieces)) if len(pieces) > 1 else self._encoded(pieces[0])
+                self._remember(run, tokens)
             out += tokens
 
     def _piece(self, piece: str) -> bytes:
-        tokens = self.known_pieces.get(piece)
+        tokens = self.known.get(piece)
         if tokens is None:
-            tokens = array("i", self.merged(piece.encode())).tobytes()
-            if len(piece) <= 64:
-                if len(self.known_pieces) >= REMEMBERED:
-                    self.known_pieces.clear()
-                self.known_pieces[piece] = tokens
+            tokens = self._encoded(piece)
+            self._remember(piece, tokens)
         return tokens
 
+    def _encoded(self, piece: str) -> bytes:
+        return array("i", self.merged(piece.encode())).tobytes()
+
+    def _remember(self, run: str, tokens: bytes) -> None:
+        if len(run) <= LONGEST:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[run] = tokens
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def _codec(spark: SparkSession, vocabulary: str) -> tuple[Callable, Callable]:
-    # A worker process loads the vocabulary once, and remembers tokens from task to task.
+    # A worker process keeps what it made of the file in the broadcast dict, from task to task.
     with open(vocabulary, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(Vocabulary(file.read()))
+        shared = spark.sparkContext.broadcast({"file": file.read()})
+
+    def codec() -> Vocabulary:
+        if "codec" not in shared.value:
+            shared.value["codec"] = Vocabulary(shared.value.pop("file"))
+        return shared.value["codec"]
 
     @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = shared.value
-        for batch in texts:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        append_tokens = codec().append_tokens
+        for texts in _portions(batches):
             tokens, lengths = bytearray(), []
-            for text in batch:
+            for text in texts:
                 before = len(tokens)
-                codec.append_tokens(text.as_py() or "", tokens)
+                append_tokens(text.as_py() or "", tokens)
                 lengths.append((len(tokens) - before) // 4)
             yield lists(np.frombuffer(tokens, np.int32), np.array(lengths, np.int64), pa.int32())
 
     @F.arrow_udf(StringType())
-    def decode(tokens: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = shared.value
-        for batch in tokens:
-            ids, ends = batch.flatten().to_numpy(zero_copy_only=False), np.cumsum(pc.fill_null(pc.list_value_length(batch), 0))
-            yield pa.array((codec.decode(part.tolist()) for part in np.split(ids, ends)[:len(batch)]), pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        text_of = codec().decode
+        for tokens in _portions(batches):
+            ids, ends = tokens.flatten().to_numpy(zero_copy_only=False), np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0))
+            yield pa.array((text_of(part.tolist()) for part in np.split(ids, ends)[:len(tokens)]), pa.string())
 
     return encode, decode
 
 
+def _portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for at in range(0, len(batch), AT_ONCE):
+            yield batch[at:at + AT_ONCE]
+
+
 def encode_texts(spark: SparkSession, text: str | Column, vocabulary: str) -> Column:
     """Token ids of a text column.  ``vocabulary``: path of the JSON file on the driver."""
     return _codec(spark, vocabulary)[0](text)

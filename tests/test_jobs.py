@@ -1,13 +1,16 @@
 """Scheduled jobs write the same rows as the queries, and reruns leave the same tables."""
 
 import datetime as dt
+import re
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data
-from tests.oracle import as_bag
+from tests.oracle import as_bag, assert_matches, sql_text
+from turfstat.operators.classify import ambiguous_orders
 from turfstat.plans import jobs, monthly, weekly
 
 
@@ -132,3 +135,78 @@ def test_monthly_load_profiles_rows_while_writing(spark, wh):
     expected = monthly.paid_invoices_by_route_load_query(spark, base)
     assert profile["rows"] == expected.count()
     assert profile["routename"] == expected.where(F.col("routename").isNotNull()).count()
+
+
+STORED_AFTER = """
+    WITH reloaded AS ({reloaded}), stored AS ({stored})
+    SELECT * FROM stored s WHERE NOT EXISTS (
+        SELECT 1 FROM reloaded r WHERE r.kind = s.{kind} AND r.branch = s.branch AND s.lastupdateddate > r.period)"""
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_weekly_load_leaves_earlier_weeks_and_those_of_branches_without_an_accepted_file(spark, dataset):
+    base = data(dataset)
+    stored = " UNION ALL ".join(
+        f"SELECT '{dump}' AS dump, split_part(source_file, '/', 2) AS branch, lastupdateddate, {service} AS service, source_file, row_idx "
+        f"FROM ({sql_text(load)})" for dump, load, service in [
+            ("complete_work_dump", "load_work_orders", "service"), ("material_report_dump", "load_materials", "service"),
+            ("employee_work_hours", "load_timesheets", "NULL")])
+    # Timesheets count if they gave rows; work and material workbooks even without any.
+    reloaded = f"""
+        SELECT CASE kind WHEN 'complete_work_order' THEN 'complete_work_dump' WHEN 'material_report' THEN 'material_report_dump'
+                         ELSE 'employee_work_hours' END AS kind, branch, week_start AS period
+        FROM ({sql_text("route_report_files")})
+        WHERE week_start = DATE '2024-03-03' AND (kind <> 'work_hours' OR path IN (SELECT source_file FROM ({sql_text("load_timesheets")})))"""
+    assert_matches(jobs.weekly_load_run_query(spark, base), base, STORED_AFTER.format(reloaded=reloaded, stored=stored, kind="dump"))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_monthly_load_leaves_earlier_months_and_those_of_branches_without_an_accepted_file(spark, dataset):
+    base = data(dataset)
+    loads = {monthly.ROUTE: "completed_wo_by_route_load", monthly.EMPLOYEE: "employee_service_totals_load",
+             monthly.GROWTH: "customer_growth_loss_load", monthly.INVOICES: "paid_invoices_by_route_load"}
+    for period in (dt.date(2024, 1, 1), dt.date(2024, 2, 1)):
+        stored, after = Counter(), jobs.monthly_load_run_query(spark, base, period + dt.timedelta(days=32))
+        for report in loads:
+            rejected = {r.source_file for r in monthly.growth_load_quarantine_query(spark, base).collect()}
+            files = {(r.branch, r.period): r.path for r in monthly.select_period_file_query(spark, base).where(F.col("report") == report).collect()}
+            for r in monthly.all_periods(spark, base, report).select("lastupdateddate", "source_file", "row_idx").collect():
+                branch = r.source_file.split("/")[1]
+                accepted = files.get((branch, period)) not in (None, *rejected)
+                if r.lastupdateddate <= period or not accepted:
+                    stored[report, branch, *r] += 1
+        assert Counter(tuple(r) for r in after.collect()) == stored
+
+
+def test_rejected_workbooks_delete_nothing(spark, wh):
+    """Loading the period of a rejected workbook leaves its branch's stored periods, and names the reason."""
+    base = data("sf0.01")
+    jobs.load_every_month(spark, base, wh, monthly.GROWTH)
+    bad = monthly.growth_load_quarantine_query(spark, base).select("source_file").distinct().collect()
+    path = min(r.source_file for r in bad)
+    branch, period = path.split("/")[1], dt.date.fromisoformat(re.search(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", path)[0])
+    table = spark.table(wh.table(monthly.GROWTH)).where(F.col("branch") == branch)
+    before = bag(table, table.columns)
+    jobs.run_monthly_load(spark, base, wh, monthly.GROWTH, as_of=period + dt.timedelta(days=32))
+    assert before and bag(spark.table(wh.table(monthly.GROWTH)).where(F.col("branch") == branch), table.columns) == before
+    assert path in {r.source_file for r in spark.table(wh.table(f"{monthly.GROWTH}_rejected")).collect()}
+
+
+def test_strict_load_stops_before_storing(spark, wh):
+    with pytest.raises(monthly.LoadFailed, match="ambiguous service labels"):
+        jobs.load_weekly_exports(spark, data("sf0.001"), wh, strict=True)
+    assert not spark.catalog.databaseExists(wh.database)
+
+
+def test_ambiguous_orders(spark):
+    """A lookup and orders made up for this test."""
+    mapping = spark.createDataFrame(
+        [("Lawn 1", "Lawn"), ("lawn 1 ", "lawn "), ("Spray", "Pest"), ("SPRAY", "Tree"), ("Mow", "Lawn"), ("Rake", "Lawn"), ("Rake", None)],
+        "event string, service_type string")
+    events = [(1, "LAWN 1"), (2, "spray "), (3, "Mow"), (4, "Mow"), (4, "other"), (5, "unknown"), (6, None), (7, "rake")]
+    rows = spark.createDataFrame([("f", i, e, "u" if n % 2 else None) for n, (i, e) in enumerate(events)],
+                                 "source_file string, id long, eventname string, useunit string")
+    work = {r.order_number: (r.order_rows, r.lookup_conflict) for r in ambiguous_orders(rows, mapping, "id").collect()}
+    assert work == {1: (1, True), 2: (1, True), 4: (2, False), 7: (1, True)}
+    materials = {r.order_number: (r.order_rows, r.lookup_conflict) for r in ambiguous_orders(rows, mapping, "id", ["useunit"]).collect()}
+    assert materials == {2: (1, True), 7: (1, True)}

@@ -8,6 +8,8 @@ pest, tree, gives the capitalised label, and everything else is ``other``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from turfstat.functions.text import comparison_key
 # Keyword fallback, tested in this order: (substring of the lower-cased event, label).
 SERVICE_KEYWORDS = [("lawn", "Lawn"), ("flowerbed", "Flowerbed"), ("pest", "Pest"), ("tree", "Tree")]
 DEFAULT_SERVICE = "other"
+# A material row takes a label only if none of these is NULL.
+MATERIAL_KEYS = ["wonumber", "eventname", "itemdescription", "useunit"]
 
 
 def reduce_lookup(mapping: DataFrame) -> DataFrame:
@@ -64,8 +68,38 @@ def label_work_orders(work: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def label_materials(materials: DataFrame, mapping: DataFrame) -> DataFrame:
-    return classify(materials, mapping, lower_lookup=True,
-                    required=["wonumber", "eventname", "itemdescription", "useunit"])
+    return classify(materials, mapping, lower_lookup=True, required=MATERIAL_KEYS)
+
+
+def lookup_labels(mapping: DataFrame) -> DataFrame:
+    """Every label of each event key, with the number of lookup rows that carry it.
+
+    Where ``reduce_lookup`` settles on one label, this keeps all: ``labels`` is an array of
+    (label, rows), labels compared ignoring case and trailing spaces, NULL a label of its own.
+    """
+    each = (mapping.where(F.col("event").isNotNull())
+            .groupBy(comparison_key("event").alias("_event_key"), comparison_key("service_type").alias("label"))
+            .agg(F.count("*").alias("rows")))
+    return each.groupBy("_event_key").agg(F.sort_array(F.collect_list(F.struct("label", "rows"))).alias("labels"))
+
+
+def ambiguous_orders(rows: DataFrame, mapping: DataFrame, order: str, required: list[str] | None = None) -> DataFrame:
+    """Orders of one export file whose service label is not settled: source_file, order_number, order_rows, lookup_conflict.
+
+    A row has one candidate per lookup row that fits its event, or a single one from the
+    keywords.  An order fails if its rows have several candidates together, as each of them
+    would set its label.  With ``required``, only rows in which none of these columns is NULL
+    take a label, and an order fails if one of its rows has labels that differ.
+    ``lookup_conflict`` tells that a single row was enough.
+    """
+    keyed = rows.withColumn("_event_key", comparison_key("eventname")).join(lookup_labels(mapping), "_event_key", "left")
+    candidates = F.coalesce(F.aggregate("labels", F.lit(0).cast("long"), lambda n, x: n + x["rows"]), F.lit(1))
+    conflict = candidates > 1
+    if required:
+        conflict = (F.size("labels") > 1) & reduce(Column.__and__, (F.col(c).isNotNull() for c in required))
+    orders = keyed.groupBy("source_file", F.col(order).alias("order_number")).agg(
+        F.count("*").alias("order_rows"), F.sum(candidates).alias("_candidates"), F.coalesce(F.max(conflict), F.lit(False)).alias("lookup_conflict"))
+    return orders.where(F.col("lookup_conflict") if required else F.col("_candidates") > 1).drop("_candidates")
 
 
 def lookup_conflicts(mapping: DataFrame) -> DataFrame:

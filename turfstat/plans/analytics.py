@@ -111,20 +111,25 @@ def account_visit_gaps(work: DataFrame) -> DataFrame:
 
 
 def work_material_reconcile(work: DataFrame, materials: DataFrame) -> DataFrame:
-    """Per branch and week: work orders without material lines, and material orders missing from work."""
-    w = (work.select("lastupdateddate", branch_of("source_file").alias("branch"), F.col("woheaderid").alias("order"))
-         .where(F.col("order").isNotNull()).distinct())
-    m = (materials.select("lastupdateddate", branch_of("source_file").alias("branch"), F.col("wonumber").alias("order"))
-         .where(F.col("order").isNotNull())
-         .groupBy("lastupdateddate", "branch", "order").agg(F.count("*").alias("_lines")))
+    """Per branch and week: work orders without material lines, and material orders missing from work.
+
+    Rows without an order number count for no order, but still show that their branch and
+    week exist.
+    """
     keys = ["lastupdateddate", "branch", "order"]
-    both = w.withColumn("_w", F.lit(True)).join(m.withColumn("_m", F.lit(True)), keys, "full")
+
+    def side(rows: DataFrame, order: str, lines: str) -> DataFrame:
+        return (rows.groupBy("lastupdateddate", branch_of("source_file").alias("branch"), F.col(order).alias("order"))
+                .agg(F.count("*").alias(lines)))
+
+    both = side(work, "woheaderid", "_w").join(side(materials, "wonumber", "_m"), keys, "full")
+    ordered = F.col("order").isNotNull()
+    orphan = ordered & F.col("_w").isNull()
     return (both.groupBy("lastupdateddate", "branch")
-            .agg(F.count(F.when(F.col("_w"), 1)).alias("work_orders"),
-                 F.count(F.when(F.col("_w") & F.col("_m").isNull(), 1)).alias("without_materials"),
-                 F.count(F.when(F.col("_m") & F.col("_w").isNull(), 1)).alias("orphan_orders"),
-                 F.coalesce(F.sum(F.when(F.col("_m") & F.col("_w").isNull(), F.col("_lines"))), F.lit(0))
-                 .alias("orphan_lines")))
+            .agg(F.count(F.when(ordered, F.col("_w"))).alias("work_orders"),
+                 F.count(F.when(ordered & F.col("_m").isNull(), F.col("_w"))).alias("without_materials"),
+                 F.count(F.when(orphan, 1)).alias("orphan_orders"),
+                 F.coalesce(F.sum(F.when(orphan, F.col("_m"))), F.lit(0)).alias("orphan_lines")))
 
 
 def branch_weekly_kpis(work: DataFrame, hours: DataFrame) -> DataFrame:

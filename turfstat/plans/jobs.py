@@ -8,7 +8,9 @@ table, so a rerun or a restart after a stop leaves the same table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,10 @@ from turfstat.functions.periods import as_date, preceding_sunday, previous_month
 from turfstat.operators import metrics
 from turfstat.operators.classify import label_materials, label_work_orders
 from turfstat.plans import calls, monthly, weekly
-from turfstat.session import ensure_checkpoint_dir
+from turfstat.session import ensure_checkpoint_dir, scratch_path
 from turfstat.sinks import PeriodTable
 from turfstat.sources.joins import rows_of_files
-from turfstat.sources.landing import branch_of, monthly_candidates, route_report_files, winning_files
+from turfstat.sources.landing import MONTHLY_REPORTS, branch_of, route_report_files, winning_files
 from turfstat.sources.tables import MATERIAL_COLUMNS, WORK_ORDER_COLUMNS, Tables
 
 WEEKLY_TABLES = {"complete_work_order": "complete_work_dump", "material_report": "material_report_dump",
@@ -54,57 +56,91 @@ def _with_branch(df: DataFrame) -> DataFrame:
 
 
 def load_weekly_exports(spark: SparkSession, base: str, wh: Warehouse, week: dt.date | None = None,
-                        kinds: tuple[str, ...] = tuple(WEEKLY_TABLES)) -> dict:
+                        kinds: tuple[str, ...] = tuple(WEEKLY_TABLES), strict: bool = False) -> dict:
     """Load the routed weekly workbooks (of one week, or all) into their dumps.
 
     Returns, per kind, the branch -> week map that was reloaded; an absent kind simply
-    leaves its dump as it is.
+    leaves its dump as it is.  With ``strict`` an order of these workbooks whose service
+    label is ambiguous fails the load before anything is stored.
     """
     t = Tables(spark, base)
-    routed = route_report_files(t.landed_files)
+    files = route_report_files(t.landed_files)
     if week is not None:
-        routed = routed.where(F.col("week_start") == F.lit(week))
-    return load_routed_files(spark, t, wh, routed.where(F.col("kind").isin(list(kinds))))
+        files = files.where(F.col("week_start") == F.lit(week))
+    files = files.where(F.col("kind").isin(list(kinds)))
+    if strict:
+        found = weekly.strict_label_failures(t.work_orders, t.material_lines, files.select("path"), t.event_service_mapping)
+        first = found.orderBy("source_table", "source_file", "order_number").limit(20).collect()
+        if first:
+            raise monthly.LoadFailed("ambiguous service labels: " + "; ".join(f"{r.source_file} order {r.order_number}" for r in first))
+    return load_routed_files(spark, t, wh, files)
 
 
 def load_routed_files(spark: SparkSession, t: Tables, wh: Warehouse, routed: DataFrame, scope: str = "from") -> dict:
-    """Reload the dumps for the given routed workbooks (path, branch, kind, week_start).
+    """Reload the dumps, and the tables derived from them, for the given routed workbooks.
 
-    ``scope='from'`` drops each branch's later weeks, as the weekly job does;
-    ``'period'`` replaces only the delivered branch-weeks (used when deliveries stream in
-    out of order).
+    ``routed`` has path, branch, kind and week_start.  ``scope='from'`` drops each branch's
+    later weeks, as the weekly job does; ``'period'`` replaces only the delivered
+    branch-weeks (used when deliveries stream in out of order).
     """
     done = {}
     for kind in WEEKLY_TABLES:
-        files = routed.where(F.col("kind") == kind)
-        units = {(r["branch"], r["week_start"]) for r in files.select("branch", "week_start").distinct().collect()}
-        if not units:
-            continue
-        starts = {}
-        for b, w in units:
-            starts[b] = min(w, starts.get(b, w))
-        delivered = files.select("path").distinct()
-
-        def export(df: DataFrame) -> DataFrame:
-            return rows_of_files(df, delivered, how="left_semi")
-        if kind == "complete_work_order":
-            rows = weekly.load_work_orders(export(t.work_orders), delivered, t.event_service_mapping)
-        elif kind == "material_report":
-            rows = weekly.load_materials(export(t.material_lines), delivered, t.event_service_mapping)
-        else:
-            rows, rejected = weekly.load_timesheets(export(t.timesheet_cells), delivered)
-            rejected = _with_branch(rejected.join(
-                files.select(F.col("path").alias("source_file"), F.col("week_start").alias("lastupdateddate")),
-                "source_file"))
-            _reload(PeriodTable(spark, wh.table("employee_work_hours_rejected"), rejected.schema), rejected,
-                    starts, units, scope)
-        rows = _with_branch(rows)
-        _reload(PeriodTable(spark, wh.table(WEEKLY_TABLES[kind]), rows.schema), rows, starts, units, scope)
-        refresh_derived(spark, wh, kind, starts, units, scope)
-        done[kind] = starts
+        units = load_dump(spark, t, wh, routed, kind, scope)
+        if units:
+            refresh_derived(spark, wh, kind, _first_weeks(units), units, scope)
+            done[kind] = _first_weeks(units)
     return done
 
 
+def _first_weeks(units: set) -> dict:
+    starts: dict = {}
+    for branch, week in units:
+        starts[branch] = min(week, starts.get(branch, week))
+    return starts
+
+
+def load_dump(spark: SparkSession, t: Tables, wh: Warehouse, routed: DataFrame, kind: str, scope: str = "from") -> set:
+    """Reload one dump for the routed workbooks of its kind; returns the (branch, week) pairs replaced.
+
+    Which branches reload is settled before anything is dropped.  A work or material
+    workbook without rows clears its week.  A timesheet that is rejected, or has no sheet
+    rows at all, goes to quarantine and leaves what its branch has stored; only a stream,
+    which sees a workbook in parts, takes back the parts it stored earlier.
+    """
+    files = routed.where(F.col("kind") == kind)
+    units = _units(files)
+    if not units:
+        return units
+    delivered = files.select("path").distinct()
+
+    def export(df: DataFrame) -> DataFrame:
+        return rows_of_files(df, delivered, how="left_semi")
+    if kind == "complete_work_order":
+        rows = weekly.load_work_orders(export(t.work_orders), delivered, t.event_service_mapping)
+    elif kind == "material_report":
+        rows = weekly.load_materials(export(t.material_lines), delivered, t.event_service_mapping)
+    else:
+        ensure_checkpoint_dir(spark)
+        rows, rejected = weekly.load_timesheets(export(t.timesheet_cells), delivered)
+        rejected = _with_branch(rejected.join(
+            files.select(F.col("path").alias("source_file"), F.col("week_start").alias("lastupdateddate")),
+            "source_file")).checkpoint()
+        PeriodTable(spark, wh.table("employee_work_hours_rejected"), rejected.schema).reload(
+            rejected, units=units, scope="period")
+        if scope == "from":
+            filled = files.join(t.timesheet_cells.select("source_file").distinct(), F.col("path") == F.col("source_file"), "left_semi")
+            units = _units(filled.join(rejected, F.col("path") == F.col("source_file"), "left_anti"))
+            if not units:
+                return units
+    rows = _with_branch(rows)
+    _reload(PeriodTable(spark, wh.table(WEEKLY_TABLES[kind]), rows.schema), rows, _first_weeks(units), units, scope)
+    return units
+
+
+def _units(files: DataFrame) -> set:
+    return {(r["branch"], r["week_start"]) for r in files.select("branch", "week_start").distinct().collect()}
+
+
 # Small per-week tables kept beside the dumps, so the report never re-reads all history:
 # roster tuples and payroll sums per (branch, week), work and material rates per week.
 ROSTER_PARTS = "technician_roster_parts"
@@ -234,32 +270,43 @@ def run_monthly_load(spark: SparkSession, base: str, wh: Warehouse, report: str,
     """Monthly job for one report: reload last month's period of every branch with a file.
 
     Returns the branches without a file (with the job's action for them); branches that
-    have a file load either way.
+    have a file load either way.  A rejected workbook goes to quarantine with its offending
+    cells, and what its branch has stored stays, later periods included.
     """
     t = Tables(spark, base)
     period = previous_month_start(as_of)
     winners = winning_files(t.landed_files, report, period)
-    chosen = winners.select("branch", "path").collect()
-    starts = {r["branch"]: period for r in chosen}
+    chosen = {r["path"]: r["branch"] for r in winners.select("branch", "path").collect()}
     # Only the winning workbooks' rows are read: their paths filter the export scan.
-    export = t.monthly_export(report).where(F.col("source_file").isin(sorted(r["path"] for r in chosen)))
+    export = t.monthly_export(report).where(F.col("source_file").isin(sorted(chosen)))
     if report == monthly.GROWTH:
+        ensure_checkpoint_dir(spark)
         rows, quarantine = monthly.growth_rows(export, t.landed_files, period)
-        quarantine = _with_branch(quarantine.withColumn("lastupdateddate", F.lit(period)))
-        PeriodTable(spark, wh.table(f"{report}_rejected"), quarantine.schema).reload(quarantine, starts)
+        quarantine = _with_branch(quarantine.withColumn("lastupdateddate", F.lit(period))).checkpoint()
+        PeriodTable(spark, wh.table(f"{report}_rejected"), quarantine.schema).reload(
+            quarantine, units={(branch, period) for branch in chosen.values()}, scope="period")
+        for r in quarantine.select("source_file").distinct().collect():
+            del chosen[r["source_file"]]
     else:
         rows = monthly.load_rows(export, t.landed_files, report, period)
     rows = _with_branch(rows)
-    if starts:
+    if chosen:
         # Profile the loaded rows while they are written: rows and non-missing cells per column.
         profile = Observation(f"profile_{report}")
         rows = rows.observe(profile, F.count(F.lit(1)).alias("rows"),
                             *[F.count(F.col(c)).alias(c) for c in rows.columns if c not in ("branch",)])
-        PeriodTable(spark, wh.table(report), rows.schema).reload(rows, starts)
+        PeriodTable(spark, wh.table(report), rows.schema).reload(rows, {branch: period for branch in chosen.values()})
         last_profile[report] = dict(profile.get)
     return monthly.missing_branches(t.landed_files, report, period)
 
 
+def load_every_month(spark: SparkSession, base: str, wh: Warehouse, report: str) -> None:
+    """Fill one monthly table with every accepted period of every branch, as monthly loads in order would."""
+    rows = _with_branch(monthly.all_periods(spark, base, report))
+    table = PeriodTable(spark, wh.table(report), rows.schema).ensure()
+    table.reload(rows, units=set(table.partitions()), scope="period")
+
+
 # The most recent load profile of each monthly report in this process (rows and non-NULL cells).
 last_profile: dict[str, dict] = {}
 
@@ -319,7 +366,7 @@ def run_snapshot_history(spark: SparkSession, base: str, wh: Warehouse) -> DataF
 def run_weekly_route_append(spark: SparkSession, base: str, wh: Warehouse, as_of=dt.date(2024, 3, 13)) -> DataFrame:
     """Append the preceding Sunday's route export (no period stamp; reruns duplicate rows).
 
-    Returns the branches that deliver route exports but have none for that Sunday.
+    Returns the branches that deliver monthly or weekly reports but no route export for that Sunday.
     """
     t = Tables(spark, base)
     sunday = preceding_sunday(as_of)
@@ -331,8 +378,40 @@ def run_weekly_route_append(spark: SparkSession, base: str, wh: Warehouse, as_of
     name = wh.table("completed_wo_by_route_weekly")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.database}")
     rows.write.mode("append").saveAsTable(name)
-    every = monthly_candidates(t.landed_files, [monthly.ROUTE], month_starts_only=False).select("branch").distinct()
-    return every.join(winners, "branch", "left_anti")
+    return monthly.report_branches(t.landed_files).join(winners, "branch", "left_anti")
+
+
+# ---- queries that run a job and show what it leaves ---------------------------------------------
+
+def _run_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    """A database of its own for one run, below the shared scratch folder."""
+    return Warehouse(f"{name}_{uuid.uuid4().hex[:12]}", scratch_path(spark, name)).create(spark)
+
+
+def weekly_load_run_query(spark: SparkSession, base: str, as_of=weekly.DEFAULT_AS_OF) -> DataFrame:
+    """What the three dumps hold after the report week is loaded again into dumps that hold every week."""
+    t, wh = Tables(spark, base), _run_warehouse(spark, "weekly_load_run")
+    files = route_report_files(t.landed_files)
+    week = files.where(F.col("week_start") == F.lit(report_week(as_date(as_of))[0]))
+    stored = spark.createDataFrame([], "dump string, branch string, lastupdateddate date, service string, source_file string, row_idx long")
+    for kind, dump in WEEKLY_TABLES.items():
+        if load_dump(spark, t, wh, files, kind):
+            load_dump(spark, t, wh, week, kind)
+            rows = spark.table(wh.table(dump))
+            service = F.col("service") if "service" in rows.columns else F.lit(None).cast("string").alias("service")
+            stored = stored.unionByName(rows.select(F.lit(dump).alias("dump"), "branch", "lastupdateddate", service, "source_file", "row_idx"))
+    return stored
+
+
+def monthly_load_run_query(spark: SparkSession, base: str, as_of=dt.date(2024, 3, 2)) -> DataFrame:
+    """What the four monthly tables hold after one month is loaded again into tables that hold every month."""
+    wh, stored = _run_warehouse(spark, "monthly_load_run"), []
+    for report in MONTHLY_REPORTS:
+        load_every_month(spark, base, wh, report)
+        run_monthly_load(spark, base, wh, report, as_of)
+        stored.append(spark.table(wh.table(report)).select(
+            F.lit(report).alias("table_name"), "branch", "lastupdateddate", "source_file", "row_idx"))
+    return reduce(DataFrame.unionByName, stored)
 
 
 __all__ = ["Warehouse", "load_weekly_exports", "run_weekly_report", "run_report_backfill", "run_monthly_load",

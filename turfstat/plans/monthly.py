@@ -81,21 +81,23 @@ def growth_rows(export: DataFrame, landed: DataFrame, period: dt.date | None = N
     return good.select(*_export_order(export, True)), quarantine
 
 
+def report_branches(landed: DataFrame) -> DataFrame:
+    """Every branch with anything below reports/."""
+    return (landed.where(F.startswith("path", F.lit("reports/")))
+            .select(branch_of("path").alias("branch")).where(F.col("branch").isNotNull()).distinct())
+
+
 def missing_branches(landed: DataFrame, report: str, period: dt.date) -> DataFrame:
     """Branches (below reports/) without a delivered workbook of ``report`` for ``period``."""
-    branches = (landed.where(F.startswith("path", F.lit("reports/")))
-                .select(branch_of("path").alias("branch")).where(F.col("branch").isNotNull()).distinct())
     have = winning_files(landed, report, period).select("branch")
-    return (branches.join(have, "branch", "left_anti")
+    return (report_branches(landed).join(have, "branch", "left_anti")
             .select(F.lit(report).alias("report"), "branch", F.lit(period).alias("period"),
                     F.lit(MISSING_ACTION[report]).alias("action")))
 
 
 def check_monthly_deliveries(landed: DataFrame, periods: list[dt.date]) -> DataFrame:
     """Missing (report, branch, period) deliveries and what the job does about each."""
-    branches = (landed.where(F.startswith("path", F.lit("reports/")))
-                .select(branch_of("path").alias("branch")).where(F.col("branch").isNotNull()).distinct())
-    expected = (branches
+    expected = (report_branches(landed)
                 .withColumn("report", F.explode(F.array(*[F.lit(r) for r in MONTHLY_REPORTS])))
                 .withColumn("period", F.explode(F.array(*[F.lit(p) for p in periods]))))
     have = select_period_file(landed).select("report", "branch", "period")

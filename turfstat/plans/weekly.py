@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from turfstat.functions.periods import as_date, report_week
 from turfstat.functions.text import comparison_key
 from turfstat.operators import metrics
-from turfstat.operators.classify import label_materials, label_work_orders
+from turfstat.operators.classify import MATERIAL_KEYS, ambiguous_orders, label_materials, label_work_orders
 from turfstat.operators.grid import reshape_timesheets
 from turfstat.sources.joins import rows_of_files
 from turfstat.sources.landing import route_report_files
@@ -56,6 +56,17 @@ def load_timesheets(grid: DataFrame, landed: DataFrame) -> tuple[DataFrame, Data
     return reshape_timesheets(grid, routed(landed, "work_hours"))
 
 
+def strict_label_failures(work: DataFrame, materials: DataFrame, landed: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Orders of the landed weekly exports on whose service label a strict load stops."""
+    found = []
+    for name, rows, kind, order, required in (("work_orders", work, "complete_work_order", "woheaderid", None),
+                                              ("material_lines", materials, "material_report", "wonumber", MATERIAL_KEYS)):
+        delivered = rows_of_files(rows, routed(landed, kind).select("path").distinct(), how="left_semi")
+        found.append(ambiguous_orders(delivered, mapping, order, required).select(
+            F.lit(name).alias("source_table"), "source_file", "order_number", "order_rows", "lookup_conflict"))
+    return found[0].unionByName(found[1])
+
+
 class WeeklyInputs:
     """The stored weekly dumps derived from the delivered tables under one base folder.
 
@@ -127,6 +138,11 @@ def label_materials_query(spark: SparkSession, base: str) -> DataFrame:
         "source_file", "row_idx", "wonumber", "eventname", "itemdescription", "service")
 
 
+def strict_label_failures_query(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return strict_label_failures(t.work_orders, t.material_lines, t.landed_files, t.event_service_mapping)
+
+
 def load_work_orders_query(spark: SparkSession, base: str) -> DataFrame:
     return WeeklyInputs(spark, base).work
 

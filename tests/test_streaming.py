@@ -15,7 +15,7 @@ import pytest
 from tests.conftest import data
 from tests.oracle import as_bag, assert_matches, sql_text
 from turfstat.plans import weekly
-from turfstat.streaming import latest_snapshot, period_loads, queue_windows, weekly_report, work_loads
+from turfstat.streaming import latest_snapshot, period_loads, queue_windows, sources, weekly_report, work_loads
 
 STREAMS = {
     "stream_latest_snapshot": latest_snapshot.stream_latest_snapshot,
@@ -189,3 +189,31 @@ def test_loads_are_complete_whichever_side_arrives_first(spark, table, first):
     final = stream(spark, base, root, **options)
     expected = batch(spark, source).select(*final.columns)
     assert as_bag(final.collect()) == as_bag(expected.collect())
+
+
+def test_new_timesheet_rewrites_only_weeks_that_show_its_people(spark):
+    """One technician works in two weeks of three (rows made up for this test); hours arrive last."""
+    weeks = [dt.date(2024, 3, 3), dt.date(2024, 3, 10), dt.date(2024, 3, 17)]
+    rates = spark.createDataFrame([(weeks[0], "Hall-Ann", "Lawn"), (weeks[1], "Reed-Bo", "Lawn"), (weeks[2], "HALL-ann ", "lawn"),
+                                   (weeks[1], "Hall-Ann", "Pest")], "lastupdateddate date, technician string, service string")
+    schema = "technician string, service string, total_hrs double"
+    before = [("Hall-Ann", "Lawn", None), ("Reed-Bo", "Lawn", 8.0), ("Hall-Ann", "Pest", 1.0), ("Hall-Ann", "Pest", 1.0)]
+    old, new = (weekly_report.hours_by_technician(spark.createDataFrame(rows, schema))
+                for rows in (before, [("Hall-Ann", "Lawn", 40.0), *before[1:]]))
+    assert weekly_report.weeks_showing(rates, new, old) == {weeks[0], weeks[2]}
+    assert weekly_report.weeks_showing(rates, old, old) == set()
+    once = weekly_report.hours_by_technician(spark.createDataFrame(before[:3], schema))
+    assert weekly_report.weeks_showing(rates, old, once) == {weeks[1]}
+
+
+def test_arrivals_are_read_by_the_partitions_a_batch_touches(spark):
+    """Two weeks arrive one after the other (paths made up for this test); a repeated batch changes nothing."""
+    paths = [f"fieldops/b{i}/stwtfin/complete_work_order_2024-03-{d}.xlsx" for i, d in ((1, "03"), (2, "10"))]
+    arrivals = sources.Arrivals(spark, data("sf0.001"), f"{fresh_root()}/arrived", sources.weekly_workbooks("complete_work_order"))
+    batch = "path string, landed_files struct<path: string, size_bytes: long, modified_at: timestamp>"
+    first, second = ([(p, (p, 1, dt.datetime(2024, 4, 1)))] for p in paths)
+    for epoch, rows in ((0, first), (1, second), (1, second), (2, second), (3, [("notes.txt", None)])):
+        tables = arrivals.add(spark.createDataFrame(rows, batch), epoch)
+        found = [r.path for r in tables.landed_files.collect()]
+        assert found == {0: [paths[0]], 1: [paths[1]], 2: [paths[1]] * 2, 3: []}[epoch]
+    assert len(arrivals.add(spark.createDataFrame([(None, None)], batch), 4).landed_files.collect()) == 3

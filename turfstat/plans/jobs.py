@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -216,7 +217,8 @@ def run_weekly_report(spark: SparkSession, base: str, wh: Warehouse, as_of=weekl
     """
     start, _ = report_week(as_date(as_of))
     load_weekly_exports(spark, base, wh, start)
-    report = report_from_derived(spark, wh, start, hours_scope)
+    matches = matches_from_derived(spark, wh, start if hours_scope == "week" else None)
+    report = report_from_derived(spark, wh, [start], matches)
     table = PeriodTable(spark, wh.table(REPORT_TABLE), report.schema, unit_col=None, period_col="start_of_week")
     table.reload(report, {None: start}, stage=True)
     return table.read()
@@ -228,36 +230,40 @@ def _empty_dump(spark: SparkSession, kind: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def report_from_derived(spark: SparkSession, wh: Warehouse, week: dt.date | None = None,
-                        hours_scope: str = "all") -> DataFrame:
-    """Report rows of ``week`` (all weeks when None) from the per-week derived tables.
+def _derived(spark: SparkSession, wh: Warehouse, name: str, empty: Callable[[], DataFrame]) -> DataFrame:
+    """A per-week table kept by the loads; one that no load has written yet counts as empty."""
+    return spark.table(wh.table(name)) if spark.catalog.tableExists(wh.table(name)) else empty()
 
-    Reads the week's rates partitions and the small roster and payroll parts, never the
-    full dumps, so the cost follows the report, not the history.  A table no load has
-    written yet counts as empty.
-    """
-    def read(name, empty):
-        return spark.table(wh.table(name)) if spark.catalog.tableExists(wh.table(name)) else empty()
 
-    rates = read(WORK_RATES, lambda: metrics.work_day_rates(_empty_dump(spark, "complete_work_order")))
-    mats = read(MATERIAL_RATES, lambda: metrics.material_day_rates(_empty_dump(spark, "material_report")))
-    tuples = read(ROSTER_PARTS, lambda: metrics.roster_tuples(_empty_dump(spark, "complete_work_order")))
-    hours = read(HOURS_PARTS, lambda: spark.createDataFrame(
+def matches_from_derived(spark: SparkSession, wh: Warehouse, week: dt.date | None = None) -> DataFrame:
+    """Technicians matched to payroll hours, of ``week`` only or of every stored week."""
+    tuples = _derived(spark, wh, ROSTER_PARTS, lambda: metrics.roster_tuples(_empty_dump(spark, "complete_work_order")))
+    hours = _derived(spark, wh, HOURS_PARTS, lambda: spark.createDataFrame(
         [], "lastupdateddate date, emp_code string, emplastname string, empfirstname string, "
             "reg double, ot1 double, ot2 double, ot3 double"))
     if week is not None:
-        rates = rates.where(F.col("lastupdateddate") == F.lit(week))
-        mats = mats.where(F.col("lastupdateddate") == F.lit(week))
-        if hours_scope == "week":
-            hours = hours.where(F.col("lastupdateddate") == F.lit(week))
-    matches = metrics.match_hours_by_name(metrics.roster_from_tuples(tuples), metrics.paid_hours_from_parts(hours))
-    return metrics.technician_report(rates, mats, matches)
+        hours = hours.where(F.col("lastupdateddate") == F.lit(week))
+    return metrics.match_hours_by_name(metrics.roster_from_tuples(tuples), metrics.paid_hours_from_parts(hours))
+
+
+def report_from_derived(spark: SparkSession, wh: Warehouse, weeks: Collection[dt.date] | None = None,
+                        matches: DataFrame | None = None) -> DataFrame:
+    """Report rows of ``weeks`` (every stored week when None) from the per-week derived tables.
+
+    Reads these weeks' rates partitions and the small roster and payroll parts, never the
+    full dumps, so the cost follows the report, not the history.
+    """
+    rates = _derived(spark, wh, WORK_RATES, lambda: metrics.work_day_rates(_empty_dump(spark, "complete_work_order")))
+    mats = _derived(spark, wh, MATERIAL_RATES, lambda: metrics.material_day_rates(_empty_dump(spark, "material_report")))
+    if weeks is not None:
+        rates, mats = (df.where(F.col("lastupdateddate").isin(list(weeks))) for df in (rates, mats))
+    return metrics.technician_report(rates, mats, matches if matches is not None else matches_from_derived(spark, wh))
 
 
 def run_report_backfill(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Recompute every stored week of the report from the derived tables."""
     work = spark.table(wh.table("complete_work_dump"))
-    report = report_from_derived(spark, wh, None)
+    report = report_from_derived(spark, wh)
     weeks = [r[0] for r in work.select("lastupdateddate").distinct().collect()]
     table = PeriodTable(spark, wh.table(REPORT_TABLE), report.schema, unit_col=None, period_col="start_of_week")
     if weeks:

@@ -1,8 +1,8 @@
 """Load monthly paid-invoice workbooks as they land.
 
 The landing listing and the decoded rows are both streams, and either may arrive first or
-in parts.  Each micro-batch takes the branches and periods whose deliveries it touches on
-either side.  For each of them the delivery that landed last (greatest modification time,
+in parts.  What arrives is kept by branch and period, and each micro-batch reads only those
+that it touches.  For each of them the delivery that landed last (greatest modification time,
 then greatest path) wins: all its rows that have arrived are cleaned like in the monthly
 load, stamped with the period, and replace exactly that branch and period.  Other periods
 are never touched, and replaying a micro-batch changes nothing.
@@ -19,20 +19,23 @@ from turfstat.plans.monthly import INVOICES, load_rows
 from turfstat.session import ensure_checkpoint_dir, scratch_path
 from turfstat.sinks import PeriodTable
 from turfstat.sources.landing import monthly_candidates
-from turfstat.sources.tables import Tables
-from turfstat.streaming.sources import run_available, touched, touched_workbooks
+from turfstat.streaming.sources import Arrivals, arriving_tables, run_available
+
+
+def invoice_deliveries(paths: DataFrame) -> DataFrame:
+    return monthly_candidates(paths.withColumn("modified_at", F.lit(None).cast("timestamp")), [INVOICES])
+
 
 class InvoiceDeliverySink:
-    def __init__(self, spark: SparkSession, base: str, database: str):
+    def __init__(self, spark: SparkSession, base: str, root: str, database: str):
         self.spark = spark
-        self.base = base
         self.table_name = f"{database}.paid_invoices_by_route"
+        self.arrivals = Arrivals(spark, base, f"{root}/arrived", invoice_deliveries)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         ensure_checkpoint_dir(self.spark)
-        tables = Tables(self.spark, self.base)
-        deliveries = monthly_candidates(tables.landed_files, [INVOICES])
-        winners = (deliveries.join(touched(deliveries, batch).select("branch", "period").distinct(), ["branch", "period"])
+        tables = self.arrivals.add(batch, epoch_id)
+        winners = (monthly_candidates(tables.landed_files, [INVOICES])
                    .groupBy("branch", "period").agg(F.max(F.struct("modified_at", "path")).alias("w"))
                    .select("branch", "period", "w.modified_at", "w.path").checkpoint())
         units = {(r["branch"], r["period"]) for r in winners.select("branch", "period").collect()}
@@ -47,8 +50,8 @@ def stream_period_loads(spark: SparkSession, base: str, root: str, database: str
                         max_files_per_trigger: int | None = None) -> DataFrame:
     database = database or f"stream_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
-    sink = InvoiceDeliverySink(spark, base, database)
-    source = touched_workbooks(spark, base, ["paid_invoices_export"], max_files_per_trigger=max_files_per_trigger)
+    sink = InvoiceDeliverySink(spark, base, root, database)
+    source = arriving_tables(spark, base, ["paid_invoices_export"], max_files_per_trigger=max_files_per_trigger)
     run_available(source.writeStream.foreachBatch(sink), f"{root}/checkpoint")
     cols = ["routename", "invoicecount", "invoicedue", "paid", "balance", "source_file", "row_idx", "lastupdateddate"]
     if not spark.catalog.tableExists(sink.table_name):

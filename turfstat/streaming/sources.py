@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from turfstat.sources.tables import table_path
+from turfstat.sources.landing import route_report_files
+from turfstat.sources.tables import Tables, table_path
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,27 +36,70 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return df
 
 
-def touched_workbooks(spark: SparkSession, base: str, rows: list[str], lookups: tuple[str, ...] = (),
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the path of a workbook whenever its listing or any of its decoded rows arrive.
+def arriving_tables(spark: SparkSession, base: str, names: list[str], lookups: tuple[str, ...] = (),
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the landing listing and tables of decoded rows together: path, and one struct per table.
 
-    ``rows`` names tables of decoded rows.  A change of a lookup table touches every
-    workbook and gives a NULL path.
+    Each row fills the struct of the table it comes from and names its workbook in ``path``.
+    A change of a lookup table gives a row without any path.
     """
-    def stream(name: str) -> DataFrame:
-        return table_stream(spark, base, name, max_files_per_trigger)
+    def stream(name: str, path: str) -> DataFrame:
+        rows = table_stream(spark, base, name, max_files_per_trigger)
+        return rows.select(F.col(path).alias("path"), F.struct(*rows.columns).alias(name))
 
-    paths = [stream("landed_files").select("path"), *(stream(t).select(F.col("source_file").alias("path")) for t in rows),
-             *(stream(t).select(F.lit(None).cast("string").alias("path")) for t in lookups)]
-    return reduce(DataFrame.unionByName, paths)
+    parts = [stream("landed_files", "path"), *(stream(name, "source_file") for name in names)]
+    parts += [table_stream(spark, base, name, max_files_per_trigger).select(F.lit(None).cast("string").alias("path")) for name in lookups]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def touched(files: DataFrame, batch: DataFrame) -> DataFrame:
-    """Those of the landed ``files`` (path, ...) that a micro-batch of touched workbooks names."""
-    paths = batch.select(F.col("path").alias("_path")).distinct().checkpoint()
-    if paths.where("_path is null").count():
-        return files
-    return files.join(paths, F.col("path") == F.col("_path"), "left_semi")
+class ArrivedTables(Tables):
+    """The delivered tables as far as they have arrived, for the branches and periods that a batch touches.
+
+    Tables that are not streamed, such as lookups, are read whole.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, entries: DataFrame):
+        super().__init__(spark, base)
+        self.entries = entries
+
+    def raw(self, name: str) -> DataFrame:
+        if name not in self.entries.columns:
+            return super().raw(name)
+        return self.entries.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
+class Arrivals:
+    """Keeps everything that has arrived of workbooks, partitioned by branch and period.
+
+    A workbook's listing and rows arrive in any order and in several parts.  Each micro-batch
+    is stored in partitions of its own (branch, period, batch), so repeating one after a restart
+    overwrites what it wrote before, and what has arrived of a branch and period is found
+    without reading any other.  ``route`` takes distinct paths and keeps those to load, with
+    their ``branch`` and ``period``.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, path: str, route: Callable[[DataFrame], DataFrame]):
+        self.spark, self.base, self.path, self.route = spark, base, path, route
+
+    def add(self, batch: DataFrame, epoch_id: int) -> ArrivedTables:
+        """Store a micro-batch; returns all that has arrived of the branches and periods it touches."""
+        files = self.route(batch.select("path").where("path is not null").distinct()).select(
+            F.col("path").alias("_path"), "branch", "period").checkpoint()
+        entries = batch.join(files, F.col("path") == F.col("_path")).drop("_path").withColumn("batch", F.lit(epoch_id).cast("long"))
+        (entries.hint("rebalance", "branch", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("branch", "period", "batch").parquet(self.path))
+        stored = self.spark.read.schema(entries.schema).parquet(self.path)
+        if batch.where("path is null").limit(1).count() == 0:
+            units = [tuple(r) for r in files.select("branch", "period").distinct().collect()]
+            # The two lists prune partitions; the pairs are then exact.
+            stored = stored.where(F.col("branch").isin([b for b, _ in units]) & F.col("period").isin([p for _, p in units])).join(
+                F.broadcast(self.spark.createDataFrame(units, "branch string, period date")), ["branch", "period"], "left_semi")
+        return ArrivedTables(self.spark, self.base, stored)
+
+
+def weekly_workbooks(*kinds: str) -> Callable[[DataFrame], DataFrame]:
+    """Routes the weekly workbooks of the given kinds."""
+    return lambda paths: route_report_files(paths).where(F.col("kind").isin(*kinds)).withColumnRenamed("week_start", "period")
 
 
 def run_available(query_builder, checkpoint: str):

@@ -5,16 +5,17 @@ text is one run.  Documents are near-duplicates if their sets share at least 75%
 union, and linked documents form groups.
 
 1. One pass over the texts gives each document the size and a hash of its set, 32 band keys
-   of four minima each, and the four lowest bits of all 256 minima, packed into 16 integers.
+   of four minima each, and the two lowest bits of all 1024 minima, packed into 32 integers.
    From here on, documents with equal sets are one node.
 2. Nodes that share a band key are candidates.  Each is compared with one node of its key
    only, the hub; keys choose it in ``HUBS`` different ways, so a large group of near copies
    has a few hubs, and each member a pair with each of them.
-3. The bits of two nodes agree where the minima do, and in a sixteenth of the other places;
+3. The bits of two nodes agree where the minima do, and in a quarter of the other places;
    with that corrected, their count estimates the similarity.  Pairs whose estimate is well
    below the threshold go.  Each node's ``FIRST`` best pairs are confirmed on their full sets.
 4. Where a key still holds several unconnected groups, its nodes outside the largest group
-   are compared with all of the key's nodes that they are not yet connected with.
+   are compared with all of the key's nodes that they are not yet connected with.  A pair that
+   shares several keys is compared at the least of them.
 
 Two documents at the threshold share no band key, and so stay unlinked unless others link
 them, with a probability of 5 in a million; at a similarity of 0.8, of 5 in 100 million.
@@ -39,9 +40,9 @@ from turfstat.session import ensure_checkpoint_dir
 SHINGLE = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
-HASHES, BITS = 256, 4
+HASHES, BITS = 1024, 2
 # Estimates of pairs at the threshold miss it by more than this once in 100,000 pairs.
-MARGIN = 0.12
+MARGIN = 0.07
 HUBS = 4
 FIRST = 4
 # Largest table of document ids that is sent to every executor (8 bytes each).
@@ -139,18 +140,14 @@ def full_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def _similarity(a: Column, b: Column) -> Column:
     """Estimate for two nodes (n_shingles, bits); null if their sizes or bits rule a match out."""
     size = F.least(a["n_shingles"], b["n_shingles"]) * 100 >= F.greatest(a["n_shingles"], b["n_shingles"]) * PERCENT
-    # Any difference within the bits of one minimum ends up in the lowest of them.
+    # A difference in either bit of a minimum ends up in the lower one.
     differ = F.aggregate(F.zip_with(a["bits"], b["bits"], lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda n, x: n + F.bit_count(
-        _folded(_folded(x, 1), 2).bitwiseAND(F.lit(0x1111111111111111))))
+        x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))))
     chance = 1 / (1 << BITS)
     estimate = (1 - differ / HASHES - chance) / (1 - chance)
     return F.when(size, F.when(estimate >= PERCENT / 100 - MARGIN, estimate))
 
 
-def _folded(x: Column, by: int) -> Column:
-    return x.bitwiseOR(F.shiftrightunsigned(x, by))
-
-
 def _likeliest(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Of the pairs (a, b) of nodes, the ``FIRST`` of each b with the best estimates, if a match is possible."""
     sketches = nodes.select(F.col("set").alias("s"), F.struct("n_shingles", "bits").alias("k"))
@@ -168,7 +165,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     Only one document of each node in question is read again.
     """
     pairs = pairs.checkpoint()
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(nodes.select("set", "doc_id"), "set")
+    ends = pairs.select(F.col("a").alias("set")).distinct().union(pairs.select("b").distinct())
+    asked = ends.distinct().join(nodes.select("set", "doc_id"), "set")
     asked = asked.select(F.col("doc_id").alias("asked")).distinct().checkpoint()
     if asked.count() <= MOST_SENT:
         asked = F.broadcast(asked)
@@ -207,13 +205,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                .select("key", "set", F.coalesce("component", "set").alias("part")))
     parts = grouped.groupBy("key", "part").agg(F.count("*").alias("n"))
     split = parts.groupBy("key").agg(F.max_by("part", "n").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_keys = grouped.join(split.select("key", "main"), "key").join(nodes.select("set", "n_shingles", "bits"), "set").checkpoint()
-    left = open_keys.where("part != main").select("key", F.struct("set", "part", "n_shingles", "bits").alias("x"))
-    right = open_keys.select("key", F.struct("set", "part", "main", "n_shingles", "bits").alias("y"))
+    open_keys = grouped.join(split.select("key", "main"), "key").join(nodes.select("set", "n_shingles", "bits", "bands"), "set").checkpoint()
+    left = open_keys.where("part != main").select("key", F.struct("set", "part", "n_shingles", "bits", "bands").alias("x"))
+    right = open_keys.select("key", F.struct("set", "part", "main", "n_shingles", "bits", "bands").alias("y"))
     x, y = F.col("x"), F.col("y")
     new = (x["part"] != y["part"]) & ((y["part"] == y["main"]) | (x["set"] < y["set"])) & _similarity(x, y).isNotNull()
-    across = (left.join(right, (left["key"] == right["key"]) & new)
-              .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct())
+    once = left["key"] == F.array_min(F.array_intersect(x["bands"], y["bands"]))
+    across = (left.join(right, (left["key"] == right["key"]) & new & once)
+              .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")))
     links = links.unionByName(_confirmed(across, nodes, docs))
 
     groups = connected_components(links, "a", "b")

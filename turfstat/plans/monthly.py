@@ -10,6 +10,7 @@ stores them.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -257,6 +258,36 @@ def customer_net_growth_query(spark: SparkSession, base: str) -> DataFrame:
                       (F.col("annual_end") - F.col("annual_start")).alias("net_annual"))
 
 
+# Sums that the scorecard takes from each monthly load: its name there, and the measure.
+SCORECARD = {
+    ROUTE: {"billed": "amountbilled"},
+    EMPLOYEE: {"commission": "commissionamount"},
+    GROWTH: {"accounts_start": "accountcountstart", "accounts_end": "accountcountend", "annual_start": "annualstart", "annual_end": "annualend"},
+    INVOICES: {"invoicedue": "invoicedue", "paid": "paid", "balance": "balance"},
+}
+
+
+def branch_monthly_scorecard(loads: dict[str, DataFrame]) -> DataFrame:
+    """The four monthly loads side by side, per period and branch.
+
+    ``loads`` maps report names to rows with ``lastupdateddate`` and ``source_file``.  Each load
+    is summed on its own first, so none multiplies another's sums; one without rows for a
+    branch and period leaves its sums NULL and its name in ``missing_reports``.
+    """
+    sums = [rows.groupBy(F.col("lastupdateddate").alias("period"), branch_of("source_file").alias("branch"))
+            .agg(*(F.sum(measure).alias(name) for name, measure in SCORECARD[report].items()))
+            .withColumn("report", F.lit(report)) for report, rows in loads.items()]
+    names = [name for measures in SCORECARD.values() for name in measures]
+    every = F.array(*map(F.lit, sorted(SCORECARD)))
+    return (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sums).groupBy("period", "branch")
+            .agg(*(F.max(name).alias(name) for name in names), F.collect_set("report").alias("_found"))
+            .select("period", "branch", *names, F.array_except(every, "_found").alias("missing_reports")))
+
+
+def branch_monthly_scorecard_query(spark: SparkSession, base: str) -> DataFrame:
+    return branch_monthly_scorecard({report: all_periods(spark, base, report) for report in MONTHLY_REPORTS})
+
+
 def top_commission_employees_query(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
     rows = all_periods(spark, base, EMPLOYEE)
     per = (rows.groupBy(F.col("lastupdateddate").alias("period"), branch_of("source_file").alias("branch"),

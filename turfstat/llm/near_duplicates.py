@@ -26,9 +26,11 @@ A text without words has an empty set and is linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
@@ -47,6 +49,8 @@ HUBS = 4
 FIRST = 4
 # Largest table of document ids that is sent to every executor (8 bytes each).
 MOST_SENT = 2_000_000
+# Shingles of the sets that are compared in one task (8 bytes each).
+BLOCK = 4_000_000
 
 SKETCH = (StructType().add("n_shingles", LongType()).add("set", LongType())
           .add("bits", ArrayType(LongType())).add("bands", ArrayType(LongType())))
@@ -159,24 +163,40 @@ def _likeliest(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return estimated.withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIRST).select("a", "b")
 
 
+def confirmed_pairs(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """The pairs (a, b) whose sets, given as (set, shingles), reach the threshold."""
+    if not len(pairs):
+        return pairs.select(["a", "b"])
+    lists_, names = sets["shingles"].combine_chunks(), sets["set"].to_numpy()
+    shingles, ends = lists_.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists_).to_numpy())
+    of = dict(zip(names.tolist(), np.split(shingles, ends[:-1])))
+
+    def similar(a: np.ndarray, b: np.ndarray) -> bool:
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return shared * 100 >= (len(a) + len(b) - shared) * PERCENT
+
+    return pairs.select(["a", "b"]).filter(pa.array([similar(of[a], of[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())]))
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full sets reach the threshold.  ``docs``: doc_id and text.
 
-    Only one document of each node in question is read again.
+    Only one document of each node in question is read again.  Sets meet in blocks of about
+    ``BLOCK`` shingles: one goes to each block in which it has a partner, not to each partner.
     """
     pairs = pairs.checkpoint()
-    ends = pairs.select(F.col("a").alias("set")).distinct().union(pairs.select("b").distinct())
-    asked = ends.distinct().join(nodes.select("set", "doc_id"), "set")
-    asked = asked.select(F.col("doc_id").alias("asked")).distinct().checkpoint()
+    asked = pairs.select(F.col("a").alias("set")).distinct().union(pairs.select("b").distinct()).distinct().join(nodes, "set").select(
+        F.col("doc_id").alias("asked"), "n_shingles").checkpoint()
+    blocks = F.lit(-(-(asked.agg(F.sum("n_shingles")).first()[0] or 1) // BLOCK))
+    asked = asked.select("asked").distinct()
     if asked.count() <= MOST_SENT:
         asked = F.broadcast(asked)
     sets = (docs.join(asked, docs["doc_id"].eqNullSafe(F.col("asked")), "left_semi").select(full_set(docs["text"]).alias("f"))
-            .select("f.*").dropDuplicates(["set"]).checkpoint())
-    left = sets.select(F.col("set").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("set").alias("b"), F.col("shingles").alias("sb"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(right, "b").join(left, "a")
-            .where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * PERCENT).select("a", "b"))
+            .select("f.*").dropDuplicates(["set"]))
+    placed = pairs.select("a", "b", F.pmod("a", blocks).alias("i"), F.pmod("b", blocks).alias("j"))
+    needed = reduce(DataFrame.union, (placed.select(F.col("i").alias("of_i"), F.col("j").alias("of_j"), F.col(end).alias("set")).distinct()
+                                      for end in "ab")).distinct().join(sets, "set")
+    return placed.groupBy("i", "j").cogroup(needed.groupBy("of_i", "of_j")).applyInArrow(confirmed_pairs, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -32,10 +32,11 @@ def unique(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def redacted(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The same documents; ``n_chars`` follows the text where that changed."""
-    clean = docs.withColumn("_text", secret_scan.redact_secrets("text"))
-    length = F.when(F.col("_text") == F.col("text"), F.col("n_chars")).otherwise(F.length("_text").cast(docs.schema["n_chars"].dataType))
-    changed = {"text": F.col("_text").alias("text"), "n_chars": length.alias("n_chars")}
-    return clean.select(*(changed.get(c, F.col(c)) for c in docs.columns))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), secret_scan.redact_secrets("text").alias("clean"))
+    length = F.when(F.col("clean") == F.col("row.text"), F.col("row.n_chars")).otherwise(
+        F.length("clean").cast(docs.schema["n_chars"].dataType))
+    changed = {"text": F.col("clean"), "n_chars": length}
+    return rows.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

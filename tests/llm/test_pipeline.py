@@ -11,8 +11,9 @@ def base(spark, tmp_path_factory):
     texts += [prose(i, 60).replace(" ", " ## ") for i in range(300, 360)] + [f"{texts[i]} again" for i in range(40)]
     texts += [f"{prose(800, 90)} password: hunter2x", *ODD]
     folder = str(tmp_path_factory.mktemp("corpus"))
-    rows = [(i, t, "en", f"s{i % 3}", None if t is None else len(t)) for i, t in enumerate(texts)]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    # Columns that are named like those the stages work with go through untouched.
+    rows = [(i, t, "en", f"s{i % 3}", None if t is None else len(t), -1, "x", "y", "z") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, quality int, clean string, of string, set string").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(i, 0 if 200 <= i < 260 else 1) for i in range(0, 300, 2)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return folder
 
@@ -30,6 +31,7 @@ def test_every_stage_takes_effect(spark, base):
     hidden, = (r for r in clean.where("doc_id = 300").collect())
     assert hidden.text.endswith("[secret]") and hidden.n_chars == len(hidden.text)
     mix = stages["mixing"](spark, clean, base)
+    assert [tuple(r) for r in mix.select("quality", "clean", "of", "set").distinct().collect()] == [(-1, "x", "y", "z")]
     assert good.columns == unique.columns == clean.columns == mix.columns == docs.columns
 
 

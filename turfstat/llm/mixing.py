@@ -164,11 +164,12 @@ def _by_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFra
 def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
     """The documents, each row repeated as often as the mix takes it; same columns."""
     plan = mix_plan(docs, weights, most).where("copies > 0").select(
-        F.col("source").alias("_of"), F.col("doc_id").alias("_id"), F.col("size").alias("_words"), F.col("copies").alias("_copies"))
-    same = (docs["source"].eqNullSafe(F.col("_of")) & docs["doc_id"].eqNullSafe(F.col("_id"))
-            & (word_count(docs["text"]) == F.col("_words")))
-    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
-    return docs.join(plan, same).select(row, F.explode(F.sequence(F.lit(1), plan["_copies"]))).select("row.*")
+        F.col("source").alias("of"), F.col("doc_id").alias("id"), F.col("size").alias("words"), "copies")
+    # Rows travel as structs, so their columns may have any name.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = (F.col("row.source").eqNullSafe(F.col("of")) & F.col("row.doc_id").eqNullSafe(F.col("id"))
+            & (word_count(F.col("row.text")) == F.col("words")))
+    return rows.join(plan, same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mix_query(spark: SparkSession, base: str) -> DataFrame:

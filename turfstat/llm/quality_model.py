@@ -151,6 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Mode
     """
     sample = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
               .select(F.col("doc_id").alias("labelled"), "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most))
+    docs = docs.select("doc_id", "text", "n_chars")
     found = (docs.join(F.broadcast(sample), docs["doc_id"] == F.col("labelled"))
              .select("labelled", "quality", text_features(docs["text"], docs["n_chars"]).alias("f")).select("labelled", "quality", "f.*")
              .toArrow().sort_by([("labelled", "ascending"), ("quality", "ascending")]))

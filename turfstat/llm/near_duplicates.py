@@ -50,7 +50,9 @@ FIRST = 4
 # Largest table of document ids that is sent to every executor (8 bytes each).
 MOST_SENT = 2_000_000
 # Shingles of the sets that are compared in one task (8 bytes each).
-BLOCK = 4_000_000
+BLOCK = 1_000_000
+# Bytes of texts whose shingles are held at a time.
+SLICE = 1 << 20
 
 SKETCH = (StructType().add("n_shingles", LongType()).add("set", LongType())
           .add("bits", ArrayType(LongType())).add("bands", ArrayType(LongType())))
@@ -81,31 +83,26 @@ def set_hashes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix((sums[ends] - sums[ends - sizes]) ^ mix(sizes.astype(np.uint64))), 0).view(np.int64)
 
 
-def minima(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """HASHES rows with the least hash of each set; no set may be empty."""
+def signature(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(packed low bits of the HASHES minima, BANDS keys) of each set, a row per set; no set may be empty.
+
+    Each minimum is packed, or mixed into its band's key, at once: only the result is held.
+    """
     rng = np.random.default_rng(5)
     factors = rng.integers(0, 1 << 32, HASHES, np.uint32) | np.uint32(1)
     terms = rng.integers(0, 1 << 32, HASHES, np.uint32)
     short = mix(shingles).astype(np.uint32)
     starts = np.cumsum(sizes) - sizes
-    out = np.empty((HASHES, len(sizes)), np.uint32)
-    for i in range(HASHES):
-        np.minimum.reduceat(short * factors[i] + terms[i], starts, out=out[i])
-    return out
-
-
-def band_keys(least: np.ndarray) -> np.ndarray:
-    """BANDS keys per set, each from the minima of one band and its number."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * np.ones(least.shape[1], np.uint64)
-    for row in range(ROWS):
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + least[row:BANDS * ROWS:ROWS])
-    return keys.T
-
-
-def packed_bits(least: np.ndarray) -> np.ndarray:
-    """The low bits of every minimum, as many to an integer as fit."""
-    bits = (mix(least.astype(np.uint64)) & np.uint64((1 << BITS) - 1)).reshape(-1, 64 // BITS, least.shape[1])
-    return (bits << np.arange(0, 64, BITS, dtype=np.uint64)[:, None]).sum(1, dtype=np.uint64).T
+    each = 64 // BITS
+    bits = np.zeros((HASHES // each, len(sizes)), np.uint64)
+    keys = np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * np.ones(len(sizes), np.uint64)
+    for i in range(HASHES if len(sizes) else 0):
+        least = np.minimum.reduceat(short * factors[i] + terms[i], starts)
+        band = i // ROWS
+        if band < BANDS:
+            keys[band] = mix(keys[band] * np.uint64(0x9E3779B97F4A7C15) + least)
+        bits[i // each] |= (mix(least.astype(np.uint64)) & np.uint64((1 << BITS) - 1)) << np.uint64(i % each * BITS)
+    return bits.T, keys.T
 
 
 @F.arrow_udf(SKETCH)
@@ -115,13 +112,11 @@ def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     kind = pa.struct([("n_shingles", pa.int64()), ("set", pa.int64()), ("bits", longs), ("bands", longs)])
     for batch in batches:
         parts = [pa.array([], kind)]
-        for _, texts in slices(batch, lower=True):
+        for _, texts in slices(batch, lower=True, most=SLICE):
             shingles, sizes = shingle_sets(texts)
             filled = sizes > 0
-            columns = []
-            least = minima(shingles, sizes[filled]) if filled.any() else np.empty((HASHES, 0), np.uint32)
-            for values in (packed_bits(least), band_keys(least)):
-                columns.append(lists(values.reshape(-1).view(np.int64), filled * values.shape[1], pa.int64()))
+            columns = [lists(values.reshape(-1).view(np.int64), filled * values.shape[1], pa.int64())
+                       for values in signature(shingles, sizes[filled])]
             keys = pa.array(set_hashes(shingles, sizes), mask=~filled)
             parts.append(pa.StructArray.from_arrays([pa.array(sizes), keys, *columns], fields=list(kind)))
         yield pa.concat_arrays(parts)
@@ -133,7 +128,7 @@ def full_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     kind = pa.struct([("set", pa.int64()), ("shingles", pa.list_(pa.int64()))])
     for batch in batches:
         parts = [pa.array([], kind)]
-        for _, texts in slices(batch, lower=True):
+        for _, texts in slices(batch, lower=True, most=SLICE):
             shingles, sizes = shingle_sets(texts)
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(set_hashes(shingles, sizes), mask=sizes == 0), lists(shingles.view(np.int64), sizes, pa.int64())],

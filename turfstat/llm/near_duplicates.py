@@ -52,7 +52,7 @@ MOST_SENT = 2_000_000
 # Shingles of the sets that are compared in one task (8 bytes each).
 BLOCK = 1_000_000
 # Bytes of texts whose shingles are held at a time.
-SLICE = 1 << 20
+SLICE = 1 << 19
 
 SKETCH = (StructType().add("n_shingles", LongType()).add("set", LongType())
           .add("bits", ArrayType(LongType())).add("bands", ArrayType(LongType())))

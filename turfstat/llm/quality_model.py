@@ -28,6 +28,8 @@ from turfstat.llm.words import SPACE, Texts, lists, slices, within
 BUCKETS = 1 << 14
 FACTORS = 4
 MOST_LABELLED = 8000
+# Bytes of texts whose words are held at a time.
+SLICE = 1 << 19
 ACCEPTED = 0.3
 
 BINS = 24
@@ -130,7 +132,7 @@ class Model:
 
 def _each_slice(text: pa.Array, recorded: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     recorded = pc.fill_null(recorded.cast(pa.float64()), 0).to_numpy(zero_copy_only=False)
-    for at, texts in slices(text, lower=True):
+    for at, texts in slices(text, lower=True, most=SLICE):
         yield features(texts, recorded[at:at + len(texts)])
 
 

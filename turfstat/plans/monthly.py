@@ -197,6 +197,29 @@ def route_weekly_vs_monthly_query(spark: SparkSession, base: str) -> DataFrame:
                     (F.col("weekly_billed") - F.col("monthly_billed")).alias("difference")))
 
 
+def weekly_route_deliveries(export: DataFrame, landed: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """For each branch and Sunday: the file that the weekly route load looks for, the one it finds, and its rows.
+
+    A run fails when no branch at all has a file for its Sunday.
+    """
+    found = (monthly_candidates(landed, [ROUTE], month_starts_only=False).groupBy("branch", F.col("period").alias("week_start"))
+             .agg(F.count("*").alias("candidates"), F.max("path").alias("path")))
+    rows = export.groupBy(F.col("source_file").alias("path")).agg(F.count("*").alias("appended_rows"))
+    sundays = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 7 days")))
+    # A week has one row per branch.
+    found_anywhere = F.count("path").over(Window.partitionBy("week_start"))
+    return (report_branches(landed).withColumn("week_start", sundays).join(found, ["branch", "week_start"], "left").join(rows, "path", "left")
+            .select("branch", "week_start",
+                    F.concat(F.lit("reports/"), "branch", F.lit(f"/{ROUTE}/{ROUTE}_"), F.date_format("week_start", "yyyy-MM-dd")).alias("looked_for"),
+                    F.coalesce("candidates", F.lit(0).cast("long")).alias("candidates"), "path",
+                    F.coalesce("appended_rows", F.lit(0).cast("long")).alias("appended_rows"), (found_anywhere == 0).alias("run_fails")))
+
+
+def weekly_route_deliveries_query(spark: SparkSession, base: str, first=dt.date(2024, 1, 7), last=dt.date(2024, 6, 30)) -> DataFrame:
+    t = Tables(spark, base)
+    return weekly_route_deliveries(t.monthly_export(ROUTE), t.landed_files, first, last)
+
+
 def route_completions_backfill_query(spark: SparkSession, base: str) -> DataFrame:
     return all_periods(spark, base, ROUTE)
 

@@ -8,9 +8,10 @@ counted over all training texts:
   times after a context seen C times has (c + STRENGTH p) / (C + STRENGTH), where p is its
   probability after the next shorter context.
 
-Seen contexts are the states of a backoff automaton and their n-grams its arcs; a token without
-an arc falls back with the weight STRENGTH / (C + STRENGTH).  A context is itself an n-gram and
-always followed by a token, so the counts of n-grams are all that the automaton needs.
+A token that never followed a context thus falls back to the next shorter one with the weight
+STRENGTH / (C + STRENGTH).  A context is itself an n-gram and always followed by a token, so the
+counts of n-grams are all that is needed, and all tokens of a block are scored at once, one
+context length after the other.
 
 No n-gram is left out, so the model grows with its texts and no task can hold it.  Texts are
 packed into blocks.  A block asks for the count of each of its distinct n-grams once, however

@@ -50,7 +50,7 @@ FIRST = 4
 # Largest table of document ids that is sent to every executor (8 bytes each).
 MOST_SENT = 2_000_000
 # Shingles of the sets that are compared in one task (8 bytes each).
-BLOCK = 1_000_000
+BLOCK = 500_000
 # Bytes of texts whose shingles are held at a time.
 SLICE = 1 << 19
 
@@ -111,15 +111,13 @@ def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     longs = pa.list_(pa.int64())
     kind = pa.struct([("n_shingles", pa.int64()), ("set", pa.int64()), ("bits", longs), ("bands", longs)])
     for batch in batches:
-        parts = [pa.array([], kind)]
         for _, texts in slices(batch, lower=True, most=SLICE):
             shingles, sizes = shingle_sets(texts)
             filled = sizes > 0
             columns = [lists(values.reshape(-1).view(np.int64), filled * values.shape[1], pa.int64())
                        for values in signature(shingles, sizes[filled])]
             keys = pa.array(set_hashes(shingles, sizes), mask=~filled)
-            parts.append(pa.StructArray.from_arrays([pa.array(sizes), keys, *columns], fields=list(kind)))
-        yield pa.concat_arrays(parts)
+            yield pa.StructArray.from_arrays([pa.array(sizes), keys, *columns], fields=list(kind))
 
 
 @F.arrow_udf(SHINGLES)
@@ -127,13 +125,11 @@ def full_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Hash and members of the shingle set of a text column."""
     kind = pa.struct([("set", pa.int64()), ("shingles", pa.list_(pa.int64()))])
     for batch in batches:
-        parts = [pa.array([], kind)]
         for _, texts in slices(batch, lower=True, most=SLICE):
             shingles, sizes = shingle_sets(texts)
-            parts.append(pa.StructArray.from_arrays(
+            yield pa.StructArray.from_arrays(
                 [pa.array(set_hashes(shingles, sizes), mask=sizes == 0), lists(shingles.view(np.int64), sizes, pa.int64())],
-                fields=list(kind)))
-        yield pa.concat_arrays(parts)
+                fields=list(kind))
 
 
 def _similarity(a: Column, b: Column) -> Column:

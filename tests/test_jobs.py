@@ -69,6 +69,9 @@ def test_weekly_loads_match_queries(spark, wh):
         assert bag(spark.table(wh.table(table)), expected.columns) == bag(expected, expected.columns)
     expected = weekly.weekly_report_backfill_query(spark, base)
     assert bag(jobs.run_report_backfill(spark, wh), expected.columns) == bag(expected, expected.columns)
+    by_prefix = weekly.weekly_report_name_prefix_query(spark, base)
+    for _ in range(2):
+        assert bag(jobs.run_report_backfill(spark, wh, "prefix"), expected.columns) == bag(by_prefix, expected.columns)
 
 
 def test_route_append_duplicates_on_rerun(spark, wh):

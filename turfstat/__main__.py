@@ -24,6 +24,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", default=None, help="run date (YYYY-MM-DD); defaults per job")
     parser.add_argument("--report", default=None, help="monthly report name for monthly-load")
     parser.add_argument("--hours-scope", default="all", choices=["all", "week"])
+    parser.add_argument("--first-names", default="equal", choices=["equal", "prefix"],
+                        help="how report-backfill matches technicians to payroll names")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"turfstat-{args.job}")
@@ -32,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "weekly-report":
         jobs.run_weekly_report(spark, args.base, wh, hours_scope=args.hours_scope, **as_of)
     elif args.job == "report-backfill":
-        jobs.run_report_backfill(spark, wh)
+        jobs.run_report_backfill(spark, wh, args.first_names)
     elif args.job == "load-weekly":
         jobs.load_weekly_exports(spark, args.base, wh)
     elif args.job == "monthly-load":

@@ -121,14 +121,19 @@ def technician_roster(dump: DataFrame) -> DataFrame:
     return roster_from_tuples(roster_tuples(dump))
 
 
-def match_hours_by_name(roster: DataFrame, hours: DataFrame) -> DataFrame:
+def match_hours_by_name(roster: DataFrame, hours: DataFrame, first_names: str = "equal") -> DataFrame:
     """Left match of roster technicians to paid hours by name.
 
-    Last names must be equal, and either the first names are equal or the last name equals
-    the first two characters of the payroll first name.  The second rule concerns payroll
-    rows alone, so each rule is a join on equal keys: a common last name does not pair up
-    all who bear it.
+    Last names must be equal.  With ``first_names="equal"``, either the first names are equal
+    or the last name equals the first two characters of the payroll first name.  The second
+    rule concerns payroll rows alone, so each rule is a join on equal keys: a common last name
+    does not pair up all who bear it.
+
+    With ``first_names="prefix"``, the first two characters of both first names are equal
+    instead ("Jon" matches "Jonathan"); a name of one character only matches its like.
     """
+    if first_names == "prefix":
+        return _match_by_prefix(roster, hours)
     r = roster.withColumn("_last", comparison_key("emplastname")).withColumn("_first", comparison_key("empfirstname"))
     h = hours.select(
         comparison_key("emplastname").alias("_h_last"), comparison_key("empfirstname").alias("_h_first"),
@@ -145,6 +150,15 @@ def match_hours_by_name(roster: DataFrame, hours: DataFrame) -> DataFrame:
                     "emp_code", "hours_firstname", "total_hrs"))
 
 
+def _match_by_prefix(roster: DataFrame, hours: DataFrame) -> DataFrame:
+    h = hours.select(comparison_key("emplastname").alias("_h_last"), comparison_key(name_prefix("empfirstname")).alias("_h_first"),
+                     "emp_code", F.col("empfirstname").alias("hours_firstname"), "total_hrs")
+    same = ((comparison_key(roster["emplastname"]) == F.col("_h_last"))
+            & (comparison_key(name_prefix(roster["empfirstname"])) == F.col("_h_first")))
+    return roster.join(h, same, "left").select(
+        "service", "employeenumber", "technician", "empfirstname", "emplastname", "emp_code", "hours_firstname", "total_hrs")
+
+
 def technician_report(rates: DataFrame, materials: DataFrame, matches: DataFrame) -> DataFrame:
     """Join work rates to material rates (same week, token as integer, service) and to payroll matches."""
     m = materials.select(

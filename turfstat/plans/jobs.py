@@ -235,7 +235,8 @@ def _derived(spark: SparkSession, wh: Warehouse, name: str, empty: Callable[[],
     return spark.table(wh.table(name)) if spark.catalog.tableExists(wh.table(name)) else empty()
 
 
-def matches_from_derived(spark: SparkSession, wh: Warehouse, week: dt.date | None = None) -> DataFrame:
+def matches_from_derived(spark: SparkSession, wh: Warehouse, week: dt.date | None = None,
+                         first_names: str = "equal") -> DataFrame:
     """Technicians matched to payroll hours, of ``week`` only or of every stored week."""
     tuples = _derived(spark, wh, ROSTER_PARTS, lambda: metrics.roster_tuples(_empty_dump(spark, "complete_work_order")))
     hours = _derived(spark, wh, HOURS_PARTS, lambda: spark.createDataFrame(
@@ -243,7 +244,7 @@ def matches_from_derived(spark: SparkSession, wh: Warehouse, week: dt.date | Non
             "reg double, ot1 double, ot2 double, ot3 double"))
     if week is not None:
         hours = hours.where(F.col("lastupdateddate") == F.lit(week))
-    return metrics.match_hours_by_name(metrics.roster_from_tuples(tuples), metrics.paid_hours_from_parts(hours))
+    return metrics.match_hours_by_name(metrics.roster_from_tuples(tuples), metrics.paid_hours_from_parts(hours), first_names)
 
 
 def report_from_derived(spark: SparkSession, wh: Warehouse, weeks: Collection[dt.date] | None = None,
@@ -260,10 +261,13 @@ def report_from_derived(spark: SparkSession, wh: Warehouse, weeks: Collection[dt
     return metrics.technician_report(rates, mats, matches if matches is not None else matches_from_derived(spark, wh))
 
 
-def run_report_backfill(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Recompute every stored week of the report from the derived tables."""
+def run_report_backfill(spark: SparkSession, wh: Warehouse, first_names: str = "equal") -> DataFrame:
+    """Recompute every stored week of the report from the derived tables.
+
+    ``first_names`` is the rule by which technicians match payroll names.
+    """
     work = spark.table(wh.table("complete_work_dump"))
-    report = report_from_derived(spark, wh)
+    report = report_from_derived(spark, wh, matches=matches_from_derived(spark, wh, first_names=first_names))
     weeks = [r[0] for r in work.select("lastupdateddate").distinct().collect()]
     table = PeriodTable(spark, wh.table(REPORT_TABLE), report.schema, unit_col=None, period_col="start_of_week")
     if weeks:

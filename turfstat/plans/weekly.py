@@ -99,13 +99,14 @@ class WeeklyInputs:
 
 def weekly_report(work: DataFrame, materials: DataFrame, hours: DataFrame, week: dt.date | None = None,
                   hours_scope: str = "all", roster: DataFrame | None = None,
-                  paid: DataFrame | None = None) -> DataFrame:
+                  paid: DataFrame | None = None, first_names: str = "equal") -> DataFrame:
     """Technician report rows for ``week`` (every stored week when None).
 
     ``hours_scope='all'`` sums payroll hours over every stored week, as the report has
     always done; ``'week'`` uses the report week's timesheets only.  ``roster`` and
     ``paid`` may be given precomputed (for example from stored per-week parts), in which
-    case ``work`` and ``hours`` are only read for the report week.
+    case ``work`` and ``hours`` are only read for the report week.  ``first_names`` is the
+    rule of ``metrics.match_hours_by_name``.
     """
     work_week = work if week is None else work.where(F.col("lastupdateddate") == F.lit(week))
     mat_week = materials if week is None else materials.where(F.col("lastupdateddate") == F.lit(week))
@@ -117,7 +118,7 @@ def weekly_report(work: DataFrame, materials: DataFrame, hours: DataFrame, week:
     mats = metrics.material_day_rates(mat_week)
     roster = roster if roster is not None else metrics.technician_roster(work)
     paid = paid if paid is not None else metrics.paid_hours(hours)
-    return metrics.technician_report(rates, mats, metrics.match_hours_by_name(roster, paid))
+    return metrics.technician_report(rates, mats, metrics.match_hours_by_name(roster, paid, first_names))
 
 
 # ---- queries over the delivered tables ---------------------------------------------------------
@@ -197,6 +198,12 @@ def weekly_report_backfill_query(spark: SparkSession, base: str) -> DataFrame:
     return weekly_report(w.work, w.materials, w.hours, None)
 
 
+def weekly_report_name_prefix_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored week, with payroll matched by the first two letters of first names."""
+    w = WeeklyInputs(spark, base)
+    return weekly_report(w.work, w.materials, w.hours, None, first_names="prefix")
+
+
 def unmatched_technicians_query(spark: SparkSession, base: str) -> DataFrame:
     w = WeeklyInputs(spark, base)
     matches = metrics.match_hours_by_name(metrics.technician_roster(w.work), metrics.paid_hours(w.hours))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from turfstat.llm.words import lists
+from turfstat.llm.words import lists, portions
 
 # Contractions, words, numbers, other signs (each with a space before it), white space.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -36,8 +36,6 @@ PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 RUN = r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+"
 # Runs whose tokens a worker remembers before it starts afresh, and the longest that it does.
 REMEMBERED, LONGEST = 150_000, 32
-# Texts that a worker holds tokens of at a time.
-AT_ONCE = 500
 # Widths of a token id and of a position within a piece in a queue entry.
 ID_BITS, POSITION_BITS = 20, 31
 AFTER, BEFORE = list(range(1, 100)), list(range(-1, 98))  # links of a fresh list
@@ -175,7 +173,7 @@ def _codec(spark: SparkSession, vocabulary: str) -> tuple[Callable, Callable]:
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         append_tokens = codec().append_tokens
-        for texts in _portions(batches):
+        for texts in portions(batches):
             tokens, lengths = bytearray(), []
             for text in texts:
                 before = len(tokens)
@@ -186,19 +184,13 @@ def _codec(spark: SparkSession, vocabulary: str) -> tuple[Callable, Callable]:
     @F.arrow_udf(StringType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         text_of = codec().decode
-        for tokens in _portions(batches):
+        for tokens in portions(batches):
             ids, ends = tokens.flatten().to_numpy(zero_copy_only=False), np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0))
             yield pa.array((text_of(part.tolist()) for part in np.split(ids, ends)[:len(tokens)]), pa.string())
 
     return encode, decode
 
 
-def _portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
-        for at in range(0, len(batch), AT_ONCE):
-            yield batch[at:at + AT_ONCE]
-
-
 def encode_texts(spark: SparkSession, text: str | Column, vocabulary: str) -> Column:
     """Token ids of a text column.  ``vocabulary``: path of the JSON file on the driver."""
     return _codec(spark, vocabulary)[0](text)

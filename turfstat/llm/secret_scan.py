@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from turfstat.llm.spans import ARROW_SPANS, SPANS, count_of, in_order, written
+from turfstat.llm.words import portions
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "entropy")
@@ -127,13 +128,13 @@ def redacted(text: str) -> str:
 @F.arrow_udf(SPANS)
 def find_secrets(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Column of the spans of secrets in a text column; never null."""
-    for batch in texts:
+    for batch in portions(texts):
         yield pa.array([secret_spans(t.as_py() or "") for t in batch], ARROW_SPANS)
 
 
 @F.arrow_udf(StringType())
 def _redact(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in texts:
+    for batch in portions(texts):
         yield pa.array([None if t is None else redacted(t) for t in batch.to_pylist()], pa.string())
 
 

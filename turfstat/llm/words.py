@@ -26,6 +26,8 @@ WORD_BASE = 0xD1342543DE82EF95
 
 # Bytes and texts that are worked on at a time.
 SLICE_BYTES, MOST_TEXTS = 1 << 21, 1 << 16
+# Texts of which a worker holds Python objects at a time.
+AT_ONCE = 500
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -169,3 +171,10 @@ def lists(values: np.ndarray | pa.Array, lengths: np.ndarray, kind: pa.DataType)
     np.cumsum(lengths, out=offsets[1:])
     values = values if isinstance(values, pa.Array) else pa.array(values, kind)
     return pa.ListArray.from_arrays(pa.array(offsets), values, type=pa.list_(kind))
+
+
+def portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of all batches, at most ``AT_ONCE`` at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), AT_ONCE):
+            yield batch[at:at + AT_ONCE]

@@ -83,7 +83,7 @@ def lookup_labels(mapping: DataFrame) -> DataFrame:
     return each.groupBy("_event_key").agg(F.sort_array(F.collect_list(F.struct("label", "rows"))).alias("labels"))
 
 
-def ambiguous_orders(rows: DataFrame, mapping: DataFrame, order: str, required: list[str] | None = None) -> DataFrame:
+def ambiguous_orders(rows: DataFrame, mapping: DataFrame, order: str, required: list[str] | None = None, tasks: int = 1) -> DataFrame:
     """Orders of one export file whose service label is not settled: source_file, order_number, order_rows, lookup_conflict.
 
     A row has one candidate per lookup row that fits its event, or a single one from the
@@ -91,14 +91,20 @@ def ambiguous_orders(rows: DataFrame, mapping: DataFrame, order: str, required:
     would set its label.  With ``required``, only rows in which none of these columns is NULL
     take a label, and an order fails if one of its rows has labels that differ.
     ``lookup_conflict`` tells that a single row was enough.
+
+    Nearly every row has an order of its own, so grouping before the rows are dealt out would
+    hold a whole input split in memory.  They are dealt out to ``tasks`` tasks first.
     """
     keyed = rows.withColumn("_event_key", comparison_key("eventname")).join(lookup_labels(mapping), "_event_key", "left")
     candidates = F.coalesce(F.aggregate("labels", F.lit(0).cast("long"), lambda n, x: n + x["rows"]), F.lit(1))
     conflict = candidates > 1
     if required:
         conflict = (F.size("labels") > 1) & reduce(Column.__and__, (F.col(c).isNotNull() for c in required))
-    orders = keyed.groupBy("source_file", F.col(order).alias("order_number")).agg(
-        F.count("*").alias("order_rows"), F.sum(candidates).alias("_candidates"), F.coalesce(F.max(conflict), F.lit(False)).alias("lookup_conflict"))
+    marked = keyed.select("source_file", F.col(order).alias("order_number"), candidates.alias("_candidates"), conflict.alias("_conflict"))
+    dealt = marked.repartition(tasks, "source_file", "order_number")
+    orders = dealt.groupBy("source_file", "order_number").agg(
+        F.count("*").alias("order_rows"), F.sum("_candidates").alias("_candidates"),
+        F.coalesce(F.max("_conflict"), F.lit(False)).alias("lookup_conflict"))
     return orders.where(F.col("lookup_conflict") if required else F.col("_candidates") > 1).drop("_candidates")
 
 

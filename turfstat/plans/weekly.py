@@ -24,6 +24,8 @@ from turfstat.sources.landing import route_report_files
 from turfstat.sources.tables import MATERIAL_COLUMNS, WORK_ORDER_COLUMNS, Tables
 
 DEFAULT_AS_OF = dt.date(2024, 3, 13)
+# Export rows whose orders one task gathers in a strict load.
+ROWS_AT_ONCE = 500_000
 
 
 def routed(landed: DataFrame, kind: str) -> DataFrame:
@@ -62,7 +64,7 @@ def strict_label_failures(work: DataFrame, materials: DataFrame, landed: DataFra
     for name, rows, kind, order, required in (("work_orders", work, "complete_work_order", "woheaderid", None),
                                               ("material_lines", materials, "material_report", "wonumber", MATERIAL_KEYS)):
         delivered = rows_of_files(rows, routed(landed, kind).select("path").distinct(), how="left_semi")
-        found.append(ambiguous_orders(delivered, mapping, order, required).select(
+        found.append(ambiguous_orders(delivered, mapping, order, required, rows.count() // ROWS_AT_ONCE + 1).select(
             F.lit(name).alias("source_table"), "source_file", "order_number", "order_rows", "lookup_conflict"))
     return found[0].unionByName(found[1])
 

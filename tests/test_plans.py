@@ -4,9 +4,12 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data
 from turfstat.plans import analytics, calls, identity, monthly, validation, weekly
+from turfstat.sources.tables import Tables
+from turfstat.streaming.sources import placed
 
 BATCH = {**{n: getattr(weekly, n) for n in dir(weekly) if n.endswith("_query")},
          **{n: getattr(monthly, n) for n in dir(monthly) if n.endswith("_query")},
@@ -47,3 +50,19 @@ def test_scans_read_only_needed_columns(spark):
     work_scan = [line for line in plan.splitlines() if line.startswith("ReadSchema: struct<accountid")
                  or "description" in line and line.startswith("ReadSchema")]
     assert not work_scan, "the work-order scan should not read unused text columns"
+
+
+def test_strict_load_gathers_the_orders_of_few_rows_at_a_time(spark, monkeypatch):
+    tables = Tables(spark, data("sf0.001"))
+    found = weekly.strict_label_failures_query(spark, data("sf0.001"))
+    monkeypatch.setattr(weekly, "ROWS_AT_ONCE", 400)
+    dealt = weekly.strict_label_failures_query(spark, data("sf0.001"))
+    assert dealt.rdd.getNumPartitions() > max(tables.work_orders.count(), tables.material_lines.count()) // 400 > 1
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, found.collect()))
+
+
+def test_arriving_rows_are_not_shuffled_to_find_their_period(spark):
+    rows = spark.range(10).select(F.concat(F.lit("f"), "id").alias("path"))
+    files = rows.select(F.col("path").alias("_path"), F.lit("b").alias("branch")).checkpoint()
+    plan = physical_plan(placed(rows, files))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

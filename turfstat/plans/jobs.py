@@ -134,7 +134,8 @@ def load_dump(spark: SparkSession, t: Tables, wh: Warehouse, routed: DataFrame,
             if not units:
                 return units
     rows = _with_branch(rows)
-    _reload(PeriodTable(spark, wh.table(WEEKLY_TABLES[kind]), rows.schema), rows, _first_weeks(units), units, scope)
+    # What streams in is read from files by branch and week.
+    _reload(PeriodTable(spark, wh.table(WEEKLY_TABLES[kind]), rows.schema), rows, _first_weeks(units), units, scope, gathered=scope == "period")
     return units
 
 
@@ -195,11 +196,11 @@ def refresh_derived(spark: SparkSession, wh: Warehouse, kind: str, starts: dict,
         rates, units={(None, w) for w in weeks}, scope="period")
 
 
-def _reload(table: PeriodTable, rows: DataFrame, starts: dict, units: set, scope: str) -> None:
+def _reload(table: PeriodTable, rows: DataFrame, starts: dict, units: set, scope: str, gathered: bool = False) -> None:
     if scope == "from":
         table.reload(rows, starts)
     else:
-        table.reload(rows, units=units, scope="period")
+        table.reload(rows, units=units, scope="period", gathered=gathered)
 
 
 def stored_dumps(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -82,7 +82,7 @@ class PeriodTable:
         self._conform(df).write.insertInto(self.name, overwrite=False)
 
     def reload(self, batch: DataFrame, starts: dict | None = None, scope: str = "from", stage: bool = False,
-               units: set | None = None) -> None:
+               units: set | None = None, gathered: bool = False) -> None:
         """Replace each unit's period ``starts[unit]`` with its batch rows.
 
         A table without a unit column uses the key ``None`` in ``starts``.  With
@@ -90,7 +90,9 @@ class PeriodTable:
         ``units``, several periods per unit allowed.
         ``scope='from'`` also drops the unit's later periods; ``'period'`` replaces only the
         periods the batch names.  ``stage=True`` checkpoints the batch first, which is
-        needed when it is computed from this same table.
+        needed when it is computed from this same table.  ``gathered=True`` tells that each
+        task of the batch has rows of few partitions already, as when they are read from files
+        partitioned alike; they are then written without another shuffle.
         """
         if scope not in ("from", "period"):
             raise ValueError("scope must be 'from' or 'period'")
@@ -101,7 +103,8 @@ class PeriodTable:
             rows = rows.checkpoint()
         # Rows of one partition meet in one task, or in a few if there are many of them, so a
         # reload writes few files; adaptive execution splits and merges the tasks by size.
-        rows = rows.hint("rebalance", *self.part_cols)
+        if not gathered:
+            rows = rows.hint("rebalance", *self.part_cols)
         # Dynamic partition overwrite replaces exactly the partitions present in the batch.
         # The partitions the batch fills are observed during the write itself (no second pass).
         seen = Observation(f"reload_{self.name.replace('.', '_')}")

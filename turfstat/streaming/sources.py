@@ -68,6 +68,14 @@ class ArrivedTables(Tables):
         return self.entries.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
+def placed(batch: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of a micro-batch that belong to ``files``, with the branch and period of their workbook.
+
+    Only the listing is sent round: the rows are shuffled once, when they are stored.
+    """
+    return batch.join(F.broadcast(files), F.col("path") == F.col("_path")).drop("_path")
+
+
 class Arrivals:
     """Keeps everything that has arrived of workbooks, partitioned by branch and period.
 
@@ -85,7 +93,7 @@ class Arrivals:
         """Store a micro-batch; returns all that has arrived of the branches and periods it touches."""
         files = self.route(batch.select("path").where("path is not null").distinct()).select(
             F.col("path").alias("_path"), "branch", "period").checkpoint()
-        entries = batch.join(files, F.col("path") == F.col("_path")).drop("_path").withColumn("batch", F.lit(epoch_id).cast("long"))
+        entries = placed(batch, files).withColumn("batch", F.lit(epoch_id).cast("long"))
         (entries.hint("rebalance", "branch", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("branch", "period", "batch").parquet(self.path))
         stored = self.spark.read.schema(entries.schema).parquet(self.path)

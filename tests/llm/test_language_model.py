@@ -1,12 +1,13 @@
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD, lowered, prose, words
 from turfstat.llm import language_model
-from turfstat.llm.language_model import log_probabilities
+from turfstat.llm.language_model import _distinct, log_probabilities
 
 
 def tokens(text):
@@ -84,3 +85,11 @@ def test_empty_corpus(spark):
     assert log_probabilities(none, F.lit(True)).count() == 0
     new = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert log_probabilities(new, F.lit(False)).first()[1:4] == (3, 0, 0)
+
+
+def test_keys_are_sorted_a_range_at_a_time():
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 500, np.uint64)[np.random.default_rng(2).integers(0, 500, 4000)] * np.uint64(2)
+    parts = list(_distinct(keys))
+    assert max(len(at) for at, _, _ in parts) < len(keys) / 4
+    assert np.array_equal(np.concatenate([some for _, some, _ in parts]), np.unique(keys))
+    assert all(np.array_equal(some[where], keys[at]) for at, some, where in parts)

@@ -2,12 +2,13 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD, lowered, prose, words
 from turfstat.llm import language_model
-from turfstat.llm.language_model import _distinct, log_probabilities
+from turfstat.llm.language_model import _distinct, _packed, _unpacked, log_probabilities
 
 
 def tokens(text):
@@ -93,3 +94,12 @@ def test_keys_are_sorted_a_range_at_a_time():
     assert max(len(at) for at, _, _ in parts) < len(keys) / 4
     assert np.array_equal(np.concatenate([some for _, some, _ in parts]), np.unique(keys))
     assert all(np.array_equal(some[where], keys[at]) for at, some, where in parts)
+
+
+def test_values_are_packed_by_their_leading_bytes():
+    keys = np.sort(np.random.default_rng(3).integers(0, 1 << 63, 1 << 19, np.uint64) * np.uint64(2))
+    counts = np.random.default_rng(4).integers(0, 3, 1 << 19)
+    for values, most in ((np.diff(keys, prepend=np.uint64(0)), 5.9), (counts, 0.3), (keys[:0], 99)):
+        packed = _packed(values)
+        assert len(packed) <= max(most * len(values), 99)
+        assert np.array_equal(_unpacked(pa.scalar(packed, pa.binary()), pa.scalar(len(values))), values.view(np.uint64))

@@ -3,7 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD, changed, lowered, prose, words
-from turfstat.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from turfstat.llm.near_duplicates import _confirmed, near_duplicate_groups, without_near_duplicates
 from turfstat.llm.repeated_passages import without_repeated_passages
 
 
@@ -51,6 +51,15 @@ def test_repeated_rows_and_null_ids(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_only_texts_in_question_are_read_into_sets_and_only_once(spark):
+    docs = spark.createDataFrame([(i, prose(i, 20)) for i in range(9)], "doc_id long, text string")
+    nodes = spark.createDataFrame([(i, i, 16) for i in range(9)], "set long, doc_id long, n_shingles long")
+    pairs = spark.createDataFrame([(1, 2)], "a long, b long")
+    plan = _confirmed(pairs, nodes, docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert "LeftSemi" in plan[plan.index("ArrowEvalPython"):]
+
+
 def plain_removal(rows):
     first, texts = {}, {i: words(t) for i, t in rows}
     for i in sorted(texts):

@@ -132,6 +132,10 @@ def full_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
                 fields=list(kind))
 
 
+# Conditions on the result would else be tested on every text, in a second pass with workers of its own.
+full_set = full_set.asNondeterministic()
+
+
 def _similarity(a: Column, b: Column) -> Column:
     """Estimate for two nodes (n_shingles, bits); null if their sizes or bits rule a match out."""
     size = F.least(a["n_shingles"], b["n_shingles"]) * 100 >= F.greatest(a["n_shingles"], b["n_shingles"]) * PERCENT
